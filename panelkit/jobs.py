@@ -12,10 +12,14 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelkit import defaults
-from panelkit.plans import analyses
+from panelkit import defaults, schemas
+from panelkit.operators import quality
+from panelkit.plans import analyses, dashboard, diagnostics, silver, views
+from panelkit.session import new_run_folder
 from panelkit.sources import tables
+from panelkit.streaming import ingest
 
 
 def country_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +120,216 @@ def coverage_milestones(
 ) -> DataFrame:
     """First days people vaccinated reach 25, 50 and 75 % of population."""
     return analyses.coverage_milestones(*_panels(spark, data_dir), cohort)
+
+
+# Published views -----------------------------------------------------------------
+
+
+def view_vaccination_status(
+    spark: SparkSession, data_dir: str, cohort: Iterable[str] = defaults.G7_COHORT
+) -> DataFrame:
+    """Publish and read the cohort's daily coverage and running doses view."""
+    return views.view_vaccination_status(*_panels(spark, data_dir), cohort)
+
+
+def view_doses_vs_case_trend(
+    spark: SparkSession, data_dir: str, entity: str = defaults.FOCUS_ENTITY
+) -> DataFrame:
+    """Publish and read the focus country's dose and case trend view."""
+    return views.view_doses_vs_case_trend(*_panels(spark, data_dir), entity)
+
+
+def view_half_dosed_mortality(
+    spark: SparkSession, data_dir: str, cohort: Iterable[str] = defaults.G7_COHORT
+) -> DataFrame:
+    """Publish and read the half-dosed mortality view."""
+    return views.view_half_dosed_mortality(*_panels(spark, data_dir), cohort)
+
+
+def view_peak_death_outcomes(
+    spark: SparkSession, data_dir: str, cohort: Iterable[str] = defaults.G7_COHORT
+) -> DataFrame:
+    """Publish and read the peak death outcomes view."""
+    return views.view_peak_death_outcomes(*_panels(spark, data_dir), cohort)
+
+
+def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create or replace the four views; one row per view with its row count."""
+    return views.publish_views(*_panels(spark, data_dir))
+
+
+# Dashboard datasets --------------------------------------------------------------
+
+
+def geo_drilldown(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Cases, deaths and rates per 100,000 by country, continent and world."""
+    return dashboard.geo_drilldown(tables.death_panel(spark, data_dir), start, end)
+
+
+def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-row average cases and deaths and coverage for every country day."""
+    return dashboard.trend_series(*_panels(spark, data_dir))
+
+
+def slice_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    start=None,
+    end=None,
+    regions: Iterable[str] | None = None,
+    metrics: Iterable[str] = defaults.SLICE_METRICS,
+) -> DataFrame:
+    """Long table of chosen metrics for a date range and chosen continents."""
+    return dashboard.slice_metrics(tables.death_panel(spark, data_dir), start, end, regions, metrics)
+
+
+# Diagnostics ---------------------------------------------------------------------
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing report days in each location's case series."""
+    return diagnostics.reporting_gaps(tables.death_panel(spark, data_dir))
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-days present more than once, and whether the copies differ."""
+    return diagnostics.duplicate_key_report(tables.death_panel(spark, data_dir))
+
+
+def population_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations whose population changes, with each value's date span."""
+    return diagnostics.population_changes(tables.death_panel(spark, data_dir))
+
+
+def negative_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with negative daily cases or deaths."""
+    return diagnostics.negative_flow_report(tables.death_panel(spark, data_dir))
+
+
+def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location-days delivered in several batches, first and last cases."""
+    return diagnostics.feed_revisions(
+        tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir)
+    )
+
+
+def arrival_lag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per source and delivery delay in days."""
+    return diagnostics.arrival_lag_summary(tables.case_feed(spark, data_dir))
+
+
+# Cleansing stages ----------------------------------------------------------------
+
+_DELIVERY = ["source_file", "line_no", "batch_id"]
+
+
+def standardize_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case feed rows with canonical location, code, cleaned continent and a match flag."""
+    rows = quality.standardize_locations(
+        tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir)
+    )
+    return rows.select(*_DELIVERY, "raw_location", "location", "iso_code", "continent", "matched")
+
+
+def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case feed rows with their report-date text parsed under the accepted layouts."""
+    rows = quality.normalize_dates(tables.case_feed(spark, data_dir))
+    return rows.select(*_DELIVERY, "raw_date", "report_date", "date_ok")
+
+
+def coerce_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case feed counts as 64-bit integers with the number of bad columns per row."""
+    counts = list(defaults.CASE_COUNT_COLUMNS)
+    rows = quality.coerce_numerics(tables.case_feed(spark, data_dir), counts)
+    return rows.select(*_DELIVERY, *counts, F.col("bad_columns").cast("int"))
+
+
+def _lake(spark: SparkSession, job: str, lake_dir: str | None) -> silver.Lake:
+    return silver.Lake(lake_dir or new_run_folder(spark, job))
+
+
+def quarantine_case_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Write the case feed rows that cannot be loaded, with the first failing rule, and read them back."""
+    lake = _lake(spark, "quarantine_case_rejects", lake_dir)
+    flagged = quality.flag_case_rows(
+        tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir),
+        defaults.CASE_COUNT_COLUMNS,
+    )
+    silver.write_per_batch(silver.rejected_rows(flagged), lake.case_rejects)
+    return silver.rejects_table(spark, lake.case_rejects)
+
+
+def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One accepted case row per location and report day, the most recently delivered."""
+    latest = silver.latest_case_rows(
+        tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir)
+    )
+    return latest.select(
+        "location", F.col("date").alias("report_date"), "batch_id", "line_no",
+        *defaults.CASE_COUNT_COLUMNS,
+    )
+
+
+def build_case_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load every delivered case row into silver, with quarantine, audit and views over silver."""
+    lake = _lake(spark, "build_case_silver", lake_dir)
+    silver.load_case_batches(
+        spark, tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
+    )
+    cases = silver.case_silver(spark, lake)
+    views.publish_view(cases, "case_silver")
+    views.publish_views(cases, tables.vaccination_panel(spark, data_dir))
+    return cases
+
+
+def build_vaccination_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Load every delivered vaccination row into silver, with quarantine and audit."""
+    lake = _lake(spark, "build_vaccination_silver", lake_dir)
+    silver.load_vaccination_batches(
+        spark, tables.vaccination_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
+    )
+    return silver.vaccination_silver(spark, lake)
+
+
+def audit_loads(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the case load and return its audit table: per batch rows read, rejected and kept."""
+    lake = _lake(spark, "audit_loads", lake_dir)
+    silver.load_case_batches(
+        spark, tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
+    )
+    return silver.audit_table(spark, lake.case_audit)
+
+
+# Streams -------------------------------------------------------------------------
+
+
+def ingest_case_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Stream the case deliveries into bronze exactly once and read bronze back."""
+    lake = _lake(spark, "ingest_case_feed", lake_dir)
+    stream = ingest.read_delivery_stream(spark, tables.table_stream_path(data_dir, "case_feed"), schemas.CASE_FEED)
+    ingest.ingest_to_bronze(stream, lake.case_bronze, lake.checkpoint("case_bronze"))
+    return spark.read.schema(schemas.CASE_FEED).parquet(lake.case_bronze).select(
+        *[f.name for f in schemas.CASE_FEED.fields]
+    )
+
+
+def ingest_vaccination_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Stream the vaccination deliveries into bronze exactly once and read bronze back."""
+    lake = _lake(spark, "ingest_vaccination_feed", lake_dir)
+    stream = ingest.read_delivery_stream(
+        spark, tables.table_stream_path(data_dir, "vaccination_feed"), schemas.VACCINATION_FEED
+    )
+    ingest.ingest_to_bronze(stream, lake.vaccination_bronze, lake.checkpoint("vaccination_bronze"))
+    return spark.read.schema(schemas.VACCINATION_FEED).parquet(lake.vaccination_bronze).select(
+        *[f.name for f in schemas.VACCINATION_FEED.fields]
+    )
+
+
+def upsert_case_silver_stream(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Stream the case deliveries through cleansing into silver by key and read silver back."""
+    lake = _lake(spark, "upsert_case_silver_stream", lake_dir)
+    stream = ingest.read_delivery_stream(spark, tables.table_stream_path(data_dir, "case_feed"), schemas.CASE_FEED)
+    ingest.upsert_case_silver(
+        stream, tables.location_aliases(spark, data_dir), lake, lake.checkpoint("case_silver")
+    )
+    return silver.case_silver(spark, lake)

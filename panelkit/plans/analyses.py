@@ -230,6 +230,7 @@ def doses_vs_case_trend(
     vaccinations: DataFrame,
     entity: str = defaults.FOCUS_ENTITY,
     n: int = defaults.TRAILING_ROWS,
+    ordered: bool = True,
 ) -> DataFrame:
     """Running doses per 100 people beside an ``n``-row case sum divided by ``n``.
 
@@ -250,7 +251,7 @@ def doses_vs_case_trend(
         pct("rolling_doses", "population").alias("pct_vaccinated"),
         rounded_ratio(F.sum("new_cases").over(w), F.lit(n)).alias("avg_weekly_cases"),
     )
-    return sort_ascending(out, ["report_date", "pct_vaccinated", "avg_weekly_cases"])
+    return sort_ascending(out, ["report_date", "pct_vaccinated", "avg_weekly_cases"]) if ordered else out
 
 
 def half_dosed_mortality(
@@ -258,6 +259,7 @@ def half_dosed_mortality(
     vaccinations: DataFrame,
     cohort: Iterable[str] = defaults.G7_COHORT,
     fraction: str = defaults.HALF_FRACTION,
+    ordered: bool = True,
 ) -> DataFrame:
     """First joined day each cohort country's running doses reach ``fraction`` of its population.
 
@@ -281,13 +283,14 @@ def half_dosed_mortality(
         F.col("date").alias("date_50pct_vaccinated"),
         pct("rolling_deaths", "population").alias("pct_died_to_date"),
     )
-    return sort_ascending(out, ["date_50pct_vaccinated", "country"])
+    return sort_ascending(out, ["date_50pct_vaccinated", "country"]) if ordered else out
 
 
 def peak_death_outcomes(
     cases: DataFrame,
     vaccinations: DataFrame,
     cohort: Iterable[str] = defaults.G7_COHORT,
+    ordered: bool = True,
 ) -> DataFrame:
     """Each cohort country's deadliest joined day and the shares on that day.
 
@@ -322,7 +325,7 @@ def peak_death_outcomes(
         pct("rolling_cases", "population").alias("pct_cases_to_date"),
         pct("rolling_deaths", "rolling_cases").alias("case_fatality_ratio_pct"),
     )
-    return sort_ascending(out, ["country"])
+    return sort_ascending(out, ["country"]) if ordered else out
 
 
 def coverage_milestones(

@@ -27,6 +27,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(data_dir: str, name: str) -> str:
+    """A path the file stream source accepts for a named table, a single file or a folder."""
+    return f"{table_path(data_dir, name)}*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a named table with its explicit schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
