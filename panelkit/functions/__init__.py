@@ -3,7 +3,11 @@
 from panelkit.functions.parsing import (
     blank_to_null,
     clean_text,
+    count_from_text,
     count_is_bad,
+    count_text,
+    count_text_is_bad,
+    date_from_text,
     decimal_is_bad,
     directory_of,
     lookup_key,
@@ -24,7 +28,11 @@ __all__ = [
     "at_least_fraction",
     "blank_to_null",
     "clean_text",
+    "count_from_text",
     "count_is_bad",
+    "count_text",
+    "count_text_is_bad",
+    "date_from_text",
     "decimal_is_bad",
     "directory_of",
     "guarded_ratio",

@@ -12,8 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, including no-break and other Unicode spaces.
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# White space trimmed from both ends of delivered text: ASCII controls and
+# space, next line, no-break space, the Unicode space separators (ogham mark,
+# en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space, ideographic space) and the byte-order mark.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 # An integer count after trimming and dropping commas: optional minus, digits,
 # optionally a point followed only by zeros.
@@ -36,7 +43,7 @@ def _col(c: Column | str) -> Column:
 
 def clean_text(c: Column | str) -> Column:
     """Trim white space, including no-break space, from both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: Column | str) -> Column:
@@ -45,8 +52,22 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
-def _count_text(c: Column | str) -> Column:
-    return F.regexp_replace(clean_text(c), ",", "")
+def count_text(c: Column | str) -> Column:
+    """Count text made ready for parsing: trimmed, thousands commas dropped."""
+    return F.translate(clean_text(c), ",", "")
+
+
+def count_from_text(t: Column | str) -> Column:
+    """A 64-bit count from text already passed through ``count_text``; NULL when not a count."""
+    t = _col(t)
+    whole = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
+    return F.when(t.rlike(COUNT_PATTERN), whole.try_cast("long"))
+
+
+def count_text_is_bad(raw: Column | str, t: Column | str) -> Column:
+    """True when the raw text is present, its prepared form ``t`` not blank, yet no count."""
+    present = _col(raw).isNotNull() & (_col(t) != "")
+    return F.coalesce(present & count_from_text(t).isNull(), F.lit(False))
 
 
 def parse_count(c: Column | str) -> Column:
@@ -55,16 +76,12 @@ def parse_count(c: Column | str) -> Column:
     ``"1,234"`` and ``" 1234.0 "`` are 1234; ``"12.7"``, ``"n/a"`` and
     ``"1e3"`` are bad.  Values beyond the 64-bit range are bad as well.
     """
-    t = _count_text(c)
-    whole = F.regexp_extract(t, r"^(-?[0-9]+)", 1)
-    return F.when(t.rlike(COUNT_PATTERN), whole.try_cast("long"))
+    return count_from_text(count_text(c))
 
 
 def count_is_bad(c: Column | str) -> Column:
     """True when the text is present and not blank but is not a count."""
-    t = _count_text(c)
-    present = _col(c).isNotNull() & (t != "")
-    return F.coalesce(present & parse_count(c).isNull(), F.lit(False))
+    return count_text_is_bad(c, count_text(c))
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -80,17 +97,22 @@ def decimal_is_bad(c: Column | str) -> Column:
     return F.coalesce(present & parse_decimal(c).isNull(), F.lit(False))
 
 
-def parse_report_date(c: Column | str) -> Column:
-    """Report-date text to a date under the accepted layouts; NULL otherwise.
+def date_from_text(t: Column | str) -> Column:
+    """A report date from already trimmed text under the accepted layouts; NULL otherwise.
 
-    Text is trimmed first.  A layout is tried only when the text has its exact
-    shape, and the strict parser rejects days that do not exist (2021-02-30).
+    A layout is tried only when the text has its exact shape, and the strict
+    parser rejects days that do not exist (2021-02-30).
     """
-    t = clean_text(c)
+    t = _col(t)
     parsed = [F.when(t.rlike(shape), F.try_to_date(t, fmt)) for shape, fmt in DATE_LAYOUTS]
     return F.coalesce(*parsed)
 
 
+def parse_report_date(c: Column | str) -> Column:
+    """Report-date text to a date under the accepted layouts, after trimming; NULL otherwise."""
+    return date_from_text(clean_text(c))
+
+
 def lookup_key(c: Column | str) -> Column:
     """Key for case-insensitive name matching: trimmed, upper-cased text."""
     return F.upper(clean_text(c))

@@ -14,13 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.parsing import (
+    DECIMAL_PATTERN,
     blank_to_null,
     clean_text,
+    count_from_text,
     count_is_bad,
+    count_text,
+    count_text_is_bad,
+    date_from_text,
     decimal_is_bad,
     lookup_key,
     parse_count,
-    parse_decimal,
     parse_report_date,
 )
 
@@ -113,6 +117,10 @@ def rejection_reason(
         bad_number = bad_number | count_is_bad(c)
     for c in decimals:
         bad_number = bad_number | decimal_is_bad(c)
+    return _first_failure(bad_location, bad_date, bad_number)
+
+
+def _first_failure(bad_location: Column, bad_date: Column, bad_number: Column) -> Column:
     return (
         F.when(bad_location, F.lit(BAD_LOCATION))
         .when(bad_date, F.lit(BAD_DATE))
@@ -120,14 +128,72 @@ def rejection_reason(
     )
 
 
+def _flag_rows(
+    feed: DataFrame,
+    aliases: DataFrame,
+    counts: Sequence[str],
+    decimals: Sequence[str],
+    continent: str | None,
+) -> DataFrame:
+    """Every cleansing stage in two projections over one pass of the rows.
+
+    The first projection trims each parsed text column once (the expensive
+    regular expressions); the second derives the canonical location, the
+    date, the counts and the rejection reason from the trimmed text.  Spark
+    keeps the two projections apart because the trimmed values are reused,
+    so no regular expression runs twice on a row.
+    """
+    trimmed = feed.withColumns(
+        {
+            "_t_location": clean_text("location"),
+            "_t_date": clean_text("date"),
+            **{f"_t_{c}": count_text(c) for c in counts},
+            **{f"_t_{c}": clean_text(c) for c in decimals},
+        }
+    )
+    lookup = alias_lookup(aliases)
+    joined = trimmed.join(lookup, F.upper(F.col("_t_location")) == F.col("_alias_key"), "left")
+    matched = F.col("_alias_key").isNotNull()
+    report_date = date_from_text("_t_date")
+    bad_number = F.lit(False)
+    for c in counts:
+        bad_number = bad_number | count_text_is_bad(c, f"_t_{c}")
+    for c in decimals:
+        t = F.col(f"_t_{c}")
+        ok = t.rlike(DECIMAL_PATTERN) & t.try_cast("double").isNotNull()
+        bad_number = bad_number | F.coalesce(F.col(c).isNotNull() & (t != "") & ~ok, F.lit(False))
+    bad_columns = sum((count_text_is_bad(c, f"_t_{c}").cast("int") for c in counts), F.lit(0))
+    columns = {
+        "reason": _first_failure(
+            F.coalesce(F.col("_t_location") == "", F.lit(True)), report_date.isNull(), bad_number
+        ),
+        "raw_location": F.col("location"),
+        "location": F.when(matched, F.col("_alias_location")).otherwise(F.col("_t_location")),
+        "iso_code": F.coalesce(F.col("_alias_iso"), blank_to_null("iso_code")),
+        "raw_date": F.col("date"),
+        "report_date": report_date,
+        "date_ok": report_date.isNotNull(),
+        "matched": matched,
+        "bad_columns": bad_columns,
+        **{c: count_from_text(f"_t_{c}") for c in counts},
+        **{
+            c: F.when(F.col(f"_t_{c}").rlike(DECIMAL_PATTERN), F.col(f"_t_{c}").try_cast("double"))
+            for c in decimals
+        },
+    }
+    if continent is not None:
+        columns[continent] = blank_to_null(continent)
+    helpers = [c for c in joined.columns if c.startswith("_t_") or c.startswith("_alias_")]
+    return joined.withColumns(columns).drop(*helpers)
+
+
 def flag_case_rows(feed: DataFrame, aliases: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Delivered case rows with a ``reason`` column and every cleansing stage applied.
 
     Raw text stays in ``raw_location`` and ``raw_date``; ``location``,
     ``iso_code``, ``continent``, ``report_date`` and the counts are typed.
     """
-    flagged = feed.withColumn("reason", rejection_reason("location", "date", counts))
-    return coerce_numerics(normalize_dates(standardize_locations(flagged, aliases)), counts)
+    return _flag_rows(feed, aliases, counts, (), "continent")
 
 
 def flag_vaccination_rows(feed: DataFrame, aliases: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -136,18 +202,14 @@ def flag_vaccination_rows(feed: DataFrame, aliases: DataFrame, counts: Sequence[
     The coverage text ``people_vaccinated_per_hundred`` must be a decimal
     number or blank.
     """
-    share = "people_vaccinated_per_hundred"
-    flagged = feed.withColumn("reason", rejection_reason("location", "date", counts, (share,)))
-    typed = coerce_numerics(
-        normalize_dates(standardize_locations(flagged, aliases, continent=None)), counts
-    )
-    return typed.withColumn(share, parse_decimal(share))
+    return _flag_rows(feed, aliases, counts, ("people_vaccinated_per_hundred",), None)
 
 
 def deduplicate_latest(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = ("batch_id", "line_no"),
+    keep: Column | None = None,
 ) -> DataFrame:
     """One row per key: the greatest ``order`` tuple wins, then the greatest values.
 
@@ -156,7 +218,18 @@ def deduplicate_latest(
     times costs one row of shuffle per task, and identical repeats collapse.
     The result does not depend on input order and applying it twice changes
     nothing.
+
+    ``keep`` restricts the candidates (rows where it is false or NULL never
+    win, and keys with no kept row are absent).  It is applied inside the
+    aggregate rather than as a filter before it, so the row-level work that
+    decides it runs after the input has been spread over the cluster.
     """
     rest = [c for c in df.columns if c not in (*keys, *order)]
-    best = F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_row")
-    return df.groupBy(*keys).agg(best).select(*keys, *[f"_row.{c}" for c in (*order, *rest)])
+    row = F.struct(*[F.col(c) for c in (*order, *rest)])
+    if keep is not None:
+        row = F.when(F.coalesce(keep, F.lit(False)), row)
+    best = F.max(row).alias("_row")
+    picked = df.groupBy(*keys).agg(best)
+    if keep is not None:
+        picked = picked.where(F.col("_row").isNotNull())
+    return picked.select(*keys, *[f"_row.{c}" for c in (*order, *rest)])

@@ -83,9 +83,12 @@ def feed_revisions(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     candidate per key on every map task, so the heavily re-sent keys of a
     mirror source cost no more shuffle than any other key.
     """
-    rows = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS).where(F.col("reason").isNull())
-    per_batch = rows.groupBy("location", "report_date", "batch_id").agg(
-        F.max(F.struct("line_no", "new_cases")).alias("_v")
+    rows = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS)
+    version = F.when(F.col("reason").isNull(), F.struct("line_no", "new_cases"))
+    per_batch = (
+        rows.groupBy("location", "report_date", "batch_id")
+        .agg(F.max(version).alias("_v"))
+        .where(F.col("_v").isNotNull())
     )
     per_key = per_batch.groupBy("location", "report_date").agg(
         F.count(F.lit(1)).alias("batches"),

@@ -110,26 +110,36 @@ def rejected_rows(flagged: DataFrame) -> DataFrame:
     )
 
 
-def accepted_case_rows(flagged: DataFrame) -> DataFrame:
-    """Accepted case rows, typed, with their delivery position."""
-    return flagged.where(F.col("reason").isNull()).select(
+ACCEPTED = F.col("reason").isNull()
+
+
+def case_candidates(flagged: DataFrame) -> DataFrame:
+    """Flagged case rows in silver layout, typed, with delivery position and ``reason``."""
+    return flagged.select(
         "iso_code", "continent", "location", F.col("report_date").alias("date"),
-        *defaults.CASE_COUNT_COLUMNS, "batch_id", "line_no",
+        *defaults.CASE_COUNT_COLUMNS, "batch_id", "line_no", "reason",
     )
 
 
-def accepted_vaccination_rows(flagged: DataFrame) -> DataFrame:
-    """Accepted vaccination rows, typed, with their delivery position."""
-    return flagged.where(F.col("reason").isNull()).select(
+def vaccination_candidates(flagged: DataFrame) -> DataFrame:
+    """Flagged vaccination rows in silver layout, typed, with delivery position and ``reason``."""
+    return flagged.select(
         "location", "iso_code", F.col("report_date").alias("date"),
         *defaults.VACCINATION_COUNT_COLUMNS, "people_vaccinated_per_hundred", "batch_id", "line_no",
+        "reason",
     )
 
 
+def latest_accepted(candidates: DataFrame) -> DataFrame:
+    """The newest accepted version of every (location, date), without ``reason``."""
+    rows = deduplicate_latest(candidates, ["location", "date"], keep=ACCEPTED)
+    return rows.select(*[c for c in candidates.columns if c != "reason"])
+
+
 def latest_case_rows(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     """The newest accepted delivery of every (location, date), as silver rows."""
     flagged = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS)
-    return deduplicate_latest(accepted_case_rows(flagged), ["location", "date"])
+    return latest_accepted(case_candidates(flagged))
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -217,8 +227,7 @@ def load_case_batches(spark: SparkSession, feed: DataFrame, aliases: DataFrame,
     flagged = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS)
     rejects = rejected_rows(flagged)
     write_per_batch(rejects, lake.case_rejects)
-    latest = deduplicate_latest(accepted_case_rows(flagged), ["location", "date"])
-    merge_into_silver(spark, latest, lake.case_silver)
+    merge_into_silver(spark, latest_accepted(case_candidates(flagged)), lake.case_silver)
     silver = read_silver(spark, lake.case_silver, schemas.CASE_SILVER)
     batches = feed.select("batch_id").distinct()
     audit = batch_audit(
@@ -237,8 +246,7 @@ def load_vaccination_batches(
     flagged = flag_vaccination_rows(feed, aliases, defaults.VACCINATION_COUNT_COLUMNS)
     rejects = rejected_rows(flagged)
     write_per_batch(rejects, lake.vaccination_rejects)
-    latest = deduplicate_latest(accepted_vaccination_rows(flagged), ["location", "date"])
-    merge_into_silver(spark, latest, lake.vaccination_silver)
+    merge_into_silver(spark, latest_accepted(vaccination_candidates(flagged)), lake.vaccination_silver)
     silver = read_silver(spark, lake.vaccination_silver, schemas.VACCINATION_SILVER)
     batches = feed.select("batch_id").distinct()
     audit = batch_audit(

@@ -47,14 +47,28 @@ def vaccination_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vaccination_panel")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster runs tasks.
+
+    The delivery feeds need row-by-row text parsing before their first
+    shuffle.  A feed stored as one small file scans as a single task, so it
+    is redistributed round-robin over the default parallelism; a large feed
+    already scans as many splits and is returned unchanged, without a shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def case_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered case row, all data columns text."""
-    return read_table(spark, data_dir, "case_feed")
+    """Every delivered case row, all data columns text, spread over the cluster."""
+    return spread(read_table(spark, data_dir, "case_feed"))
 
 
 def vaccination_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered vaccination row, all data columns text."""
-    return read_table(spark, data_dir, "vaccination_feed")
+    """Every delivered vaccination row, all data columns text, spread over the cluster."""
+    return spread(read_table(spark, data_dir, "vaccination_feed"))
 
 
 def location_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

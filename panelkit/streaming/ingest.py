@@ -24,14 +24,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from panelkit import defaults
-from panelkit.operators.quality import deduplicate_latest, flag_case_rows
+from panelkit.operators.quality import flag_case_rows
 from panelkit.plans.silver import (
     Lake,
-    accepted_case_rows,
+    case_candidates,
+    latest_accepted,
     merge_into_silver,
     rejected_rows,
     write_per_batch,
 )
+from panelkit.sources.tables import spread
 
 
 def read_delivery_stream(
@@ -89,9 +91,8 @@ def upsert_case_silver(
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        flagged = flag_case_rows(batch, aliases, defaults.CASE_COUNT_COLUMNS)
+        flagged = flag_case_rows(spread(batch), aliases, defaults.CASE_COUNT_COLUMNS)
         write_per_batch(rejected_rows(flagged), lake.case_rejects)
-        latest = deduplicate_latest(accepted_case_rows(flagged), ["location", "date"])
-        merge_into_silver(spark, latest, lake.case_silver)
+        merge_into_silver(spark, latest_accepted(case_candidates(flagged)), lake.case_silver)
 
     return _run_until_caught_up(stream, merge_batch, checkpoint, name)
