@@ -36,7 +36,8 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int = 1, places:
     bottom = F.abs(d) * F.lit(2)
     whole = (top - top % bottom) / bottom
     signed = F.signum(n) * F.signum(d) * whole.cast("double")
-    return F.when(d != 0, signed / F.lit(float(10**places)))
+    # Adding +0.0 turns a negative zero (0 over a negative divisor) into 0.0.
+    return F.when(d != 0, signed / F.lit(float(10**places)) + F.lit(0.0))
 
 
 def pct(num: Column | str, den: Column | str) -> Column:
