@@ -110,7 +110,9 @@ def rejected_rows(flagged: DataFrame) -> DataFrame:
     )
 
 
-ACCEPTED = F.col("reason").isNull()
+def accepted() -> Column:
+    """True for rows that passed every cleansing rule."""
+    return F.col("reason").isNull()
 
 
 def case_candidates(flagged: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def vaccination_candidates(flagged: DataFrame) -> DataFrame:
 
 def latest_accepted(candidates: DataFrame) -> DataFrame:
     """The newest accepted version of every (location, date), without ``reason``."""
-    rows = deduplicate_latest(candidates, ["location", "date"], keep=ACCEPTED)
+    rows = deduplicate_latest(candidates, ["location", "date"], keep=accepted())
     return rows.select(*[c for c in candidates.columns if c != "reason"])
 
 
