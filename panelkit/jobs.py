@@ -251,11 +251,12 @@ def _lake(spark: SparkSession, job: str, lake_dir: str | None) -> silver.Lake:
 def quarantine_case_rejects(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Write the case feed rows that cannot be loaded, with the first failing rule, and read them back."""
     lake = _lake(spark, "quarantine_case_rejects", lake_dir)
+    feed = tables.case_feed(spark, data_dir)
     flagged = quality.flag_case_rows(
-        tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir),
-        defaults.CASE_COUNT_COLUMNS,
+        feed, tables.location_aliases(spark, data_dir), defaults.CASE_COUNT_COLUMNS
     )
-    silver.write_per_batch(silver.rejected_rows(flagged), lake.case_rejects)
+    months = silver.batch_months(feed)
+    silver.replace_batches(spark, silver.rejected_rows(flagged, months), months, lake.case_rejects)
     return silver.rejects_table(spark, lake.case_rejects)
 
 

@@ -14,8 +14,11 @@ loading the same batches again, or loading them in another order, gives the
 same table.  The merged rows are checkpointed to the shared checkpoint folder
 before the overwrite, so the write never reads the files it replaces.
 
-Rejects and audit rows are partitioned by ``batch_id`` and overwritten per
-batch, so a rerun replaces rather than repeats them.
+Rejects and audit rows are small next to the data, so they are partitioned by
+``load_month``, the month a batch began arriving, rather than one folder per
+batch.  A load replaces the rows of the batches it carries: the months those
+batches fall in are read back without them, the new rows are added, and the
+months are overwritten, so a rerun replaces rather than repeats them.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -102,12 +105,25 @@ def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None
         raise
 
 
-def rejected_rows(flagged: DataFrame) -> DataFrame:
-    """Rejected delivery rows with their raw location and date text and the first failing rule."""
-    return flagged.where(F.col("reason").isNotNull()).select(
+def batch_months(feed: DataFrame) -> DataFrame:
+    """One row per delivered batch: ``batch_id`` and ``load_month``, the month its first row arrived.
+
+    A grouped minimum, combined map-side, so the shuffle carries one row per
+    batch and task whatever the size of a batch.
+    """
+    return feed.groupBy("batch_id").agg(
+        F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month")
+    )
+
+
+def rejected_rows(flagged: DataFrame, months: DataFrame) -> DataFrame:
+    """Rejected delivery rows with their raw location and date text, the first failing rule
+    and the ``load_month`` of their batch (from ``batch_months``)."""
+    rejected = flagged.where(F.col("reason").isNotNull()).select(
         "source_file", "line_no", "batch_id",
         F.col("raw_location").alias("location"), F.col("raw_date").alias("date"), "reason",
     )
+    return rejected.join(months, "batch_id").select(*REJECT_COLUMNS, "load_month")
 
 
 def accepted() -> Column:
@@ -181,7 +197,11 @@ def merge_into_silver(
 
 
 def write_per_batch(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``batch_id``, replacing the partitions of the batches written."""
+    """Write rows partitioned by ``batch_id``, replacing the partitions of the batches written.
+
+    Meant for tables whose batches are large (bronze: one delivered file per
+    batch); small per-batch tables use ``replace_batches``.
+    """
     (
         df.repartition("batch_id")
         .write.mode("overwrite")
@@ -191,14 +211,48 @@ def write_per_batch(df: DataFrame, path: str) -> None:
     )
 
 
+def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, path: str) -> None:
+    """Write ``rows`` into a ``load_month``-partitioned table, replacing the loaded batches' rows.
+
+    ``months`` holds every loaded batch with its ``load_month`` (a batch may
+    have no rows here, for instance no rejects).  The existing rows of the
+    affected months that belong to other batches are kept; those of the
+    loaded batches are dropped and ``rows`` take their place.  Loading the
+    same batches again therefore gives the same table.  When earlier rows are
+    read back, the union is checkpointed to the shared checkpoint folder first
+    so the overwrite never reads the files it replaces.
+    """
+    merged = rows
+    current = _read_if_present(spark, path, rows.schema)
+    if current is not None:
+        affected = months.select("load_month").distinct()
+        others = (
+            current.join(affected, "load_month", "left_semi")
+            .join(months.select("batch_id"), "batch_id", "left_anti")
+            .select(*rows.columns)
+        )
+        ensure_checkpoint_dir(spark)
+        merged = rows.unionByName(others).checkpoint(eager=True)
+    (
+        merged.repartitionByRange("load_month", "batch_id")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_month")
+        .parquet(path)
+    )
+
+
 def batch_audit(feed: DataFrame, rejects: DataFrame, silver: DataFrame, stage: str) -> DataFrame:
     """One audit row per delivered batch: rows read, rejected and kept in silver.
 
     ``rows_kept`` counts silver rows whose winning version came from the
-    batch; ``status`` is ``ok`` when nothing was rejected, else ``partial``.
+    batch; ``status`` is ``ok`` when nothing was rejected, else ``partial``;
+    ``load_month`` is the month the batch's first row arrived.
     """
     read = feed.groupBy("batch_id").agg(
-        F.max("source_file").alias("source_file"), F.count(F.lit(1)).alias("rows_in")
+        F.max("source_file").alias("source_file"),
+        F.count(F.lit(1)).alias("rows_in"),
+        F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month"),
     )
     rejected = rejects.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_rejected"))
     kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_kept"))
@@ -212,6 +266,7 @@ def batch_audit(feed: DataFrame, rejects: DataFrame, silver: DataFrame, stage: s
         rows_rejected.alias("rows_rejected"),
         F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept"),
         F.when(rows_rejected == 0, F.lit("ok")).otherwise(F.lit("partial")).alias("status"),
+        "load_month",
     )
 
 
@@ -227,18 +282,10 @@ def load_case_batches(spark: SparkSession, feed: DataFrame, aliases: DataFrame,
     affected months into silver, then audit the batches of ``feed``.
     """
     flagged = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS)
-    rejects = rejected_rows(flagged)
-    write_per_batch(rejects, lake.case_rejects)
-    merge_into_silver(spark, latest_accepted(case_candidates(flagged)), lake.case_silver)
-    silver = read_silver(spark, lake.case_silver, schemas.CASE_SILVER)
-    batches = feed.select("batch_id").distinct()
-    audit = batch_audit(
-        feed,
-        spark.read.schema(schemas.REJECTS).parquet(lake.case_rejects).join(batches, "batch_id", "left_semi"),
-        silver.join(batches, "batch_id", "left_semi"),
-        "case_silver",
+    _load_batches(
+        spark, feed, flagged, case_candidates(flagged),
+        lake.case_silver, lake.case_rejects, lake.case_audit, schemas.CASE_SILVER, "case_silver",
     )
-    write_per_batch(audit, lake.case_audit)
 
 
 def load_vaccination_batches(
@@ -246,18 +293,35 @@ def load_vaccination_batches(
 ) -> None:
     """Load delivered vaccination rows into silver, quarantine and audit (one batch load)."""
     flagged = flag_vaccination_rows(feed, aliases, defaults.VACCINATION_COUNT_COLUMNS)
-    rejects = rejected_rows(flagged)
-    write_per_batch(rejects, lake.vaccination_rejects)
-    merge_into_silver(spark, latest_accepted(vaccination_candidates(flagged)), lake.vaccination_silver)
-    silver = read_silver(spark, lake.vaccination_silver, schemas.VACCINATION_SILVER)
-    batches = feed.select("batch_id").distinct()
+    _load_batches(
+        spark, feed, flagged, vaccination_candidates(flagged),
+        lake.vaccination_silver, lake.vaccination_rejects, lake.vaccination_audit,
+        schemas.VACCINATION_SILVER, "vaccination_silver",
+    )
+
+
+def _load_batches(
+    spark: SparkSession,
+    feed: DataFrame,
+    flagged: DataFrame,
+    candidates: DataFrame,
+    silver_path: str,
+    rejects_path: str,
+    audit_path: str,
+    silver_schema,
+    stage: str,
+) -> None:
+    months = batch_months(feed)
+    replace_batches(spark, rejected_rows(flagged, months), months, rejects_path)
+    merge_into_silver(spark, latest_accepted(candidates), silver_path)
+    batches = months.select("batch_id")
     audit = batch_audit(
         feed,
-        spark.read.schema(schemas.REJECTS).parquet(lake.vaccination_rejects).join(batches, "batch_id", "left_semi"),
-        silver.join(batches, "batch_id", "left_semi"),
-        "vaccination_silver",
+        spark.read.schema(schemas.REJECTS).parquet(rejects_path).join(batches, "batch_id", "left_semi"),
+        read_silver(spark, silver_path, silver_schema).join(batches, "batch_id", "left_semi"),
+        stage,
     )
-    write_per_batch(audit, lake.vaccination_audit)
+    replace_batches(spark, audit, months, audit_path)
 
 
 def case_silver(spark: SparkSession, lake: Lake) -> DataFrame:

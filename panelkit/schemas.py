@@ -73,13 +73,15 @@ VACCINATION_SILVER = _schema(
     ("people_vaccinated_per_hundred", F64), ("batch_id", L), ("line_no", L), ("month", S),
 )
 
-# Rows refused by validation, with the first failing rule.
+# Rows refused by validation, with the first failing rule; partitioned by the
+# month the row's batch arrived.
 REJECTS = _schema(
     ("source_file", S), ("line_no", L), ("batch_id", L), ("location", S), ("date", S), ("reason", S),
+    ("load_month", S),
 )
 
-# One row per delivered batch and load stage.
+# One row per delivered batch and load stage; partitioned by the month the batch arrived.
 AUDIT = _schema(
     ("batch_id", L), ("source_file", S), ("stage", S), ("rows_in", L), ("rows_rejected", L),
-    ("rows_kept", L), ("status", S),
+    ("rows_kept", L), ("status", S), ("load_month", S),
 )

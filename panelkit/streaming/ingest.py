@@ -27,10 +27,12 @@ from panelkit import defaults
 from panelkit.operators.quality import flag_case_rows
 from panelkit.plans.silver import (
     Lake,
+    batch_months,
     case_candidates,
     latest_accepted,
     merge_into_silver,
     rejected_rows,
+    replace_batches,
     write_per_batch,
 )
 from panelkit.sources.tables import spread
@@ -82,7 +84,7 @@ def upsert_case_silver(
 ) -> StreamingQuery:
     """Clean each micro-batch of case deliveries and merge it into silver by key.
 
-    Per micro-batch: flag rows, overwrite the batches' quarantine partitions,
+    Per micro-batch: flag rows, replace the batches' quarantine rows,
     keep the newest version per (location, date) and merge it into the
     affected silver months, the greatest ``(batch_id, line_no)`` winning.
     The merge is a maximum, so arrival order, replays and restarts do not
@@ -91,8 +93,10 @@ def upsert_case_silver(
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        flagged = flag_case_rows(spread(batch), aliases, defaults.CASE_COUNT_COLUMNS)
-        write_per_batch(rejected_rows(flagged), lake.case_rejects)
+        rows = spread(batch)
+        flagged = flag_case_rows(rows, aliases, defaults.CASE_COUNT_COLUMNS)
+        months = batch_months(rows)
+        replace_batches(spark, rejected_rows(flagged, months), months, lake.case_rejects)
         merge_into_silver(spark, latest_accepted(case_candidates(flagged)), lake.case_silver)
 
     return _run_until_caught_up(stream, merge_batch, checkpoint, name)
