@@ -17,9 +17,9 @@ merge run as streams; the analyses run in batch over silver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ from panelkit.plans.silver import (
     replace_batches,
     write_per_batch,
 )
+from panelkit.sources.deliveries import number_lines
 from panelkit.sources.tables import spread
 
 
@@ -79,6 +80,26 @@ def ingest_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str, name:
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 
 
+def ingest_csv_to_bronze(
+    stream: DataFrame,
+    columns: Sequence[str],
+    bronze_path: str,
+    checkpoint: str,
+    batch_id: Column | None = None,
+    name: str = "ingest_csv",
+) -> StreamingQuery:
+    """Ingest delivered CSV files (a stream from ``read_delivery_csv_stream``) into bronze.
+
+    Each micro-batch is numbered line by line per file and written like any
+    other delivery: bronze keeps the text as delivered, one partition per batch.
+    """
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        write_per_batch(number_lines(batch, columns, batch_id), bronze_path)
+
+    return _run_until_caught_up(stream, write_batch, checkpoint, name)
+
+
 def upsert_case_silver(
     stream: DataFrame, aliases: DataFrame, lake: Lake, checkpoint: str, name: str = "upsert_case_silver"
 ) -> StreamingQuery:
