@@ -260,6 +260,24 @@ def quarantine_case_rejects(spark: SparkSession, data_dir: str, lake_dir: str |
     return silver.rejects_table(spark, lake.case_rejects)
 
 
+def quarantine_vaccination_rejects(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Write the vaccination feed rows that cannot be loaded, with the first failing rule.
+
+    The rules are the case rules plus the coverage text, which must be a
+    decimal number or blank.
+    """
+    lake = _lake(spark, "quarantine_vaccination_rejects", lake_dir)
+    feed = tables.vaccination_feed(spark, data_dir)
+    flagged = quality.flag_vaccination_rows(
+        feed, tables.location_aliases(spark, data_dir), defaults.VACCINATION_COUNT_COLUMNS
+    )
+    months = silver.batch_months(feed)
+    silver.replace_batches(spark, silver.rejected_rows(flagged, months), months, lake.vaccination_rejects)
+    return silver.rejects_table(spark, lake.vaccination_rejects)
+
+
 def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One accepted case row per location and report day, the most recently delivered."""
     latest = silver.latest_case_rows(
@@ -301,6 +319,15 @@ def audit_loads(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     return silver.audit_table(spark, lake.case_audit)
 
 
+def audit_vaccination_loads(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Run the vaccination load and return its audit table: per batch rows read, rejected and kept."""
+    lake = _lake(spark, "audit_vaccination_loads", lake_dir)
+    silver.load_vaccination_batches(
+        spark, tables.vaccination_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
+    )
+    return silver.audit_table(spark, lake.vaccination_audit)
+
+
 # Streams -------------------------------------------------------------------------
 
 

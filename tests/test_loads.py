@@ -135,3 +135,36 @@ def test_streaming_upsert_equals_batch_load(spark, aliases, scratch_dir):
     got_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, streamed.case_rejects).collect())
     want_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, batch.case_rejects).collect())
     assert got_rejects == want_rejects
+
+
+def _vac_row(batch, line, location, date, total="1,000", per_hundred="1.5"):
+    return (f"v/{batch}.csv", line, batch, T(2021, 3, batch, 2), location, "FRA", date, total, "900", "100", "10", per_hundred)
+
+
+VACCINATION_ROWS = [
+    _vac_row(1, 1, "France", "2021-03-01"),
+    _vac_row(1, 2, "France", "2021-03-02", per_hundred=" 2. "),
+    _vac_row(1, 3, "France", "2021-03-03", per_hundred="n/a"),
+    _vac_row(2, 1, "France", "2021-03-02", total="1,100", per_hundred=".5"),
+    _vac_row(2, 2, "France", "2021-03-04", total="1e3"),
+    _vac_row(2, 3, "France", "2021-03-05", per_hundred=""),
+]
+
+
+def test_vaccination_load_checks_coverage_text(spark, aliases, scratch_dir):
+    feed = spark.createDataFrame(VACCINATION_ROWS, schemas.VACCINATION_FEED)
+    lake = silver.Lake(os.path.join(scratch_dir, "lake"))
+    silver.load_vaccination_batches(spark, feed, aliases, lake)
+    rejects = sorted((r["batch_id"], r["line_no"], r["reason"]) for r in
+                     silver.rejects_table(spark, lake.vaccination_rejects).collect())
+    assert rejects == [(1, 3, "bad_number"), (2, 2, "bad_number")]
+    rows = sorted((r["date"], r["total_vaccinations"], r["people_vaccinated_per_hundred"], r["batch_id"])
+                  for r in silver.vaccination_silver(spark, lake).collect())
+    assert rows == [
+        (dt.date(2021, 3, 1), 1000, 1.5, 1),
+        (dt.date(2021, 3, 2), 1100, 0.5, 2),
+        (dt.date(2021, 3, 5), 1000, None, 2),
+    ]
+    audit = sorted((r["batch_id"], r["rows_in"], r["rows_rejected"], r["rows_kept"], r["status"])
+                   for r in silver.audit_table(spark, lake.vaccination_audit).collect())
+    assert audit == [(1, 3, 1, 1, "partial"), (2, 3, 1, 2, "partial")]
