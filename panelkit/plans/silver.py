@@ -14,9 +14,10 @@ loading the same batches again, or loading them in another order, gives the
 same table.  The merged rows are checkpointed to the shared checkpoint folder
 before the overwrite, so the write never reads the files it replaces.
 
-Rejects and audit rows are small next to the data, so they are partitioned by
-``load_month``, the month a batch began arriving, rather than one folder per
-batch.  A load replaces the rows of the batches it carries: the months those
+Bronze, rejects and audit rows are partitioned by ``load_month``, the month a
+batch began arriving, rather than one folder per batch: a backfill of years of
+daily files writes a few dozen folders, not one per file.  Bronze appends new
+batches and replaces only batches it already holds.  A load replaces the rows of the batches it carries: the months those
 batches fall in are read back without them, the new rows are added, and the
 months are overwritten, so a rerun replaces rather than repeats them.
 """
@@ -196,19 +197,37 @@ def merge_into_silver(
     return months
 
 
-def write_per_batch(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``batch_id``, replacing the partitions of the batches written.
+def with_load_month(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Add each row's ``load_month``, the month its batch began arriving (from ``batch_months``)."""
+    return rows.join(months, "batch_id")
 
-    Meant for tables whose batches are large (bronze: one delivered file per
-    batch); small per-batch tables use ``replace_batches``.
+
+def _write_months(df: DataFrame, path: str, mode: str) -> None:
+    """Write ``load_month`` partitions; rows are range-partitioned so each task writes few months."""
+    writer = df.repartitionByRange("load_month", "batch_id").write.mode(mode)
+    if mode == "overwrite":
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("load_month").parquet(path)
+
+
+def append_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, path: str) -> None:
+    """Add delivered batches to a ``load_month``-partitioned table, each batch exactly once.
+
+    New batches are appended as new files, so a daily delivery writes only its
+    own rows and never rewrites what is there.  If any batch of ``months`` is
+    already in the table (a micro-batch replayed after a failure, or a batch
+    delivered again), the loaded batches replace their earlier rows through
+    ``replace_batches`` instead.  The check reads only the ``batch_id`` column
+    of the affected months.
     """
-    (
-        df.repartition("batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    current = _read_if_present(spark, path, rows.schema)
+    if current is not None:
+        affected = months.select("load_month").distinct()
+        present = current.join(affected, "load_month", "left_semi").select("batch_id")
+        if not months.join(present, "batch_id", "left_semi").isEmpty():
+            replace_batches(spark, rows, months, path)
+            return
+    _write_months(rows, path, "append")
 
 
 def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, path: str) -> None:
@@ -233,13 +252,7 @@ def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, pat
         )
         ensure_checkpoint_dir(spark)
         merged = rows.unionByName(others).checkpoint(eager=True)
-    (
-        merged.repartitionByRange("load_month", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_month")
-        .parquet(path)
-    )
+    _write_months(merged, path, "overwrite")
 
 
 def batch_audit(feed: DataFrame, rejects: DataFrame, silver: DataFrame, stage: str) -> DataFrame:

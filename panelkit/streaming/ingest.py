@@ -4,11 +4,12 @@ upsert of deliveries into silver.
 Deliveries are files landing in a folder.  A file stream source with an
 explicit all-text schema picks up each new file once; its checkpoint records
 which files were consumed, so a stop and restart resumes where it stopped.
-Each micro-batch is written with ``foreachBatch`` as a dynamic overwrite of
-the ``batch_id`` partitions it carries.  A delivered file is one batch, so
+Each micro-batch is written with ``foreachBatch``: batches bronze does not
+hold yet are appended to their arrival-month partitions, and batches it
+already holds replace their earlier rows.  A delivered file is one batch, so
 replaying a micro-batch after a failure, or re-delivering a batch under a new
-file name, rewrites the same partitions with the same rows: nothing is lost
-and nothing is added, while identical lines inside a delivery stay repeated.
+file name, leaves the same rows: nothing is lost and nothing is added, while
+identical lines inside a delivery stay repeated.
 
 Ordered running totals are not allowed on streams and a watermark would drop
 the late corrections this data carries, so only ingestion and the keyed
@@ -31,9 +32,10 @@ from panelkit.plans.silver import (
     case_candidates,
     latest_accepted,
     merge_into_silver,
+    append_batches,
     rejected_rows,
     replace_batches,
-    write_per_batch,
+    with_load_month,
 )
 from panelkit.sources.deliveries import number_lines
 from panelkit.sources.tables import spread
@@ -68,14 +70,20 @@ def _run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
     return query
 
 
+def _append(rows: DataFrame, bronze_path: str) -> None:
+    months = batch_months(rows)
+    append_batches(rows.sparkSession, with_load_month(rows, months), months, bronze_path)
+
+
 def ingest_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str, name: str = "ingest") -> StreamingQuery:
     """Append every delivered row to bronze exactly once, consuming all input available now.
 
     Rows are written as delivered: no trimming, parsing or de-duplication.
+    Bronze is partitioned by ``load_month``; see ``append_batches``.
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_per_batch(batch, bronze_path)
+        _append(batch, bronze_path)
 
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 
@@ -91,11 +99,11 @@ def ingest_csv_to_bronze(
     """Ingest delivered CSV files (a stream from ``read_delivery_csv_stream``) into bronze.
 
     Each micro-batch is numbered line by line per file and written like any
-    other delivery: bronze keeps the text as delivered, one partition per batch.
+    other delivery: bronze keeps the text as delivered.
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        write_per_batch(number_lines(batch, columns, batch_id), bronze_path)
+        _append(number_lines(batch, columns, batch_id), bronze_path)
 
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 

@@ -107,6 +107,9 @@ def test_ingest_restart_and_replay_neither_lose_nor_add_rows(spark, scratch_dir)
     _deliver(spark, os.path.join(landing, "day2"), FEED_ROWS[4:])
     run()
     run()
+    # The first day delivered again under another name replaces, not repeats, its rows.
+    _deliver(spark, os.path.join(landing, "day1-again"), FEED_ROWS[:4])
+    run()
 
     bronze = spark.read.schema(schemas.CASE_FEED).parquet(lake.case_bronze)
     got = sorted(tuple(r) for r in bronze.select(*[f.name for f in schemas.CASE_FEED.fields]).collect())
