@@ -3,7 +3,8 @@
 Every published share is ``scale * num / den`` rounded half away from zero to
 two places.  Doing that in floating point misplaces exact ties (201 cases in
 20,000 people is 1.005 %, which a double rounds to 1.00), so the quotient is
-taken in integer decimal arithmetic and only the final value becomes a double.
+taken in integer decimal arithmetic and only the final value becomes a double
+(the nearest double to the exact rounded value).
 All expressions stay built-in Column expressions and run inside whole-stage
 code generation.
 """
@@ -35,9 +36,11 @@ def rounded_ratio(num: Column | str, den: Column | str, scale: int = 1, places:
     top = F.abs(n) * F.lit(factor) + F.abs(d)
     bottom = F.abs(d) * F.lit(2)
     whole = (top - top % bottom) / bottom
-    signed = F.signum(n) * F.signum(d) * whole.cast("double")
-    # Adding +0.0 turns a negative zero (0 over a negative divisor) into 0.0.
-    return F.when(d != 0, signed / F.lit(float(10**places)) + F.lit(0.0))
+    # Shift the point in decimal too, so the double is the nearest one to the
+    # exact result (a double division after the cast would round twice).
+    shifted = whole / F.lit(Decimal(10**places))
+    negative = (n < 0) != (d < 0)
+    return F.when(d != 0, F.when(negative, -shifted).otherwise(shifted).cast("double"))
 
 
 def pct(num: Column | str, den: Column | str) -> Column:
