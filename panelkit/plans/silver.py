@@ -24,6 +24,7 @@ months are overwritten, so a rerun replaces rather than repeats them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -39,6 +40,8 @@ from panelkit.operators.quality import (
 )
 from panelkit.session import ensure_checkpoint_dir
 
+_log = logging.getLogger(__name__)
+
 CASE_SILVER_COLUMNS = [
     "iso_code", "continent", "location", "date", "population",
     "total_cases", "new_cases", "total_deaths", "new_deaths", "batch_id",
@@ -325,8 +328,12 @@ def _load_batches(
     stage: str,
 ) -> None:
     months = batch_months(feed)
-    replace_batches(spark, rejected_rows(flagged, months), months, rejects_path)
-    merge_into_silver(spark, latest_accepted(candidates), silver_path)
+    try:
+        replace_batches(spark, rejected_rows(flagged, months), months, rejects_path)
+        merge_into_silver(spark, latest_accepted(candidates), silver_path)
+    except Exception:
+        _record_failure(spark, feed, months, audit_path, stage)
+        raise
     batches = months.select("batch_id")
     audit = batch_audit(
         feed,
@@ -337,6 +344,32 @@ def _load_batches(
     replace_batches(spark, audit, months, audit_path)
 
 
+def failed_audit(feed: DataFrame, stage: str) -> DataFrame:
+    """Audit rows of batches whose load failed: rows read, nothing counted as rejected or kept."""
+    read = feed.groupBy("batch_id").agg(
+        F.max("source_file").alias("source_file"),
+        F.count(F.lit(1)).alias("rows_in"),
+        F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month"),
+    )
+    return read.select(
+        "batch_id", "source_file", F.lit(stage).alias("stage"), "rows_in",
+        F.lit(None).cast("long").alias("rows_rejected"), F.lit(0).cast("long").alias("rows_kept"),
+        F.lit("failed").alias("status"), "load_month",
+    )
+
+
+def _record_failure(spark: SparkSession, feed: DataFrame, months: DataFrame, audit_path: str, stage: str) -> None:
+    """Write ``failed`` audit rows for the batches of a load that raised.
+
+    The load's own error is what the caller re-raises; if the feed itself
+    cannot be read, no audit row can be written and that is logged instead.
+    """
+    try:
+        replace_batches(spark, failed_audit(feed, stage), months, audit_path)
+    except Exception as err:
+        _log.warning("could not record the failed %s load in the audit table: %s", stage, err)
+
+
 def case_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver case table with its published columns."""
     return read_silver(spark, lake.case_silver, schemas.CASE_SILVER).select(*CASE_SILVER_COLUMNS)

@@ -171,3 +171,21 @@ def test_vaccination_load_checks_coverage_text(spark, aliases, scratch_dir):
     audit = sorted((r["batch_id"], r["rows_in"], r["rows_rejected"], r["rows_kept"], r["status"])
                    for r in silver.audit_table(spark, lake.vaccination_audit).collect())
     assert audit == [(1, 3, 1, 1, "partial"), (2, 3, 1, 2, "partial")]
+
+
+def test_failed_load_is_audited_and_reraised(spark, feed, aliases, scratch_dir):
+    from pyspark.sql import functions as F
+
+    lake = silver.Lake(os.path.join(scratch_dir, "lake"))
+    # A made-up failure inside the silver merge, after the rejects were written.
+    broken = aliases.withColumn("location", F.raise_error(F.lit("made-up failure")))
+    with pytest.raises(Exception, match="made-up failure"):
+        silver.load_case_batches(spark, feed, broken, lake)
+    audit = sorted((r["batch_id"], r["rows_in"], r["rows_kept"], r["status"])
+                   for r in silver.audit_table(spark, lake.case_audit).collect())
+    assert audit == [(1, 4, 0, "failed"), (2, 2, 0, "failed"), (3, 3, 0, "failed")]
+
+    # The next successful load of the same batches replaces the failure rows.
+    silver.load_case_batches(spark, feed, aliases, lake)
+    statuses = sorted(r["status"] for r in silver.audit_table(spark, lake.case_audit).collect())
+    assert statuses == ["partial", "partial", "partial"]
