@@ -178,7 +178,9 @@ def merge_into_silver(
     rows.  Only months present among the candidates are rewritten.  Rows are
     range-partitioned by (month, location) before the write, so a large
     month is spread over many tasks while each task writes few files.
-    Returns the candidates' months as a DataFrame.
+    When silver already exists, the merged rows are checkpointed to the
+    shared checkpoint folder before the overwrite.  Returns the candidates'
+    months as a DataFrame.
     """
     fresh = with_month(candidates)
     months = fresh.select("month").distinct()
@@ -188,10 +190,12 @@ def merge_into_silver(
         current = current.join(months, "month", "left_semi").select(*fresh.columns)
         merged = fresh.unionByName(current)
     merged = deduplicate_latest(merged, list(keys)).select(*fresh.columns)
-    ensure_checkpoint_dir(spark)
-    stable = merged.checkpoint(eager=True)
+    if current is not None:
+        # The write replaces files this plan reads: materialise it first.
+        ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint(eager=True)
     (
-        stable.repartitionByRange("month", "location")
+        merged.repartitionByRange("month", "location")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
