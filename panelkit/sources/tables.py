@@ -8,7 +8,10 @@ filters reach the Parquet reader (``ReadSchema`` / ``PushedFilters``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit import schemas
@@ -54,10 +57,17 @@ def spread(df: DataFrame) -> DataFrame:
     shuffle.  A feed stored as one small file scans as a single task, so it
     is redistributed round-robin over the default parallelism; a large feed
     already scans as many splits and is returned unchanged, without a shuffle.
+
+    The redistributed rows are observed: their count is reported to query
+    listeners as ``rows`` under a name starting with ``rows_read_``.  The
+    observation also keeps filters above the redistribution.  Catalyst moves
+    a filter below a plain repartition, which would put the parsing that
+    decides a filter such as "rejected rows only" back into the one scan task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+        name = f"rows_read_{uuid.uuid4().hex}"
+        return df.repartition(target).observe(name, F.count(F.lit(1)).alias("rows"))
     return df
 
 
