@@ -210,8 +210,13 @@ def with_load_month(rows: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def _write_months(df: DataFrame, path: str, mode: str) -> None:
-    """Write ``load_month`` partitions; rows are range-partitioned so each task writes few months."""
-    writer = df.repartitionByRange("load_month", "batch_id").write.mode(mode)
+    """Write ``load_month`` partitions; rows are range-partitioned so each task writes few months.
+
+    Delivery rows range on ``line_no`` as well, so one very large batch is
+    written by many tasks rather than one.
+    """
+    keys = ["load_month", "batch_id", *(["line_no"] if "line_no" in df.columns else [])]
+    writer = df.repartitionByRange(*keys).write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("load_month").parquet(path)
