@@ -31,6 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from panelkit import defaults, schemas
 from panelkit.operators.quality import (
@@ -99,7 +100,7 @@ class Lake:
         return self.path(f"_checkpoints/{name}")
 
 
-def _read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The table at ``path`` read with ``schema``, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -295,7 +296,7 @@ def batch_audit(feed: DataFrame, rejects: DataFrame, silver: DataFrame, stage: s
     )
 
 
-def read_silver(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_silver(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A silver table read with its explicit schema."""
     return spark.read.schema(schema).parquet(path)
 
@@ -333,7 +334,7 @@ def _load_batches(
     silver_path: str,
     rejects_path: str,
     audit_path: str,
-    silver_schema,
+    silver_schema: StructType,
     stage: str,
 ) -> None:
     months = batch_months(feed)
