@@ -24,17 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from panelkit import defaults
-from panelkit.operators.quality import flag_case_rows
 from panelkit.plans.silver import (
     Lake,
-    batch_months,
-    case_candidates,
-    latest_accepted,
-    merge_into_silver,
     append_batches,
-    rejected_rows,
-    replace_batches,
+    batch_months,
+    load_case_batches,
     with_load_month,
 )
 from panelkit.sources.deliveries import number_lines
@@ -113,19 +107,15 @@ def upsert_case_silver(
 ) -> StreamingQuery:
     """Clean each micro-batch of case deliveries and merge it into silver by key.
 
-    Per micro-batch: flag rows, replace the batches' quarantine rows,
-    keep the newest version per (location, date) and merge it into the
-    affected silver months, the greatest ``(batch_id, line_no)`` winning.
-    The merge is a maximum, so arrival order, replays and restarts do not
-    change the final table.
+    Each micro-batch is one batch load (``load_case_batches``): flag rows,
+    replace the batches' quarantine rows, keep the newest version per
+    (location, date), merge it into the affected silver months with the
+    greatest ``(batch_id, line_no)`` winning, and write the batches' audit
+    rows.  The merge is a maximum, so arrival order, replays and restarts do
+    not change the final table.
     """
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = spread(batch)
-        flagged = flag_case_rows(rows, aliases, defaults.CASE_COUNT_COLUMNS)
-        months = batch_months(rows)
-        replace_batches(spark, rejected_rows(flagged, months), months, lake.case_rejects)
-        merge_into_silver(spark, latest_accepted(case_candidates(flagged)), lake.case_silver)
+        load_case_batches(batch.sparkSession, spread(batch), aliases, lake)
 
     return _run_until_caught_up(stream, merge_batch, checkpoint, name)

@@ -138,6 +138,9 @@ def test_streaming_upsert_equals_batch_load(spark, aliases, scratch_dir):
     got_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, streamed.case_rejects).collect())
     want_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, batch.case_rejects).collect())
     assert got_rejects == want_rejects
+    got_audit = sorted(tuple(r) for r in silver.audit_table(spark, streamed.case_audit).collect())
+    want_audit = sorted(tuple(r) for r in silver.audit_table(spark, batch.case_audit).collect())
+    assert got_audit == want_audit
 
 
 def _vac_row(batch, line, location, date, total="1,000", per_hundred="1.5"):
