@@ -256,7 +256,7 @@ def quarantine_case_rejects(spark: SparkSession, data_dir: str, lake_dir: str |
         feed, tables.location_aliases(spark, data_dir), defaults.CASE_COUNT_COLUMNS
     )
     months = silver.batch_months(feed)
-    silver.replace_batches(spark, silver.rejected_rows(flagged, months), months, lake.case_rejects)
+    silver.replace_batches(spark, silver.quarantine_rows(flagged, months), months, lake.case_rejects)
     return silver.rejects_table(spark, lake.case_rejects)
 
 
@@ -274,7 +274,7 @@ def quarantine_vaccination_rejects(
         feed, tables.location_aliases(spark, data_dir), defaults.VACCINATION_COUNT_COLUMNS
     )
     months = silver.batch_months(feed)
-    silver.replace_batches(spark, silver.rejected_rows(flagged, months), months, lake.vaccination_rejects)
+    silver.replace_batches(spark, silver.quarantine_rows(flagged, months), months, lake.vaccination_rejects)
     return silver.rejects_table(spark, lake.vaccination_rejects)
 
 

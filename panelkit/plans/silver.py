@@ -131,6 +131,27 @@ def rejected_rows(flagged: DataFrame, months: DataFrame) -> DataFrame:
     return rejected.join(months, "batch_id").select(*REJECT_COLUMNS, "load_month")
 
 
+def quarantine_rows(flagged: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows to write to the quarantine table for the loaded batches of ``months``.
+
+    The rejected rows, plus one check row per loaded batch with a NULL
+    ``reason`` (and NULL file, line, location and date).  The check row
+    records that the batch was checked even when nothing was rejected, and it
+    makes a rerun rewrite the batch's month, so rejects that a corrected
+    delivery no longer has are replaced.  Readers keep rows with a reason.
+    """
+    checked = months.select(
+        F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("long").alias("line_no"),
+        "batch_id",
+        F.lit(None).cast("string").alias("location"),
+        F.lit(None).cast("string").alias("date"),
+        F.lit(None).cast("string").alias("reason"),
+        "load_month",
+    )
+    return rejected_rows(flagged, months).unionByName(checked)
+
+
 def accepted() -> Column:
     """True for rows that passed every cleansing rule."""
     return F.col("reason").isNull()
@@ -339,7 +360,7 @@ def _load_batches(
 ) -> None:
     months = batch_months(feed)
     try:
-        replace_batches(spark, rejected_rows(flagged, months), months, rejects_path)
+        replace_batches(spark, quarantine_rows(flagged, months), months, rejects_path)
         merge_into_silver(spark, latest_accepted(candidates), silver_path)
     except Exception:
         _record_failure(spark, feed, months, audit_path, stage)
@@ -347,7 +368,7 @@ def _load_batches(
     batches = months.select("batch_id")
     audit = batch_audit(
         feed,
-        spark.read.schema(schemas.REJECTS).parquet(rejects_path).join(batches, "batch_id", "left_semi"),
+        rejects_table(spark, rejects_path).join(batches, "batch_id", "left_semi"),
         read_silver(spark, silver_path, silver_schema).join(batches, "batch_id", "left_semi"),
         stage,
     )
@@ -399,4 +420,5 @@ def audit_table(spark: SparkSession, path: str) -> DataFrame:
 
 def rejects_table(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined rows of every loaded batch."""
-    return spark.read.schema(schemas.REJECTS).parquet(path).select(*REJECT_COLUMNS)
+    rows = spark.read.schema(schemas.REJECTS).parquet(path)
+    return rows.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)

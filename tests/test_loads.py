@@ -192,3 +192,16 @@ def test_failed_load_is_audited_and_reraised(spark, feed, aliases, scratch_dir):
     silver.load_case_batches(spark, feed, aliases, lake)
     statuses = sorted(r["status"] for r in silver.audit_table(spark, lake.case_audit).collect())
     assert statuses == ["partial", "partial", "partial"]
+
+
+def test_corrected_batch_replaces_its_rejects(spark, feed, aliases, scratch_dir):
+    lake = silver.Lake(os.path.join(scratch_dir, "lake"))
+    silver.load_case_batches(spark, feed, aliases, lake)
+    # Batch 3 delivered again, corrected: its bad count is now a number.
+    corrected = [r if not (r[2] == 3 and r[1] == 1) else r[:9] + ("11",) + r[10:] for r in FEED_ROWS if r[2] == 3]
+    silver.load_case_batches(spark, spark.createDataFrame(corrected, schemas.CASE_FEED), aliases, lake)
+    rejects = sorted((r["batch_id"], r["line_no"], r["reason"]) for r in
+                     silver.rejects_table(spark, lake.case_rejects).collect())
+    assert rejects == [(1, 3, "bad_location"), (1, 3, "bad_location"), (2, 2, "bad_date")]
+    audit = {r["batch_id"]: (r["rows_rejected"], r["status"]) for r in silver.audit_table(spark, lake.case_audit).collect()}
+    assert audit[3] == (0, "ok")
