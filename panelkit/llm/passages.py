@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.text import Rolling, Vocabulary, cut, map_batches, word_hashes
 
+KEY_BITS = 1 << 23
 PHRASE = 8  # words of the phrase that stands for a window
 RUNS = "key bigint, phrase bigint, run bigint, first int, windows int"
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept string, removed array<struct<first:int,end:int>>"
@@ -62,6 +63,23 @@ def _find_runs(columns: list[list], width: int) -> Iterator[dict]:
         yield {"key": np.concatenate(keys)} | {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
 
 
+def _key_bits(rows: DataFrame) -> np.ndarray:
+    """A filter of ``KEY_BITS`` bits, whatever the number of rows: the bits of their keys are set."""
+    bit = F.pmod("key", F.lit(KEY_BITS)) + 1
+    maps = rows.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros((KEY_BITS // 32768, 32768), bool)
+    for row in maps.collect():
+        out[row.part - 1] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+    return np.packbits(out.ravel())
+
+
+def _with_key_bit(columns: list[list], bits) -> Iterator[dict]:
+    """The texts that may be wanted, so that the others aren't shuffled."""
+    keys, texts = columns
+    chosen = np.flatnonzero(np.unpackbits(bits.value)[np.array(keys) % KEY_BITS]).tolist()
+    yield {"key": [keys[i] for i in chosen], "__text": [texts[i] for i in chosen]}
+
+
 def _window_hashes(columns: list[list], width: int) -> Iterator[dict]:
     for text, runs in zip(*columns, strict=True):
         rolling = Rolling(word_hashes(text))
@@ -142,10 +160,13 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, block_bytes:
     whole = recurring.filter("kinds = 1").select("run", F.lit(0).alias("offset"), F.col("windows").alias("length"))
 
     # Several surroundings of one phrase: count the windows of one example of each.
-    examples = recurring.filter("kinds > 1").groupBy("key").agg(F.collect_list(F.struct("run", "first", "windows", "n")).alias("runs"))
+    mixed = recurring.filter("kinds > 1")
+    wanted = documents.sparkSession.sparkContext.broadcast(_key_bits(mixed))
+    nearby = map_batches(texts.select("key", "__text"), partial(_with_key_bit, bits=wanted), "key bigint, __text binary")
+    examples = mixed.groupBy("key").agg(F.collect_list(F.struct("run", "first", "windows", "n")).alias("runs"))
     windows = cut(
         map_batches(
-            texts.dropDuplicates(["key"]).join(examples, "key").select("__text", "runs"),
+            nearby.dropDuplicates(["key"]).join(examples, "key").select("__text", "runs"),
             partial(_window_hashes, width=width), "window bigint, offset int, run bigint, n bigint",
         )
     )
