@@ -137,11 +137,21 @@ def _escape(text: str) -> str:
     return SPACE + text.replace(" ", SPACE) if text else ""
 
 
+def _blocks(texts: list[str], chars: int = 500_000) -> Iterator[slice]:
+    """Slices of a batch of about ``chars`` characters: an id takes far more memory than a character."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        size += len(text)
+        if size >= chars or at == len(texts) - 1:
+            yield slice(start, at + 1)
+            start, size = at + 1, 0
+
+
 def _encode_whole(columns: list[list], pieces) -> Iterator[dict]:
     ids, texts = columns
-    for at in range(0, len(ids), 1000):
-        encoded = pieces.value.encode([_escape(t) for t in texts[at : at + 1000]])
-        yield {"doc_id": ids[at : at + 1000], "pieces": [e[0] for e in encoded], "score": [e[1] for e in encoded]}
+    for rows in _blocks(texts):
+        encoded = pieces.value.encode([_escape(t) for t in texts[rows]])
+        yield {"doc_id": ids[rows], "pieces": [e[0] for e in encoded], "score": [e[1] for e in encoded]}
 
 
 def _split(columns: list[list], size: int, overlap: int) -> Iterator[dict]:
@@ -176,9 +186,10 @@ def _states(table: pa.Table) -> pa.Table:
 
 
 def _backtrace(columns: list[list], pieces) -> Iterator[dict]:
-    keys, chunks, sizes, parts, entries, exits = columns
-    encoded = pieces.value.encode([p[a : n + b] for p, n, a, b in zip(parts, sizes, entries, exits, strict=True)])
-    yield {"key": keys, "chunk": chunks, "pieces": [e[0] for e in encoded], "score": [e[1] for e in encoded]}
+    for rows in _blocks(columns[3]):
+        keys, chunks, sizes, parts, entries, exits = (c[rows] for c in columns)
+        encoded = pieces.value.encode([p[a : n + b] for p, n, a, b in zip(parts, sizes, entries, exits, strict=True)])
+        yield {"key": keys, "chunk": chunks, "pieces": [e[0] for e in encoded], "score": [e[1] for e in encoded]}
 
 
 def encode_pieces(documents: DataFrame, pieces: Pieces, chunk_chars: int = 32_768) -> DataFrame:
@@ -214,7 +225,7 @@ def encode_pieces(documents: DataFrame, pieces: Pieces, chunk_chars: int = 32_76
 
 def _decode(batches: Iterator[pa.RecordBatch], spelled: list[bytes]) -> Iterator[pa.RecordBatch]:
     table = pa.array(spelled, pa.large_binary())
-    for batch in batches:
+    for batch in (b.slice(at, 200) for b in batches for at in range(0, b.num_rows, 200)):
         pieces = batch["pieces"].fill_null([]) if batch["pieces"].null_count else batch["pieces"]
         flat = table.take(pieces.flatten())
         # The taken values lie one after another, so a document is one slice of their bytes.
