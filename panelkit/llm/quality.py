@@ -97,7 +97,7 @@ def find_outliers(documents: DataFrame, core: float = 0.75, steps: int = 4, cuto
     ``doc_id``, the counts, ``distance`` (squared) and ``outlier`` (``distance`` above ``cutoff``, by default the 99.9 % point of
     the chi-squared distribution with as many degrees of freedom as statistics).
 
-    Null and empty texts count zero words. A null language or source is a group like any other.
+    Null and empty texts count zero words, have no distance and are no outliers. A null language or source is a group like any other.
     Repeated rows stay and count as often as they occur. An empty table gives no rows.
     """
     rows = documents.select(
@@ -123,6 +123,7 @@ def find_outliers(documents: DataFrame, core: float = 0.75, steps: int = 4, cuto
             )
         )
         models = cut(map_batches(sums, _models, "lang string, source string, centre array<double>, inverse array<double>"))
+    distance = F.when(F.col("n_words") > 0, _distance())
     return measured.join(models, group, "left").select(
-        "doc_id", *COUNTS, _distance().alias("distance"), F.coalesce(_distance() > cutoff, F.lit(False)).alias("outlier")
+        "doc_id", *COUNTS, distance.alias("distance"), F.coalesce(distance > cutoff, F.lit(False)).alias("outlier")
     )

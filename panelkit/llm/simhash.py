@@ -119,7 +119,7 @@ def _correlated_groups(alike: np.ndarray, parts: int) -> list[list[int]]:
 
 def _difference_chances(p: np.ndarray, alike: np.ndarray) -> np.ndarray:
     """Chance that two fingerprints differ in 0, 1, ... of these bits; correlated bits count as fewer bits."""
-    weight = len(p) / (alike**2).sum()
+    weight = len(p) / max((alike**2).sum(), len(p) / BITS)
     out = np.ones(1)
     for same in (p**2 + (1 - p) ** 2) ** weight:
         out = np.convolve(out, [same, 1 - same])
