@@ -290,14 +290,13 @@ def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_case_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Load every delivered case row into silver, with quarantine, audit and views over silver."""
+    """Load every delivered case row into silver, with quarantine and audit, and publish it as ``case_silver``."""
     lake = _lake(spark, "build_case_silver", lake_dir)
     silver.load_case_batches(
         spark, tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
     )
     cases = silver.case_silver(spark, lake)
     views.publish_view(cases, "case_silver")
-    views.publish_views(cases, tables.vaccination_panel(spark, data_dir))
     return cases
 
 
@@ -316,7 +315,7 @@ def audit_loads(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     silver.load_case_batches(
         spark, tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
     )
-    return silver.audit_table(spark, lake.case_audit)
+    return silver.audit_table(spark, lake.case_audit, lake.case_silver)
 
 
 def audit_vaccination_loads(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -325,7 +324,7 @@ def audit_vaccination_loads(spark: SparkSession, data_dir: str, lake_dir: str |
     silver.load_vaccination_batches(
         spark, tables.vaccination_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
     )
-    return silver.audit_table(spark, lake.vaccination_audit)
+    return silver.audit_table(spark, lake.vaccination_audit, lake.vaccination_silver)
 
 
 # Streams -------------------------------------------------------------------------

@@ -226,11 +226,6 @@ def merge_into_silver(
     return months
 
 
-def with_load_month(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Add each row's ``load_month``, the month its batch began arriving (from ``batch_months``)."""
-    return rows.join(months, "batch_id")
-
-
 def _write_months(df: DataFrame, path: str, mode: str) -> None:
     """Write ``load_month`` partitions; rows are range-partitioned so each task writes few months.
 
@@ -244,24 +239,29 @@ def _write_months(df: DataFrame, path: str, mode: str) -> None:
     writer.partitionBy("load_month").parquet(path)
 
 
-def append_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, path: str) -> None:
-    """Add delivered batches to a ``load_month``-partitioned table, each batch exactly once.
+def append_files(rows: DataFrame, path: str, file_column: str) -> None:
+    """Add landed files to a ``load_month``-partitioned table, each exactly once.
 
-    New batches are appended as new files, so a daily delivery writes only its
-    own rows and never rewrites what is there.  If any batch of ``months`` is
-    already in the table (a micro-batch replayed after a failure, or a batch
-    delivered again), the loaded batches replace their earlier rows through
-    ``replace_batches`` instead.  The check reads only the ``batch_id`` column
-    of the affected months.
+    The file is the unit of replay, since a batch may arrive in several files and
+    micro-batches.  Every row keeps a digest of all rows of its file
+    (``delivery``); a file whose digest the table already holds is a replay
+    or a copy under another name and is skipped.  Rows lie in the month they arrived.
     """
-    current = _read_if_present(spark, path, rows.schema)
-    if current is not None:
-        affected = months.select("load_month").distinct()
-        present = current.join(affected, "load_month", "left_semi").select("batch_id")
-        if not months.join(present, "batch_id", "left_semi").isEmpty():
-            replace_batches(spark, rows, months, path)
-            return
-    _write_months(rows, path, "append")
+    spark = rows.sparkSession
+    columns = [c for c in rows.columns if c != file_column or c == "source_file"]
+    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
+    files = rows.groupBy(F.col(file_column).alias("_file")).agg(
+        F.concat_ws(":", F.count(F.lit(1)), F.sum(row_hash), F.bit_xor(F.xxhash64(F.lit(1), *columns))).alias("delivery")
+    )
+    files = files.groupBy("delivery").agg(F.min("_file").alias("_file"))
+    month = F.date_format("arrived_at", "yyyy-MM")
+    held = _read_if_present(spark, path, StructType().add("delivery", "string").add("load_month", "string"))
+    if held is not None:
+        months = rows.select(month.alias("load_month")).distinct()
+        held = held.join(months, "load_month", "left_semi").select("delivery")
+        files = files.join(held, "delivery", "left_anti")
+    fresh = rows.join(files, rows[file_column].eqNullSafe(files["_file"])).select(*columns, "delivery", month.alias("load_month"))
+    _write_months(fresh, path, "append")
 
 
 def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, path: str) -> None:
@@ -289,11 +289,11 @@ def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, pat
     _write_months(merged, path, "overwrite")
 
 
-def batch_audit(feed: DataFrame, rejects: DataFrame, silver: DataFrame, stage: str) -> DataFrame:
-    """One audit row per delivered batch: rows read, rejected and kept in silver.
+def batch_audit(feed: DataFrame, rejects: DataFrame, stage: str) -> DataFrame:
+    """One audit row per delivered batch: rows read and rejected.
 
-    ``rows_kept`` counts silver rows whose winning version came from the
-    batch; ``status`` is ``ok`` when nothing was rejected, else ``partial``;
+    ``rows_kept`` is left null: later loads change it, so ``audit_table``
+    counts it from silver; ``status`` is ``ok`` when nothing was rejected, else ``partial``;
     ``load_month`` is the month the batch's first row arrived.
     """
     read = feed.groupBy("batch_id").agg(
@@ -302,8 +302,7 @@ def batch_audit(feed: DataFrame, rejects: DataFrame, silver: DataFrame, stage: s
         F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month"),
     )
     rejected = rejects.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_kept"))
-    audit = read.join(rejected, "batch_id", "left").join(kept, "batch_id", "left")
+    audit = read.join(rejected, "batch_id", "left")
     rows_rejected = F.coalesce("rows_rejected", F.lit(0)).cast("long")
     return audit.select(
         "batch_id",
@@ -311,7 +310,7 @@ def batch_audit(feed: DataFrame, rejects: DataFrame, silver: DataFrame, stage: s
         F.lit(stage).alias("stage"),
         "rows_in",
         rows_rejected.alias("rows_rejected"),
-        F.coalesce("rows_kept", F.lit(0)).cast("long").alias("rows_kept"),
+        F.lit(None).cast("long").alias("rows_kept"),
         F.when(rows_rejected == 0, F.lit("ok")).otherwise(F.lit("partial")).alias("status"),
         "load_month",
     )
@@ -331,7 +330,7 @@ def load_case_batches(spark: SparkSession, feed: DataFrame, aliases: DataFrame,
     flagged = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS)
     _load_batches(
         spark, feed, flagged, case_candidates(flagged),
-        lake.case_silver, lake.case_rejects, lake.case_audit, schemas.CASE_SILVER, "case_silver",
+        lake.case_silver, lake.case_rejects, lake.case_audit, "case_silver",
     )
 
 
@@ -343,7 +342,7 @@ def load_vaccination_batches(
     _load_batches(
         spark, feed, flagged, vaccination_candidates(flagged),
         lake.vaccination_silver, lake.vaccination_rejects, lake.vaccination_audit,
-        schemas.VACCINATION_SILVER, "vaccination_silver",
+        "vaccination_silver",
     )
 
 
@@ -355,7 +354,6 @@ def _load_batches(
     silver_path: str,
     rejects_path: str,
     audit_path: str,
-    silver_schema: StructType,
     stage: str,
 ) -> None:
     months = batch_months(feed)
@@ -369,7 +367,6 @@ def _load_batches(
     audit = batch_audit(
         feed,
         rejects_table(spark, rejects_path).join(batches, "batch_id", "left_semi"),
-        read_silver(spark, silver_path, silver_schema).join(batches, "batch_id", "left_semi"),
         stage,
     )
     replace_batches(spark, audit, months, audit_path)
@@ -413,9 +410,15 @@ def vaccination_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     )
 
 
-def audit_table(spark: SparkSession, path: str) -> DataFrame:
-    """The audit rows of every loaded batch."""
-    return spark.read.schema(schemas.AUDIT).parquet(path).select(*AUDIT_COLUMNS)
+def audit_table(spark: SparkSession, path: str, silver_path: str) -> DataFrame:
+    """The audit rows of every loaded batch, with the silver rows that stem from it now."""
+    rows = spark.read.schema(schemas.AUDIT).parquet(path).drop("rows_kept")
+    silver = _read_if_present(spark, silver_path, StructType().add("batch_id", "long"))
+    if silver is None:
+        return rows.withColumn("rows_kept", F.lit(0).cast("long")).select(*AUDIT_COLUMNS)
+    kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_kept"))
+    counted = rows.join(kept, "batch_id", "left")
+    return counted.withColumn("rows_kept", F.coalesce("rows_kept", F.lit(0)).cast("long")).select(*AUDIT_COLUMNS)
 
 
 def rejects_table(spark: SparkSession, path: str) -> DataFrame:

@@ -31,8 +31,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def table_stream_path(data_dir: str, name: str) -> str:
-    """A path the file stream source accepts for a named table, a single file or a folder."""
-    return f"{table_path(data_dir, name)}*"
+    """A path the file stream source accepts for a named table, a single file or a folder.
+
+    The source wants a pattern for a single file; this one matches the exact name only.
+    """
+    return f"{table_path(data_dir, name)[:-1]}[t]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

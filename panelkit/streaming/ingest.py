@@ -4,11 +4,10 @@ upsert of deliveries into silver.
 Deliveries are files landing in a folder.  A file stream source with an
 explicit all-text schema picks up each new file once; its checkpoint records
 which files were consumed, so a stop and restart resumes where it stopped.
-Each micro-batch is written with ``foreachBatch``: batches bronze does not
-hold yet are appended to their arrival-month partitions, and batches it
-already holds replace their earlier rows.  A delivered file is one batch, so
-replaying a micro-batch after a failure, or re-delivering a batch under a new
-file name, leaves the same rows: nothing is lost and nothing is added, while
+Each micro-batch is written with ``foreachBatch``, file by file: a file that
+bronze already holds (a micro-batch replayed after a failure or with a new
+checkpoint, or the same file under another name) is skipped, any other is
+appended.  A batch may thus come in several files and micro-batches, and
 identical lines inside a delivery stay repeated.
 
 Ordered running totals are not allowed on streams and a watermark would drop
@@ -21,16 +20,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from panelkit.plans.silver import (
     Lake,
-    append_batches,
-    batch_months,
+    append_files,
     load_case_batches,
-    with_load_month,
 )
+from panelkit.schemas import CASE_FEED
 from panelkit.sources.deliveries import number_lines
 from panelkit.sources.tables import spread
 
@@ -43,13 +42,13 @@ def read_delivery_stream(
     options: Mapping[str, str] | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of delivered rows from the files under ``source``, oldest files first."""
+    """A stream of delivered rows, each with its ``landed_file``, from the files under ``source``, oldest files first."""
     reader = spark.readStream.schema(schema).format(fmt)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source)
+    return reader.load(source).withColumn("landed_file", F.col("_metadata.file_path"))
 
 
 def _run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
@@ -64,20 +63,15 @@ def _run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str)
     return query
 
 
-def _append(rows: DataFrame, bronze_path: str) -> None:
-    months = batch_months(rows)
-    append_batches(rows.sparkSession, with_load_month(rows, months), months, bronze_path)
-
-
 def ingest_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str, name: str = "ingest") -> StreamingQuery:
     """Append every delivered row to bronze exactly once, consuming all input available now.
 
     Rows are written as delivered: no trimming, parsing or de-duplication.
-    Bronze is partitioned by ``load_month``; see ``append_batches``.
+    Bronze is partitioned by ``load_month``; see ``append_files``.
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        _append(batch, bronze_path)
+        append_files(batch, bronze_path, "landed_file")
 
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 
@@ -97,7 +91,7 @@ def ingest_csv_to_bronze(
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        _append(number_lines(batch, columns, batch_id), bronze_path)
+        append_files(number_lines(batch, columns, batch_id), bronze_path, "source_file")
 
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 
@@ -107,7 +101,9 @@ def upsert_case_silver(
 ) -> StreamingQuery:
     """Clean each micro-batch of case deliveries and merge it into silver by key.
 
-    Each micro-batch is one batch load (``load_case_batches``): flag rows,
+    Each micro-batch goes to bronze first; then every batch it touched is loaded
+    whole from there, so a batch that comes in parts keeps all its rejects and
+    audit counts.  The load (``load_case_batches``) does the rest: flag rows,
     replace the batches' quarantine rows, keep the newest version per
     (location, date), merge it into the affected silver months with the
     greatest ``(batch_id, line_no)`` winning, and write the batches' audit
@@ -116,6 +112,9 @@ def upsert_case_silver(
     """
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        load_case_batches(batch.sparkSession, spread(batch), aliases, lake)
+        append_files(batch, lake.case_bronze, "landed_file")
+        bronze = batch.sparkSession.read.schema(CASE_FEED).parquet(lake.case_bronze).select(*CASE_FEED.names)
+        touched = batch.select("batch_id").distinct()
+        load_case_batches(batch.sparkSession, spread(bronze.join(touched, "batch_id", "left_semi")), aliases, lake)
 
     return _run_until_caught_up(stream, merge_batch, checkpoint, name)

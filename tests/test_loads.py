@@ -53,7 +53,7 @@ def _tables(spark, lake: silver.Lake) -> dict[str, list[tuple]]:
     return {
         "silver": sorted(tuple(r) for r in silver.case_silver(spark, lake).collect()),
         "rejects": sorted(tuple(r) for r in silver.rejects_table(spark, lake.case_rejects).collect()),
-        "audit": sorted(tuple(r) for r in silver.audit_table(spark, lake.case_audit).collect()),
+        "audit": sorted(tuple(r) for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect()),
     }
 
 
@@ -107,7 +107,7 @@ def test_ingest_restart_and_replay_neither_lose_nor_add_rows(spark, scratch_dir)
     _deliver(spark, os.path.join(landing, "day2"), FEED_ROWS[4:])
     run()
     run()
-    # The first day delivered again under another name replaces, not repeats, its rows.
+    # The first day delivered again under another name adds nothing.
     _deliver(spark, os.path.join(landing, "day1-again"), FEED_ROWS[:4])
     run()
 
@@ -116,6 +116,33 @@ def test_ingest_restart_and_replay_neither_lose_nor_add_rows(spark, scratch_dir)
     assert got == sorted(FEED_ROWS)
 
 
+def test_a_batch_may_come_in_parts(spark, aliases, scratch_dir):
+    """Files cut across batches and repeated lines, one file at a time, then all again with a new checkpoint."""
+    landing = os.path.join(scratch_dir, "landing")
+    for part, rows in enumerate((FEED_ROWS[:3], FEED_ROWS[3:5], FEED_ROWS[5:8], FEED_ROWS[8:])):
+        _deliver(spark, os.path.join(landing, str(part)), rows)
+    lake = silver.Lake(os.path.join(scratch_dir, "lake"))
+    for run in ("first", "again"):
+        stream = ingest.read_delivery_stream(
+            spark, landing, schemas.CASE_FEED, options={"recursiveFileLookup": "true"}, max_files_per_trigger=1
+        )
+        ingest.upsert_case_silver(stream, aliases, lake, lake.checkpoint(run))
+    bronze = spark.read.schema(schemas.CASE_FEED).parquet(lake.case_bronze)
+    assert sorted(tuple(r) for r in bronze.drop("load_month").collect()) == sorted(FEED_ROWS)
+    whole = silver.Lake(os.path.join(scratch_dir, "whole"))
+    silver.load_case_batches(spark, spark.createDataFrame(FEED_ROWS, schemas.CASE_FEED), aliases, whole)
+    assert _tables(spark, lake) == _tables(spark, whole)
+
+
+def test_audit_follows_later_loads(spark, feed, aliases, scratch_dir):
+    """Batches loaded one by one, oldest first, are audited like one load of all."""
+    whole, single = (silver.Lake(os.path.join(scratch_dir, name)) for name in ("whole", "single"))
+    silver.load_case_batches(spark, feed, aliases, whole)
+    for batch in (1, 2, 3):
+        silver.load_case_batches(spark, feed.where(f"batch_id = {batch}"), aliases, single)
+    assert _tables(spark, single) == _tables(spark, whole)
+
+
 def test_streaming_upsert_equals_batch_load(spark, aliases, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     streamed = silver.Lake(os.path.join(scratch_dir, "streamed"))
@@ -138,8 +165,8 @@ def test_streaming_upsert_equals_batch_load(spark, aliases, scratch_dir):
     got_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, streamed.case_rejects).collect())
     want_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, batch.case_rejects).collect())
     assert got_rejects == want_rejects
-    got_audit = sorted(tuple(r) for r in silver.audit_table(spark, streamed.case_audit).collect())
-    want_audit = sorted(tuple(r) for r in silver.audit_table(spark, batch.case_audit).collect())
+    got_audit = sorted(tuple(r) for r in silver.audit_table(spark, streamed.case_audit, streamed.case_silver).collect())
+    want_audit = sorted(tuple(r) for r in silver.audit_table(spark, batch.case_audit, batch.case_silver).collect())
     assert got_audit == want_audit
 
 
@@ -172,7 +199,7 @@ def test_vaccination_load_checks_coverage_text(spark, aliases, scratch_dir):
         (dt.date(2021, 3, 5), 1000, None, 2),
     ]
     audit = sorted((r["batch_id"], r["rows_in"], r["rows_rejected"], r["rows_kept"], r["status"])
-                   for r in silver.audit_table(spark, lake.vaccination_audit).collect())
+                   for r in silver.audit_table(spark, lake.vaccination_audit, lake.vaccination_silver).collect())
     assert audit == [(1, 3, 1, 1, "partial"), (2, 3, 1, 2, "partial")]
 
 
@@ -185,12 +212,12 @@ def test_failed_load_is_audited_and_reraised(spark, feed, aliases, scratch_dir):
     with pytest.raises(Exception, match="made-up failure"):
         silver.load_case_batches(spark, feed, broken, lake)
     audit = sorted((r["batch_id"], r["rows_in"], r["rows_kept"], r["status"])
-                   for r in silver.audit_table(spark, lake.case_audit).collect())
+                   for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect())
     assert audit == [(1, 4, 0, "failed"), (2, 2, 0, "failed"), (3, 3, 0, "failed")]
 
     # The next successful load of the same batches replaces the failure rows.
     silver.load_case_batches(spark, feed, aliases, lake)
-    statuses = sorted(r["status"] for r in silver.audit_table(spark, lake.case_audit).collect())
+    statuses = sorted(r["status"] for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect())
     assert statuses == ["partial", "partial", "partial"]
 
 
@@ -203,5 +230,5 @@ def test_corrected_batch_replaces_its_rejects(spark, feed, aliases, scratch_dir)
     rejects = sorted((r["batch_id"], r["line_no"], r["reason"]) for r in
                      silver.rejects_table(spark, lake.case_rejects).collect())
     assert rejects == [(1, 3, "bad_location"), (1, 3, "bad_location"), (2, 2, "bad_date")]
-    audit = {r["batch_id"]: (r["rows_rejected"], r["status"]) for r in silver.audit_table(spark, lake.case_audit).collect()}
+    audit = {r["batch_id"]: (r["rows_rejected"], r["status"]) for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect()}
     assert audit[3] == (0, "ok")
