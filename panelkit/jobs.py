@@ -186,6 +186,11 @@ def slice_metrics(
 # Diagnostics ---------------------------------------------------------------------
 
 
+def fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deaths per case of each continent's countries, by the share vaccinated at the time."""
+    return analyses.fatality_by_coverage(tables.death_panel(spark, data_dir), tables.vaccination_panel(spark, data_dir))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing report days in each location's case series."""
     return diagnostics.reporting_gaps(tables.death_panel(spark, data_dir))
@@ -300,6 +305,15 @@ def build_case_silver(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return cases
 
 
+def build_case_history(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Write every delivered version of each location's day, to read the cases as they stood after any batch."""
+    lake = _lake(spark, "build_case_history", lake_dir)
+    history = silver.case_history(tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir))
+    by_month = history.withColumn("month", F.date_format("report_date", "yyyy-MM")).hint("rebalance", "month")
+    by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(lake.case_history)
+    return spark.read.schema(by_month.schema).parquet(lake.case_history).drop("month")
+
+
 def build_vaccination_silver(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load every delivered vaccination row into silver, with quarantine and audit."""
     lake = _lake(spark, "build_vaccination_silver", lake_dir)

@@ -38,15 +38,17 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     """One row per case-insensitive alias key: canonical location and alias code.
 
     Spellings that differ only in case collapse into one key; if they named
-    different places the smallest name wins, so the lookup never multiplies
-    rows.  The table grows with the number of locations, so the join that
+    different places the smallest name wins with its own code (any code beats
+    none), so the lookup never multiplies rows.  The table grows with the number of locations, so the join that
     uses it carries no broadcast hint: Spark broadcasts it only when its size
     check allows and sort-merge joins it otherwise.
     """
-    return aliases.groupBy(lookup_key("alias").alias("_alias_key")).agg(
-        F.min("location").alias("_alias_location"),
-        F.max(blank_to_null("iso_code")).alias("_alias_iso"),
+    code = blank_to_null("iso_code")
+    named = aliases.groupBy(lookup_key("alias").alias("_alias_key"), F.col("location").alias("_alias_location")).agg(
+        F.max(code).alias("_alias_iso")
     )
+    first = F.min(F.when(F.col("_alias_location").isNotNull(), F.struct("_alias_location", "_alias_iso")))
+    return named.groupBy("_alias_key").agg(first.alias("_first")).select("_alias_key", "_first.*")
 
 
 def standardize_locations(

@@ -1,34 +1,34 @@
 """The daily batch load: bronze delivery rows to clean silver tables.
 
-Stages, in order: standardise locations, parse dates, coerce counts, flag the
-first failing rule (rejects go to a quarantine table), keep the newest
-version of each (location, date), merge into silver, record an audit row per
-delivered batch, publish the views over silver.
-
-Silver is partitioned by report month.  A load touches only the months its
-batches carry: the existing rows of those months are read back (partition
-pruning through a semi-join on ``month``), merged with the new candidates by
-"greatest (batch_id, line_no) wins", and written with dynamic partition
-overwrite, so other months are left alone.  Because the merge is a maximum,
-loading the same batches again, or loading them in another order, gives the
-same table.  The merged rows are checkpointed to the shared checkpoint folder
-before the overwrite, so the write never reads the files it replaces.
+Stages, in order: standardise locations, parse dates, coerce counts and flag
+the first failing rule; write the cleaned rows once; from these derive the
+quarantine table, the silver months and an audit row per delivered batch.
+
+The cleaned table only grows.  Every load adds its rows under a new ``load``
+name, and a small table of loads says which months each batch reported on.
+The last load of a batch holds: a batch delivered again, corrected, replaces
+its earlier rows, those it no longer has included.  Writing the loads is what
+makes a load count, so rows of a load that broke off before are never read.
+
+Silver is partitioned by report month.  A load rebuilds the months that its
+batches report on, or did in an earlier load, from the cleaned rows: per
+(location, date) the greatest (batch_id, line_no) wins.  Loading the same
+batches again, or in another order, gives the same table.
 
 Bronze, rejects and audit rows are partitioned by ``load_month``, the month a
 batch began arriving, rather than one folder per batch: a backfill of years of
-daily files writes a few dozen folders, not one per file.  Bronze appends new
-batches and replaces only batches it already holds.  A load replaces the rows of the batches it carries: the months those
-batches fall in are read back without them, the new rows are added, and the
-months are overwritten, so a rerun replaces rather than repeats them.
+daily files writes a few dozen folders, not one per file.  A load replaces the
+rejects and audit rows of the batches it carries.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
@@ -72,6 +72,18 @@ class Lake:
     def vaccination_bronze(self) -> str:
         return self.path("bronze/vaccinations")
 
+    @property
+    def case_cleaned(self) -> str:
+        return self.path("cleaned/cases")
+
+    @property
+    def vaccination_cleaned(self) -> str:
+        return self.path("cleaned/vaccinations")
+
+    @property
+    def case_history(self) -> str:
+        return self.path("history/cases")
+
     @property
     def case_silver(self) -> str:
         return self.path("silver/cases")
@@ -165,15 +177,6 @@ def case_candidates(flagged: DataFrame) -> DataFrame:
     )
 
 
-def vaccination_candidates(flagged: DataFrame) -> DataFrame:
-    """Flagged vaccination rows in silver layout, typed, with delivery position and ``reason``."""
-    return flagged.select(
-        "location", "iso_code", F.col("report_date").alias("date"),
-        *defaults.VACCINATION_COUNT_COLUMNS, "people_vaccinated_per_hundred", "batch_id", "line_no",
-        "reason",
-    )
-
-
 def latest_accepted(candidates: DataFrame) -> DataFrame:
     """The newest accepted version of every (location, date), without ``reason``."""
     rows = deduplicate_latest(candidates, ["location", "date"], keep=accepted())
@@ -186,44 +189,82 @@ def latest_case_rows(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     return latest_accepted(case_candidates(flagged))
 
 
+def case_history(feed: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Every version of a location's day, with the batches that brought and replaced it.
+
+    A batch states a day once, by its last line for it (of repeated lines, the one
+    with the largest counts).  A statement equal to the one before it is no new
+    version.  The windows hold one row per batch that reports the day.
+    """
+    counts = defaults.CASE_COUNT_COLUMNS
+    flagged = flag_case_rows(feed, aliases, counts).select("location", "report_date", "batch_id", "line_no", *counts, "reason")
+    stated = deduplicate_latest(flagged, ["location", "report_date", "batch_id"], order=["line_no"], keep=accepted())
+    day = Window.partitionBy("location", "report_date").orderBy("batch_id")
+    state = F.struct(*counts)
+    versions = stated.withColumn("_before", F.lag(state).over(day)).where(~F.col("_before").eqNullSafe(state))
+    return versions.select(
+        "location", "report_date",
+        F.row_number().over(day).alias("version"),
+        F.col("batch_id").alias("from_batch"),
+        F.lead("batch_id").over(day).alias("to_batch"),
+        *counts,
+    )
+
+
 def with_month(df: DataFrame) -> DataFrame:
     """Add the ``month`` partition column (``yyyy-MM`` of the report date)."""
     return df.withColumn("month", F.date_format("date", "yyyy-MM"))
 
 
-def merge_into_silver(
-    spark: SparkSession, candidates: DataFrame, silver_path: str, keys: Sequence[str] = ("location", "date")
-) -> DataFrame:
-    """Merge new candidate rows into a month-partitioned silver table.
+def add_cleaned_rows(spark: SparkSession, flagged: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
+    """Write one load's cleaned rows, rejected ones included, and return them read back.
 
-    The greatest ``(batch_id, line_no)`` wins per key across old and new
-    rows.  Only months present among the candidates are rewritten.  Rows are
-    range-partitioned by (month, location) before the write, so a large
-    month is spread over many tasks while each task writes few files.
-    When silver already exists, the merged rows are checkpointed to the
-    shared checkpoint folder before the overwrite.  Returns the candidates'
-    months as a DataFrame.
+    ``columns`` are the silver columns.  ``path`` gets the rows and ``<path>_loads``
+    one row per batch and report month of this load.
     """
-    fresh = with_month(candidates)
-    months = fresh.select("month").distinct()
-    merged = fresh
-    current = _read_if_present(spark, silver_path, fresh.schema)
-    if current is not None:
-        current = current.join(months, "month", "left_semi").select(*fresh.columns)
-        merged = fresh.unionByName(current)
-    merged = deduplicate_latest(merged, list(keys)).select(*fresh.columns)
-    if current is not None:
-        # The write replaces files this plan reads: materialise it first.
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
+    cleaned = with_month(flagged.withColumn("date", F.col("report_date"))).select(
+        *columns, "line_no", "source_file", "arrived_at", "raw_location", "raw_date", "reason", "month"
+    )
+    loads = _read_if_present(spark, f"{path}_loads", schemas.LOADS)
+    last = loads.agg(F.max("load")).first()[0] if loads is not None else None
+    number = int(last.split("-")[0]) + 1 if last else 1
+    load = f"{number:012d}-{uuid.uuid4().hex}"
+    stored = cleaned.withColumn("load", F.lit(load))
+    # Rebalancing gives each task few months and splits a large month over many tasks.
+    stored.hint("rebalance", "month").write.mode("append").partitionBy("load", "month").parquet(path)
+    added = spark.read.schema(stored.schema).parquet(path).where(F.col("load") == load)
+    added.select("batch_id", "month", "load").distinct().coalesce(1).write.mode("append").parquet(f"{path}_loads")
+    return added
+
+
+def rebuild_silver_months(spark: SparkSession, added: DataFrame, cleaned_path: str, silver_path: str, columns: Sequence[str]) -> None:
+    """Rebuild the silver months that the batches of ``added`` report on, now or in an earlier load.
+
+    The months are listed on the driver, so that only their folders are read; the
+    calendar bounds their number.  Each rebuilt month also gets one row without a
+    location, which readers leave out: a month that a correction has emptied is
+    overwritten too.
+    """
+    loads = spark.read.schema(schemas.LOADS).parquet(f"{cleaned_path}_loads")
+    touched = loads.join(added.select("batch_id").distinct(), "batch_id", "left_semi")
+    months = [r["month"] for r in touched.where("month is not null").select("month").distinct().collect()]
+    newest = loads.groupBy("batch_id").agg(F.max("load").alias("load"))
+    rows = (
+        spark.read.schema(added.schema).parquet(cleaned_path)
+        .where(F.col("month").isin(months) & accepted())
+        .join(newest, ["batch_id", "load"], "left_semi")
+        .select(*columns, "line_no", "month")
+    )
+    latest = deduplicate_latest(rows, ["location", "date"]).select(*rows.columns)
+    marks = spark.createDataFrame([(m,) for m in months], "month string")
     (
-        merged.repartitionByRange("month", "location")
+        latest.unionByName(marks, allowMissingColumns=True)
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(silver_path)
     )
-    return months
 
 
 def _write_months(df: DataFrame, path: str, mode: str) -> None:
@@ -289,47 +330,44 @@ def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, pat
     _write_months(merged, path, "overwrite")
 
 
-def batch_audit(feed: DataFrame, rejects: DataFrame, stage: str) -> DataFrame:
-    """One audit row per delivered batch: rows read and rejected.
+def batch_audit(rows: DataFrame, stage: str) -> DataFrame:
+    """One audit row per delivered batch: cleaned rows read and rejected.
 
     ``rows_kept`` is left null: later loads change it, so ``audit_table``
     counts it from silver; ``status`` is ``ok`` when nothing was rejected, else ``partial``;
     ``load_month`` is the month the batch's first row arrived.
     """
-    read = feed.groupBy("batch_id").agg(
+    read = rows.groupBy("batch_id").agg(
         F.max("source_file").alias("source_file"),
         F.count(F.lit(1)).alias("rows_in"),
+        F.count("reason").alias("rows_rejected"),
         F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month"),
     )
-    rejected = rejects.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_rejected"))
-    audit = read.join(rejected, "batch_id", "left")
-    rows_rejected = F.coalesce("rows_rejected", F.lit(0)).cast("long")
-    return audit.select(
+    return read.select(
         "batch_id",
         "source_file",
         F.lit(stage).alias("stage"),
         "rows_in",
-        rows_rejected.alias("rows_rejected"),
+        "rows_rejected",
         F.lit(None).cast("long").alias("rows_kept"),
-        F.when(rows_rejected == 0, F.lit("ok")).otherwise(F.lit("partial")).alias("status"),
+        F.when(F.col("rows_rejected") == 0, F.lit("ok")).otherwise(F.lit("partial")).alias("status"),
         "load_month",
     )
 
 
 def read_silver(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A silver table read with its explicit schema."""
-    return spark.read.schema(schema).parquet(path)
+    """The rows of a silver table, read with its explicit schema."""
+    return spark.read.schema(schema).parquet(path).where("location is not null")
 
 
 def load_case_batches(spark: SparkSession, feed: DataFrame, aliases: DataFrame, lake: Lake) -> None:
     """Load delivered case rows into silver, quarantine and audit (one batch load).
 
-    Stages: flag and quarantine, keep the newest version per key, merge the
-    affected months into silver, then audit the batches of ``feed``.
+    ``feed`` holds its batches whole: they replace what earlier loads of them brought.
     """
     flagged = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS)
     _load_batches(
-        spark, feed, flagged, case_candidates(flagged),
+        spark, feed, flagged, CASE_SILVER_COLUMNS, lake.case_cleaned,
         lake.case_silver, lake.case_rejects, lake.case_audit, "case_silver",
     )
 
@@ -340,7 +378,7 @@ def load_vaccination_batches(
     """Load delivered vaccination rows into silver, quarantine and audit (one batch load)."""
     flagged = flag_vaccination_rows(feed, aliases, defaults.VACCINATION_COUNT_COLUMNS)
     _load_batches(
-        spark, feed, flagged, vaccination_candidates(flagged),
+        spark, feed, flagged, VACCINATION_SILVER_COLUMNS, lake.vaccination_cleaned,
         lake.vaccination_silver, lake.vaccination_rejects, lake.vaccination_audit,
         "vaccination_silver",
     )
@@ -350,26 +388,22 @@ def _load_batches(
     spark: SparkSession,
     feed: DataFrame,
     flagged: DataFrame,
-    candidates: DataFrame,
+    columns: Sequence[str],
+    cleaned_path: str,
     silver_path: str,
     rejects_path: str,
     audit_path: str,
     stage: str,
 ) -> None:
-    months = batch_months(feed)
     try:
-        replace_batches(spark, quarantine_rows(flagged, months), months, rejects_path)
-        merge_into_silver(spark, latest_accepted(candidates), silver_path)
+        added = add_cleaned_rows(spark, flagged, columns, cleaned_path)
+        months = batch_months(added)
+        replace_batches(spark, quarantine_rows(added, months), months, rejects_path)
+        rebuild_silver_months(spark, added, cleaned_path, silver_path, columns)
     except Exception:
-        _record_failure(spark, feed, months, audit_path, stage)
+        _record_failure(spark, feed, batch_months(feed), audit_path, stage)
         raise
-    batches = months.select("batch_id")
-    audit = batch_audit(
-        feed,
-        rejects_table(spark, rejects_path).join(batches, "batch_id", "left_semi"),
-        stage,
-    )
-    replace_batches(spark, audit, months, audit_path)
+    replace_batches(spark, batch_audit(added, stage), months, audit_path)
 
 
 def failed_audit(feed: DataFrame, stage: str) -> DataFrame:
@@ -413,7 +447,7 @@ def vaccination_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 def audit_table(spark: SparkSession, path: str, silver_path: str) -> DataFrame:
     """The audit rows of every loaded batch, with the silver rows that stem from it now."""
     rows = spark.read.schema(schemas.AUDIT).parquet(path).drop("rows_kept")
-    silver = _read_if_present(spark, silver_path, StructType().add("batch_id", "long"))
+    silver = _read_if_present(spark, silver_path, StructType().add("batch_id", "long"))  # null in marker rows
     if silver is None:
         return rows.withColumn("rows_kept", F.lit(0).cast("long")).select(*AUDIT_COLUMNS)
     kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_kept"))

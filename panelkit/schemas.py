@@ -73,6 +73,9 @@ VACCINATION_SILVER = _schema(
     ("people_vaccinated_per_hundred", F64), ("batch_id", L), ("line_no", L), ("month", S),
 )
 
+# Which report months each load of a batch brought rows for.
+LOADS = _schema(("batch_id", L), ("month", S), ("load", S))
+
 # Rows refused by validation, with the first failing rule; partitioned by the
 # month the row's batch arrived.
 REJECTS = _schema(

@@ -207,7 +207,7 @@ def test_failed_load_is_audited_and_reraised(spark, feed, aliases, scratch_dir):
     from pyspark.sql import functions as F
 
     lake = silver.Lake(os.path.join(scratch_dir, "lake"))
-    # A made-up failure inside the silver merge, after the rejects were written.
+    # A made-up failure while the rows are cleaned.
     broken = aliases.withColumn("location", F.raise_error(F.lit("made-up failure")))
     with pytest.raises(Exception, match="made-up failure"):
         silver.load_case_batches(spark, feed, broken, lake)
@@ -232,3 +232,22 @@ def test_corrected_batch_replaces_its_rejects(spark, feed, aliases, scratch_dir)
     assert rejects == [(1, 3, "bad_location"), (1, 3, "bad_location"), (2, 2, "bad_date")]
     audit = {r["batch_id"]: (r["rows_rejected"], r["status"]) for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect()}
     assert audit[3] == (0, "ok")
+
+
+def test_corrected_batch_equals_a_fresh_build(spark, feed, aliases, scratch_dir):
+    """A correction lowers a count, drops the only row of a month and makes another row invalid."""
+    extra = [
+        _row("d/2021-02-01.csv", 3, 3, T(2021, 2, 1, 2), "France", "2020-12-31"),
+        _row("d/2021-02-01.csv", 4, 3, T(2021, 2, 1, 2), "France", "2021-01-28", "77"),
+    ]
+    corrected = [
+        _row("d/2021-02-01.csv", 2, 3, T(2021, 2, 1, 2), "France", "2021/01/31", "5", "2"),
+        _row("d/2021-02-01.csv", 4, 3, T(2021, 2, 1, 2), "France", "2021-01-28", "n/a"),
+    ]
+    mended, fresh = (silver.Lake(os.path.join(scratch_dir, name)) for name in ("mended", "fresh"))
+    silver.load_case_batches(spark, spark.createDataFrame(FEED_ROWS + extra, schemas.CASE_FEED), aliases, mended)
+    silver.load_case_batches(spark, spark.createDataFrame(corrected, schemas.CASE_FEED), aliases, mended)
+    others = [r for r in FEED_ROWS if r[2] != 3]
+    silver.load_case_batches(spark, spark.createDataFrame(others + corrected, schemas.CASE_FEED), aliases, fresh)
+    assert _tables(spark, mended) == _tables(spark, fresh)
+    assert [(r[3].day, r[5]) for r in _tables(spark, mended)["silver"]] == [(28, 10), (29, 1210), (31, 5)]
