@@ -15,7 +15,7 @@ from panelkit.llm.passages import remove_repeated_passages
 from panelkit.llm.pieces import decode_pieces, encode_pieces, read_pieces
 from panelkit.llm.quality import find_outliers
 from panelkit.llm.simhash import find_near_duplicates
-from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
+from panelkit.llm.toxicity import draw_labelled, score_toxicity, train_toxicity_model
 from panelkit.llm.warc import read_archives, write_archives
 from panelkit.session import new_run_folder
 
@@ -75,8 +75,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the labels of the held-out fifth."""
     documents = _read(spark, data_dir, "documents")
-    labels = _read(spark, data_dir, "labels").filter(~_held_out(5, 0)).select("doc_id", "toxic")
-    model = train_toxicity_model(documents.select("doc_id", "text").join(labels, "doc_id"))
+    labels = _read(spark, data_dir, "labels").filter(~_held_out(5, 0))
+    model = train_toxicity_model(draw_labelled(documents, labels))
     found = score_toxicity(documents, model)
     return found.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -17,7 +17,7 @@ from functools import partial
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.text import alnum, map_batches
@@ -105,16 +105,31 @@ def learn_lexicon(texts: list[tuple[bytes, int]], least: int = 5, odds: float =
     return chosen
 
 
+def _drawn(rows: DataFrame, key: str, max_rows: int) -> Column:
+    """Whether the hash of ``key`` puts a row in a sample of about ``max_rows``, half of them toxic if there are as many."""
+    counts = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    toxic, clean = (max_rows / 2 / max(1, counts.get(label, 0)) for label in (1, 0))
+    return F.pmod(F.xxhash64(key), F.lit(1_000_003)) < F.when(F.col("toxic") == 1, toxic).otherwise(clean) * 1_000_003
+
+
+def draw_labelled(documents: DataFrame, labels: DataFrame, max_rows: int = 12000) -> DataFrame:
+    """``text`` and ``toxic`` of about ``max_rows`` labelled documents, to learn from.
+
+    The labels are drawn first, so that only a list of that size is sent to the
+    documents and no text is shuffled. Labels other than 0 and 1 are left out.
+    """
+    rows = labels.filter("toxic in (0, 1)").select("doc_id", "toxic")
+    return documents.select("doc_id", "text").join(F.broadcast(rows.filter(_drawn(rows, "doc_id", max_rows))), "doc_id").select("text", "toxic")
+
+
 def train_toxicity_model(labelled: DataFrame, max_rows: int = 12000) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_rows`` distinct texts, half of them toxic if there are as many.
 
     The sample is drawn by a hash of the text over all rows; null texts and labels are
     left out. Without toxic texts every score is low.
     """
-    rows = labelled.filter("text is not null and toxic in (0, 1)").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    counts = {r.toxic: r.n for r in labelled.filter("text is not null").groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    share = F.when(F.col("toxic") == 1, max_rows / 2 / max(1, counts.get(1, 0))).otherwise(max_rows / 2 / max(1, counts.get(0, 0)))
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
+    rows = labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic")
+    drawn = rows.filter(_drawn(rows, "text", max_rows)).groupBy("text").agg(F.max("toxic").alias("toxic"))
     sample = sorted((r.text.encode("utf-8", "replace"), int(r.toxic)) for r in drawn.collect())
     half = len(sample) // 2
     # Weights are fitted on texts that the lexicon hasn't seen.

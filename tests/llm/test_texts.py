@@ -14,7 +14,7 @@ from panelkit.llm import warc
 from panelkit.llm.language import identify_languages, train_language_model
 from panelkit.llm.licenses import TEMPLATES, Templates, align
 from panelkit.llm.quality import find_outliers
-from panelkit.llm.toxicity import score_toxicity, train_toxicity_model
+from panelkit.llm.toxicity import draw_labelled, score_toxicity, train_toxicity_model
 
 WORDS = {
     "en": "the house stands near water and people walk there with their children every morning".split(),
@@ -50,6 +50,16 @@ def test_toxicity_of_held_out_texts(spark):
     assert got[900] == got[901] == min(got.values())
 
 
+def test_labelled_texts_are_drawn_by_class(spark):
+    documents = spark.createDataFrame([(i, f"text {i}", "x") for i in range(3000)], "doc_id bigint, text string, toxic string")
+    labels = [(i, int(i % 10 == 0)) for i in range(3000)] + [(1, None), (2, 7), (None, 1), (9999, 1)]
+    labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    assert draw_labelled(documents, labels, max_rows=10_000).count() == 3000
+    few = [r.toxic for r in draw_labelled(documents, labels, max_rows=400).collect()]
+    assert 140 < sum(few) < 260 and 140 < len(few) - sum(few) < 260
+    assert draw_labelled(documents, labels.limit(0)).count() == 0
+
+
 def test_outliers_stand_apart_from_their_group(spark):
     rng = random.Random(3)
     rows = [(i, _prose("en", rng), "en", None) for i in range(120)]
