@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from panelkit import defaults, schemas
 from panelkit.operators import quality
-from panelkit.plans import analyses, dashboard, diagnostics, silver, views
+from panelkit.plans import analyses, daily, dashboard, diagnostics, silver, silver_views, views
 from panelkit.session import new_run_folder
-from panelkit.sources import tables
+from panelkit.sources import landed, tables
 from panelkit.streaming import ingest
 
 
@@ -341,6 +341,32 @@ def audit_vaccination_loads(spark: SparkSession, data_dir: str, lake_dir: str |
     return silver.audit_table(spark, lake.vaccination_audit, lake.vaccination_silver)
 
 
+def publish_silver_views(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Build both silver tables and publish the dashboard views over them; one row per view with what it holds."""
+    lake = _lake(spark, "publish_silver_views", lake_dir)
+    aliases = tables.location_aliases(spark, data_dir)
+    silver.load_case_batches(spark, tables.case_feed(spark, data_dir), aliases, lake)
+    silver.load_vaccination_batches(spark, tables.vaccination_feed(spark, data_dir), aliases, lake)
+    return silver_views.publish_silver_views(spark, lake)
+
+
+def load_csv_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Write the lines of the landed CSV case files to bronze, refused ones set aside, and read bronze back."""
+    lake = _lake(spark, "load_csv_bronze", lake_dir)
+    landed.add_landed_files(tables.read_table(spark, data_dir, "case_feed_csv"), schemas.CASE_FEED_COLUMNS, lake.landed_cases)
+    return landed.landed_rows(spark, schemas.CASE_FEED_COLUMNS, lake.landed_cases)
+
+
+def run_daily_load(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The whole daily run, from landed case files and vaccination rows to both silver tables side by side."""
+    lake = _lake(spark, "run_daily_load", lake_dir)
+    daily.run_daily_load(
+        spark, tables.read_table(spark, data_dir, "case_feed_csv"), tables.vaccination_feed(spark, data_dir),
+        tables.location_aliases(spark, data_dir), lake,
+    )
+    return daily.silver_side_by_side(spark, lake)
+
+
 # Streams -------------------------------------------------------------------------
 
 
@@ -366,6 +392,14 @@ def ingest_vaccination_feed(spark: SparkSession, data_dir: str, lake_dir: str |
     )
 
 
+def ingest_csv_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Stream the landed CSV case files into bronze exactly once and read bronze back."""
+    lake = _lake(spark, "ingest_csv_feed", lake_dir)
+    stream = ingest.read_delivery_stream(spark, tables.table_stream_path(data_dir, "case_feed_csv"), schemas.LANDED_FILES)
+    ingest.ingest_landed_files(stream, schemas.CASE_FEED_COLUMNS, lake.landed_cases, lake.checkpoint("landed_cases"))
+    return landed.landed_rows(spark, schemas.CASE_FEED_COLUMNS, lake.landed_cases)
+
+
 def upsert_case_silver_stream(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stream the case deliveries through cleansing into silver by key and read silver back."""
     lake = _lake(spark, "upsert_case_silver_stream", lake_dir)

@@ -30,7 +30,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import StructType
 
 from panelkit import defaults, schemas
@@ -40,6 +39,7 @@ from panelkit.operators.quality import (
     flag_vaccination_rows,
 )
 from panelkit.session import ensure_checkpoint_dir
+from panelkit.sources.tables import read_if_present
 
 _log = logging.getLogger(__name__)
 
@@ -72,6 +72,10 @@ class Lake:
     def vaccination_bronze(self) -> str:
         return self.path("bronze/vaccinations")
 
+    @property
+    def landed_cases(self) -> str:
+        return self.path("bronze/landed_cases")
+
     @property
     def case_cleaned(self) -> str:
         return self.path("cleaned/cases")
@@ -112,16 +116,6 @@ class Lake:
         return self.path(f"_checkpoints/{name}")
 
 
-def _read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The table at ``path`` read with ``schema``, or None before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-
-
 def batch_months(feed: DataFrame) -> DataFrame:
     """One row per delivered batch: ``batch_id`` and ``load_month``, the month its first row arrived.
 
@@ -225,7 +219,7 @@ def add_cleaned_rows(spark: SparkSession, flagged: DataFrame, columns: Sequence[
     cleaned = with_month(flagged.withColumn("date", F.col("report_date"))).select(
         *columns, "line_no", "source_file", "arrived_at", "raw_location", "raw_date", "reason", "month"
     )
-    loads = _read_if_present(spark, f"{path}_loads", schemas.LOADS)
+    loads = read_if_present(spark, f"{path}_loads", schemas.LOADS)
     last = loads.agg(F.max("load")).first()[0] if loads is not None else None
     number = int(last.split("-")[0]) + 1 if last else 1
     load = f"{number:012d}-{uuid.uuid4().hex}"
@@ -296,7 +290,7 @@ def append_files(rows: DataFrame, path: str, file_column: str) -> None:
     )
     files = files.groupBy("delivery").agg(F.min("_file").alias("_file"))
     month = F.date_format("arrived_at", "yyyy-MM")
-    held = _read_if_present(spark, path, StructType().add("delivery", "string").add("load_month", "string"))
+    held = read_if_present(spark, path, StructType().add("delivery", "string").add("load_month", "string"))
     if held is not None:
         months = rows.select(month.alias("load_month")).distinct()
         held = held.join(months, "load_month", "left_semi").select("delivery")
@@ -317,7 +311,7 @@ def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, pat
     so the overwrite never reads the files it replaces.
     """
     merged = rows
-    current = _read_if_present(spark, path, rows.schema)
+    current = read_if_present(spark, path, rows.schema)
     if current is not None:
         affected = months.select("load_month").distinct()
         others = (
@@ -432,6 +426,19 @@ def _record_failure(spark: SparkSession, feed: DataFrame, months: DataFrame, aud
         _log.warning("could not record the failed %s load in the audit table: %s", stage, err)
 
 
+def pending_rows(bronze: DataFrame, audit_path: str) -> DataFrame:
+    """The bronze rows of every batch that no finished load has read whole.
+
+    A batch is done when its audit row counts as many rows as bronze holds, so a
+    load that broke off is made up for, and a batch that got more rows loads again.
+    """
+    held = bronze.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_in"))
+    audit = read_if_present(bronze.sparkSession, audit_path, schemas.AUDIT)
+    if audit is not None:
+        held = held.join(audit.where("status != 'failed'"), ["batch_id", "rows_in"], "left_anti")
+    return bronze.join(held.select("batch_id"), "batch_id", "left_semi").select(*bronze.columns)
+
+
 def case_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver case table with its published columns."""
     return read_silver(spark, lake.case_silver, schemas.CASE_SILVER).select(*CASE_SILVER_COLUMNS)
@@ -447,7 +454,7 @@ def vaccination_silver(spark: SparkSession, lake: Lake) -> DataFrame:
 def audit_table(spark: SparkSession, path: str, silver_path: str) -> DataFrame:
     """The audit rows of every loaded batch, with the silver rows that stem from it now."""
     rows = spark.read.schema(schemas.AUDIT).parquet(path).drop("rows_kept")
-    silver = _read_if_present(spark, silver_path, StructType().add("batch_id", "long"))  # null in marker rows
+    silver = read_if_present(spark, silver_path, StructType().add("batch_id", "long"))  # null in marker rows
     if silver is None:
         return rows.withColumn("rows_kept", F.lit(0).cast("long")).select(*AUDIT_COLUMNS)
     kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_kept"))

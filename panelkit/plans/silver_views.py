@@ -1,0 +1,100 @@
+"""The dashboard views over the silver tables, as views of the session catalog.
+
+Unlike the session's temporary views over the panels, these are stored as SQL: every session of
+the catalog can read them (with a Hive metastore, later applications too), and they
+read the silver folders anew each time, so they show later loads.  Silver
+has typed counts and one row per location and day, so the SQL needs no parsing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelkit import defaults
+from panelkit.plans.silver import Lake
+
+# Days that both tables report, with running totals up to each day.
+_JOINED = """
+WITH joined AS (
+  SELECT c.continent, c.location, c.date, c.population, c.new_cases, c.new_deaths,
+         v.people_vaccinated, v.people_fully_vaccinated,
+         sum(v.new_vaccinations) OVER days AS doses,
+         sum(c.new_deaths) OVER days AS deaths,
+         sum(c.new_cases) OVER days AS cases
+  FROM parquet.`{cases}` c JOIN parquet.`{vaccinations}` v ON c.location = v.location AND c.date = v.date
+  WHERE c.continent IS NOT NULL AND c.location IN ({locations})
+  WINDOW days AS (PARTITION BY c.location ORDER BY c.date)
+)
+"""
+
+_STATUS = """
+SELECT continent, location, date AS report_date, population, people_vaccinated,
+       people_fully_vaccinated, doses AS rolling_ppl_vac
+FROM joined
+"""
+
+
+def _pct(part: str, whole: str) -> str:
+    """A percentage rounded to 2 places, half away from zero; decimal, so that ties are exact."""
+    return f"CAST(round(100 * CAST({part} AS decimal(20,0)) / nullif(CAST({whole} AS decimal(20,0)), 0), 2) AS double)"
+
+
+_TREND = f"""
+SELECT date AS report_date, {_pct("doses", "population")} AS pct_vaccinated,
+       CAST(round(CAST(sum(new_cases) OVER (PARTITION BY location ORDER BY date ROWS 6 PRECEDING) AS decimal(20,0)) / 7, 2)
+            AS double) AS avg_weekly_cases
+FROM joined
+"""
+
+_HALF_DOSED = f"""
+SELECT location AS country, min(date) AS date_50pct_vaccinated,
+       min_by({_pct("deaths", "population")}, date) AS pct_died_to_date
+FROM joined
+WHERE doses >= population * 0.5
+GROUP BY location
+"""
+
+_PEAK_DEATHS = f"""
+SELECT location AS country, date AS peak_death_date, new_deaths AS peak_death_count,
+       {_pct("people_vaccinated", "population")} AS pct_at_least_one_dose,
+       {_pct("people_fully_vaccinated", "population")} AS pct_fully_vaccinated,
+       {_pct("deaths", "population")} AS pct_died_to_date,
+       {_pct("cases", "population")} AS pct_cases_to_date,
+       {_pct("deaths", "cases")} AS case_fatality_ratio_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY location ORDER BY new_deaths DESC NULLS LAST, date) AS place FROM joined)
+WHERE place = 1
+"""
+
+# View name: its query, whether it covers the cohort or the focus country, and its date column.
+_VIEWS = {
+    "view_vaccination_status": (_STATUS, True, "report_date"),
+    "view_doses_vs_case_trend": (_TREND, False, "report_date"),
+    "view_half_dosed_mortality": (_HALF_DOSED, True, "date_50pct_vaccinated"),
+    "view_peak_death_outcomes": (_PEAK_DEATHS, True, "peak_death_date"),
+}
+
+
+def publish_silver_views(
+    spark: SparkSession,
+    lake: Lake,
+    cohort: Iterable[str] = defaults.G7_COHORT,
+    entity: str = defaults.FOCUS_ENTITY,
+) -> DataFrame:
+    """Create or replace the four views; return one row per view with its rows and first and last date."""
+    cohort = list(cohort)
+    reports = []
+    for name, (query, whole_cohort, date) in _VIEWS.items():
+        quoted = [place.replace("\\", "\\\\").replace("'", "\\'") for place in (cohort if whole_cohort else [entity])]
+        joined = _JOINED.format(
+            cases=lake.case_silver, vaccinations=lake.vaccination_silver, locations=", ".join(f"'{q}'" for q in quoted)
+        )
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {joined} {query}")
+        reports.append(
+            spark.table(name).agg(F.count(F.lit(1)).alias("rows"), F.min(date).alias("first_date"), F.max(date).alias("last_date"))
+            .select(F.lit(name).alias("view"), "rows", "first_date", "last_date")
+        )
+    return reduce(DataFrame.unionByName, reports)

@@ -53,9 +53,13 @@ VACCINATION_FEED_COLUMNS = (
     "people_fully_vaccinated", "new_vaccinations", "people_vaccinated_per_hundred",
 )
 
+DELIVERY = _schema(*DELIVERY_FIELDS)
 CASE_FEED = _schema(*DELIVERY_FIELDS, *((c, S) for c in CASE_FEED_COLUMNS))
 VACCINATION_FEED = _schema(*DELIVERY_FIELDS, *((c, S) for c in VACCINATION_FEED_COLUMNS))
 
+# Landed CSV files, one row per file with its whole text.
+LANDED_FILES = _schema(("file_id", L), ("source_file", S), ("arrived_at", TS), ("content", S))
+
 # Curated spellings of location names.
 LOCATION_ALIASES = _schema(("alias", S), ("location", S), ("iso_code", S))
 

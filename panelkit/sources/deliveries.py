@@ -9,7 +9,8 @@ instead of binding values to the wrong names.  Each row gets
 - ``line_no``: its 1-based row number inside that file (header excluded),
 - ``arrived_at``: the file's modification time,
 - ``batch_id``: one value per file, by default the arrival time in
-  milliseconds, so a later delivery has a greater id and wins the merge.
+  milliseconds followed by six digits drawn from the file's path, so a later
+  delivery has a greater id and files of one moment have ids of their own.
 
 Row numbers are computed without reading a file in one task: large files are
 scanned as many splits, each split counts its rows, a running sum over the
@@ -68,7 +69,8 @@ def number_lines(tagged: DataFrame, columns: Sequence[str], batch_id: Column | N
     ).select("source_file", "_split", "_first", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     numbered = rows.join(splits, ["source_file", "_split"])
     line_no = F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(1)
-    batch = batch_id if batch_id is not None else F.unix_millis("arrived_at")
+    arrival = F.unix_millis("arrived_at") * 1_000_000 + F.pmod(F.xxhash64("source_file"), F.lit(1_000_000))
+    batch = batch_id if batch_id is not None else arrival
     return numbered.select(
         "source_file",
         line_no.cast("long").alias("line_no"),
@@ -88,8 +90,8 @@ def read_delivery_csv(
     """Delivered CSV files under ``path`` as all-text rows with their delivery position.
 
     ``columns`` lists the header names in file order.  ``batch_id`` may be any
-    expression over ``source_file`` and ``arrived_at``; the default is the
-    arrival time in milliseconds.  ``options`` are passed to the CSV reader.
+    expression over ``source_file`` and ``arrived_at``; the default orders files
+    by arrival.  ``options`` are passed to the CSV reader.
     """
     raw = spark.read.schema(text_schema(columns)).options(**_csv_options(options)).csv(path)
     return number_lines(tag_files(raw, columns), columns, batch_id)

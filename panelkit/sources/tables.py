@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "vaccination_panel": schemas.VACCINATION_PANEL,
     "case_feed": schemas.CASE_FEED,
     "vaccination_feed": schemas.VACCINATION_FEED,
+    "case_feed_csv": schemas.LANDED_FILES,
     "location_aliases": schemas.LOCATION_ALIASES,
 }
 
@@ -43,6 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at ``path`` read with ``schema``, or None before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def death_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed case and death panel."""
     return read_table(spark, data_dir, "death_panel")

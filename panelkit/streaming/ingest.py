@@ -31,6 +31,7 @@ from panelkit.plans.silver import (
 )
 from panelkit.schemas import CASE_FEED
 from panelkit.sources.deliveries import number_lines
+from panelkit.sources.landed import add_landed_files
 from panelkit.sources.tables import spread
 
 
@@ -96,6 +97,15 @@ def ingest_csv_to_bronze(
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 
 
+def ingest_landed_files(stream: DataFrame, columns: Sequence[str], bronze_path: str, checkpoint: str, name: str = "ingest_landed") -> StreamingQuery:
+    """Add a stream of landed files, one row per file with its text, to bronze (see ``add_landed_files``)."""
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        add_landed_files(batch, columns, bronze_path)
+
+    return _run_until_caught_up(stream, write_batch, checkpoint, name)
+
+
 def upsert_case_silver(
     stream: DataFrame, aliases: DataFrame, lake: Lake, checkpoint: str, name: str = "upsert_case_silver"
 ) -> StreamingQuery:
