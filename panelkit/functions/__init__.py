@@ -17,10 +17,8 @@ from panelkit.functions.parsing import (
 )
 from panelkit.functions.ratios import (
     at_least_fraction,
-    guarded_ratio,
     pct,
     per_capita,
-    round_half_up,
     rounded_ratio,
 )
 
@@ -35,13 +33,11 @@ __all__ = [
     "date_from_text",
     "decimal_is_bad",
     "directory_of",
-    "guarded_ratio",
     "lookup_key",
     "parse_count",
     "parse_decimal",
     "parse_report_date",
     "pct",
     "per_capita",
-    "round_half_up",
     "rounded_ratio",
 ]

@@ -53,16 +53,6 @@ def per_capita(value: Column | str, population: Column | str, per: int = 100_000
     return rounded_ratio(value, population, scale=per)
 
 
-def guarded_ratio(num: Column | str, den: Column | str) -> Column:
-    """Unrounded ``num / den`` as a decimal, NULL when ``den`` is 0 or NULL."""
-    return F.try_divide(_col(num).cast("decimal(38,10)"), _col(den).cast(_EXACT))
-
-
-def round_half_up(x: Column | str, places: int = 2) -> Column:
-    """Round a decimal half away from zero (``ROUND``, not banker's rounding)."""
-    return F.round(_col(x), places)
-
-
 def at_least_fraction(value: Column | str, base: Column | str, fraction: str | Decimal) -> Column:
     """``value >= base * fraction`` compared exactly in decimals; NULL operands fail.
 

@@ -5,15 +5,10 @@ from panelkit.operators.panel import (
     filter_cohort,
     filter_countries,
     filter_entity,
-    filter_threshold,
     group_max,
     group_sum,
-    join_panels,
-    project_columns,
-    ratio_of_aggregates,
     sort_ascending,
     sort_descending,
-    staged_query,
     threshold_dates,
     top_k,
 )
@@ -21,19 +16,17 @@ from panelkit.operators.quality import (
     coerce_numerics,
     deduplicate_latest,
     normalize_dates,
-    rejection_reason,
     standardize_locations,
 )
 from panelkit.operators.series import (
+    cut_series,
     daily_running_totals,
     first_crossing,
     peak_row,
-    running_total,
-    trailing_fixed_mean,
-    trailing_mean,
 )
 
 __all__ = [
+    "cut_series",
     "coerce_numerics",
     "daily_running_totals",
     "deduplicate_latest",
@@ -41,23 +34,14 @@ __all__ = [
     "filter_cohort",
     "filter_countries",
     "filter_entity",
-    "filter_threshold",
     "first_crossing",
     "group_max",
     "group_sum",
-    "join_panels",
     "normalize_dates",
     "peak_row",
-    "project_columns",
-    "ratio_of_aggregates",
-    "rejection_reason",
-    "running_total",
     "sort_ascending",
     "sort_descending",
-    "staged_query",
     "standardize_locations",
     "threshold_dates",
     "top_k",
-    "trailing_fixed_mean",
-    "trailing_mean",
 ]

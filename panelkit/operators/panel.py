@@ -1,5 +1,4 @@
-"""Panel building blocks: projections, filters, the panel join, grouped
-aggregates, sorts and top-k.
+"""Panel building blocks: filters, grouped aggregates, sorts and top-k.
 
 Each function maps a DataFrame to a DataFrame and works on any panel: the
 entity, date and value columns are arguments.  Filters are plain predicates
@@ -10,32 +9,19 @@ them map-side before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.functions.ratios import at_least_fraction, pct
+from panelkit.functions.ratios import at_least_fraction
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def staged_query(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Feed each named intermediate result into the next step (a CTE chain)."""
-    return reduce(lambda acc, step: acc.transform(step), steps, df)
-
-
-def project_columns(df: DataFrame, columns: Mapping[str, Column | str] | Sequence[str]) -> DataFrame:
-    """Choose and rename columns: a list keeps names, a mapping gives ``alias -> column``."""
-    if isinstance(columns, Mapping):
-        return df.select(*[_col(c).alias(alias) for alias, c in columns.items()])
-    return df.select(*columns)
-
-
 def filter_countries(df: DataFrame, continent: str = "continent") -> DataFrame:
     """Keep country rows: those with a continent."""
     return df.where(F.col(continent).isNotNull())
@@ -56,25 +42,6 @@ def filter_cohort(df: DataFrame, cohort: Iterable[str], column: str = "location"
     return df.where(F.col(column).isin(list(cohort)))
 
 
-def filter_threshold(
-    df: DataFrame, value: Column | str, base: Column | str, fraction: str | Decimal
-) -> DataFrame:
-    """Keep rows where ``value >= base * fraction``; a NULL operand fails."""
-    return df.where(at_least_fraction(value, base, fraction))
-
-
-def join_panels(
-    left: DataFrame, right: DataFrame, keys: Sequence[str] = ("location", "date")
-) -> DataFrame:
-    """Inner equi-join on the panel key.
-
-    Unmatched and NULL keys drop out; repeated keys multiply.  No hint is
-    given: Spark broadcasts a side that its size check finds small and
-    otherwise sort-merge joins, and adaptive execution splits skewed keys.
-    """
-    return left.join(right, list(keys), "inner")
-
-
 def group_max(
     df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None
 ) -> DataFrame:
@@ -87,23 +54,6 @@ def group_sum(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column |
     return df.groupBy(*keys).agg(*[F.sum(_col(c)).alias(a) for a, c in values.items()])
 
 
-def ratio_of_aggregates(
-    df: DataFrame,
-    keys: Sequence[str],
-    num: Column,
-    den: Column,
-    alias: str,
-    extra: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """``pct(agg_num, agg_den)`` per group: a ratio of aggregates, never a mean of ratios.
-
-    ``num`` and ``den`` are aggregate expressions (or a grouping key for the
-    divisor); ``extra`` adds named aggregates computed in the same pass.
-    """
-    aggs = [a.alias(n) for n, a in (extra or {}).items()]
-    return df.groupBy(*keys).agg(*aggs, pct(num, den).alias(alias))
-
-
 def threshold_dates(
     df: DataFrame,
     keys: Sequence[str],

@@ -22,7 +22,6 @@ from panelkit.functions.parsing import (
     count_text,
     count_text_is_bad,
     date_from_text,
-    decimal_is_bad,
     lookup_key,
     parse_count,
     parse_report_date,
@@ -101,27 +100,6 @@ def coerce_numerics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumn("bad_columns", bad).withColumns({c: parse_count(c) for c in columns})
 
 
-def rejection_reason(
-    location: Column | str,
-    date: Column | str,
-    counts: Sequence[str],
-    decimals: Sequence[str] = (),
-) -> Column:
-    """The first failing rule of a delivered row, or NULL when it passes.
-
-    Rules in order: a blank location, a date in no accepted layout, a count
-    (or decimal) that is not a number.  Unknown locations are not rejected.
-    """
-    bad_location = blank_to_null(location).isNull()
-    bad_date = parse_report_date(date).isNull()
-    bad_number = F.lit(False)
-    for c in counts:
-        bad_number = bad_number | count_is_bad(c)
-    for c in decimals:
-        bad_number = bad_number | decimal_is_bad(c)
-    return _first_failure(bad_location, bad_date, bad_number)
-
-
 def _first_failure(bad_location: Column, bad_date: Column, bad_number: Column) -> Column:
     return (
         F.when(bad_location, F.lit(BAD_LOCATION))

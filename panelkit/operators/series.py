@@ -7,7 +7,8 @@ bounded by the number of report days however many copies a key has, and
 the per-day totals are joined back to the rows.
 
 Trailing windows count rows, not days ("7-day" means 7 rows), so gaps in a
-series widen the frame.  Equal dates are ordered by a fixed tie-break.
+series widen the frame.  Equal dates are ordered by a fixed tie-break.  They run
+on blocks of days (``cut_series``), so one task never sorts a whole long series.
 
 ``first_crossing`` and ``peak_row`` pick one whole row per entity with a
 grouped ``min``/``max`` over a struct: a partial aggregate on every map task
@@ -21,8 +22,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.functions.ratios import rounded_ratio
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -33,20 +32,6 @@ def entity_window(by: Sequence[str] = ("location",), order: Sequence[str] = ("da
     return Window.partitionBy(*by).orderBy(*order)
 
 
-def running_total(
-    df: DataFrame,
-    value: Column | str,
-    alias: str,
-    by: Sequence[str] = ("location",),
-    order: str = "date",
-) -> DataFrame:
-    """Add the cumulative sum of ``value`` up to and including each row's date.
-
-    NULLs are skipped; the total is NULL until the first non-NULL value.
-    """
-    return df.withColumn(alias, F.sum(_col(value)).over(entity_window(by, (order,))))
-
-
 def daily_running_totals(
     daily: DataFrame,
     values: Mapping[str, Column | str],
@@ -65,47 +50,27 @@ def daily_running_totals(
     )
 
 
-def trailing_sum_count(
-    df: DataFrame,
-    value: Column | str,
-    n: int,
-    by: Sequence[str] = ("location",),
-    order: Sequence[str] = ("date",),
-) -> tuple[Column, Column]:
-    """Sum and count of the non-NULL values in this row and the ``n - 1`` rows before it."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(1 - n, Window.currentRow)
-    v = _col(value)
-    return F.sum(v).over(w), F.count(v).over(w)
-
+def cut_series(df: DataFrame, n: int, block_rows: int = 1_000_000) -> DataFrame:
+    """Cut each location's rows into blocks of days for windows over ``n`` trailing rows.
 
-def trailing_fixed_mean(
-    df: DataFrame,
-    value: Column | str,
-    alias: str,
-    n: int = 7,
-    by: Sequence[str] = ("location",),
-    order: Sequence[str] = ("date",),
-) -> DataFrame:
-    """Add the sum of the last ``n`` rows divided by ``n`` always, rounded to 2 places.
-
-    The first ``n - 1`` rows of a series and frames with NULLs are divided by
-    ``n`` all the same; NULL when all values in the frame are NULL.
+    Adds ``_block`` and ``_own``.  A block holds the days that start within the same
+    ``block_rows`` rows of the series, and a copy of the ``n - 1`` days before them,
+    which have ``n - 1`` rows at least.  Run the window per (location, ``_block``), then
+    keep the rows that are ``_own``.  The rows of one day stay together.
     """
-    total, _ = trailing_sum_count(df, value, n, by, order)
-    return df.withColumn(alias, rounded_ratio(total, F.lit(n)))
-
-
-def trailing_mean(
-    df: DataFrame,
-    value: Column | str,
-    alias: str,
-    n: int = 7,
-    by: Sequence[str] = ("location",),
-    order: Sequence[str] = ("date",),
-) -> DataFrame:
-    """Add the mean of the non-NULL values in the last ``n`` rows, rounded to 2 places."""
-    total, count = trailing_sum_count(df, value, n, by, order)
-    return df.withColumn(alias, rounded_ratio(total, count))
+    day = F.coalesce("date", F.lit("0001-01-01").cast("date"))
+    series = Window.partitionBy("_place").orderBy("_day")
+    days = df.groupBy(F.col("location").alias("_place"), day.alias("_day")).agg(F.count(F.lit(1)).alias("_rows"))
+    days = days.select(
+        "_place", "_day",
+        F.floor((F.sum("_rows").over(series) - F.col("_rows")) / block_rows).alias("_block"),
+        F.min("_day").over(series.rowsBetween(1 - n, Window.currentRow)).alias("_before"),
+    )
+    blocks = days.groupBy("_place", "_block").agg(
+        F.min("_before").alias("_before"), F.min("_day").alias("_first"), F.max("_day").alias("_last")
+    )
+    held = F.col("location").eqNullSafe(F.col("_place")) & day.between(F.col("_before"), F.col("_last"))
+    return df.join(blocks, held).withColumn("_own", day >= F.col("_first")).drop("_place", "_before", "_first", "_last")
 
 
 def first_crossing(

@@ -29,7 +29,7 @@ from panelkit.operators.panel import (
     threshold_dates,
     top_k,
 )
-from panelkit.operators.series import first_crossing, peak_row
+from panelkit.operators.series import cut_series, first_crossing, peak_row
 from panelkit.plans.joined import (
     KEY,
     case_side,
@@ -146,9 +146,9 @@ def incidence_per_100k(
     population the mean is taken exactly as ``100000 * sum / (count * pop)``;
     otherwise the per-row rates are averaged as decimals.
     """
-    rows = filter_cohort(filter_countries(cases), cohort)
+    rows = cut_series(filter_cohort(filter_countries(cases), cohort), n)
     w = (
-        Window.partitionBy("location")
+        Window.partitionBy("location", "_block")
         .orderBy(*_row_order(CASE_ROW_ORDER))
         .rowsBetween(1 - n, Window.currentRow)
     )
@@ -168,7 +168,8 @@ def incidence_per_100k(
         F.col("date").alias("record_date"),
         trailing_rate("new_cases").alias("avg7_cases_per_100k"),
         trailing_rate("new_deaths").alias("avg7_deaths_per_100k"),
-    )
+        "_own",
+    ).where("_own").drop("_own")
     return sort_ascending(out, ["location", "record_date"])
 
 
@@ -238,11 +239,11 @@ def doses_vs_case_trend(
     holding NULLs are understated, as in the original weekly trend.  Doses
     can pass 100 per 100 people.
     """
-    rows = joined_rows(case_side(cases, [entity]), vaccination_side(vaccinations, [entity]))
+    rows = cut_series(joined_rows(case_side(cases, [entity]), vaccination_side(vaccinations, [entity])), n)
     order = ("date", "new_cases", "population", "new_deaths", "new_vaccinations",
              "people_vaccinated", "people_fully_vaccinated")
     w = (
-        Window.partitionBy("location")
+        Window.partitionBy("location", "_block")
         .orderBy(*_row_order(order))
         .rowsBetween(1 - n, Window.currentRow)
     )
@@ -250,7 +251,8 @@ def doses_vs_case_trend(
         F.col("date").alias("report_date"),
         pct("rolling_doses", "population").alias("pct_vaccinated"),
         rounded_ratio(F.sum("new_cases").over(w), F.lit(n)).alias("avg_weekly_cases"),
-    )
+        "_own",
+    ).where("_own").drop("_own")
     return sort_ascending(out, ["report_date", "pct_vaccinated", "avg_weekly_cases"]) if ordered else out
 
 
@@ -305,22 +307,16 @@ def peak_death_outcomes(
     cohort = list(cohort)
     c = case_side(cases, cohort)
     v = vaccination_side(vaccinations, cohort)
-    totals = daily_joined_totals(c, v)
-    joined_case_rows = c.join(totals.select(*KEY), KEY, "left_semi").select(
-        *KEY, "new_deaths", "population", "new_cases"
-    )
-    peak = peak_row(joined_case_rows, "new_deaths")
-    people = (
-        v.join(peak.select(*KEY), KEY, "left_semi")
-        .groupBy(*KEY)
-        .agg(F.max(F.struct("people_vaccinated", "people_fully_vaccinated")).alias("_p"))
-    )
-    out = peak.join(people, KEY, "inner").join(totals, KEY, "inner").select(
+    largest = F.max(F.struct("new_deaths", "population", "new_cases")).alias("_case")
+    people = F.max(F.struct("people_vaccinated", "people_fully_vaccinated")).alias("_people")
+    days = daily_joined_totals(c, v, [largest], [people])
+    peak = peak_row(days.select("*", "_case.new_deaths", "_case.population"), "new_deaths")
+    out = peak.select(
         F.col("location").alias("country"),
         F.col("date").alias("peak_death_date"),
         F.col("new_deaths").alias("peak_death_count"),
-        pct("_p.people_vaccinated", "population").alias("pct_at_least_one_dose"),
-        pct("_p.people_fully_vaccinated", "population").alias("pct_fully_vaccinated"),
+        pct("_people.people_vaccinated", "population").alias("pct_at_least_one_dose"),
+        pct("_people.people_fully_vaccinated", "population").alias("pct_fully_vaccinated"),
         pct("rolling_deaths", "population").alias("pct_died_to_date"),
         pct("rolling_cases", "population").alias("pct_cases_to_date"),
         pct("rolling_deaths", "rolling_cases").alias("case_fatality_ratio_pct"),

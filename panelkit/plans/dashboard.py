@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from panelkit import defaults
 from panelkit.functions.ratios import pct, per_capita, rounded_ratio
 from panelkit.operators.panel import filter_countries
+from panelkit.operators.series import cut_series
 from panelkit.plans.analyses import CASE_ROW_ORDER
 from panelkit.plans.joined import KEY, vaccination_side
 
@@ -85,9 +86,9 @@ def trend_series(
     count when there are several) through a left join, so no case day is
     lost and days without vaccination data stay NULL.
     """
-    rows = filter_countries(cases)
+    rows = cut_series(filter_countries(cases), n)
     w = (
-        Window.partitionBy("location")
+        Window.partitionBy("location", "_block")
         .orderBy(*[F.asc_nulls_first(c) for c in CASE_ROW_ORDER])
         .rowsBetween(1 - n, Window.currentRow)
     )
@@ -99,13 +100,13 @@ def trend_series(
             F.max("people_fully_vaccinated").alias("_pfv"),
         )
     )
-    return rows.join(people, KEY, "left").select(
-        "location",
-        "date",
+    means = rows.select(
+        *KEY, "population", "_own",
         rounded_ratio(F.sum("new_cases").over(w), F.count("new_cases").over(w)).alias("avg7_cases"),
         rounded_ratio(F.sum("new_deaths").over(w), F.count("new_deaths").over(w)).alias("avg7_deaths"),
-        pct("_pv", "population").alias("pct_one_dose"),
-        pct("_pfv", "population").alias("pct_full"),
+    ).where("_own")
+    return means.join(people, KEY, "left").select(
+        *KEY, "avg7_cases", "avg7_deaths", pct("_pv", "population").alias("pct_one_dose"), pct("_pfv", "population").alias("pct_full")
     )
 
 

@@ -15,7 +15,7 @@ per country never materialise the pairs at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,32 +57,42 @@ def vaccination_side(vaccinations: DataFrame, locations: Iterable[str] | None =
     )
 
 
-def daily_joined_totals(case_rows: DataFrame, vaccination_rows: DataFrame) -> DataFrame:
+def daily_joined_totals(
+    case_rows: DataFrame,
+    vaccination_rows: DataFrame,
+    case_columns: Sequence[Column] = (),
+    vaccination_columns: Sequence[Column] = (),
+) -> DataFrame:
     """One row per (location, date) present on both sides, with running totals.
 
-    Columns: location, date, rolling_doses, rolling_deaths, rolling_cases.
+    Columns: location, date, rolling_doses, rolling_deaths, rolling_cases, then
+    further named aggregates of each side's rows of the day.
     Each running total is NULL until its first non-NULL contribution.
     """
     c_day = case_rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_c_rows"),
         F.sum("new_deaths").alias("_c_deaths"),
         F.sum("new_cases").alias("_c_cases"),
+        *case_columns,
     )
     v_day = vaccination_rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("_v_rows"),
         F.sum("new_vaccinations").alias("_v_doses"),
+        *vaccination_columns,
     )
+    further = [*c_day.columns[5:], *v_day.columns[4:]]
     day = c_day.join(v_day, KEY, "inner").select(
         *KEY,
         (F.col("_c_rows") * F.col("_v_doses")).alias("_doses"),
         (F.col("_v_rows") * F.col("_c_deaths")).alias("_deaths"),
         (F.col("_v_rows") * F.col("_c_cases")).alias("_cases"),
+        *further,
     )
     running = daily_running_totals(
         day,
         {"rolling_doses": "_doses", "rolling_deaths": "_deaths", "rolling_cases": "_cases"},
     )
-    return running.select(*KEY, "rolling_doses", "rolling_deaths", "rolling_cases")
+    return running.select(*KEY, "rolling_doses", "rolling_deaths", "rolling_cases", *further)
 
 
 def joined_rows(case_rows: DataFrame, vaccination_rows: DataFrame) -> DataFrame:

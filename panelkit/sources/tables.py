@@ -65,35 +65,30 @@ def vaccination_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "vaccination_panel")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster runs tasks.
-
-    The delivery feeds need row-by-row text parsing before their first
-    shuffle.  A feed stored as one small file scans as a single task, so it
-    is redistributed round-robin over the default parallelism; a large feed
-    already scans as many splits and is returned unchanged, without a shuffle.
-
-    The redistributed rows are observed: their count is reported to query
-    listeners as ``rows`` under a name starting with ``rows_read_``.  The
-    observation also keeps filters above the redistribution.  Catalyst moves
-    a filter below a plain repartition, which would put the parsing that
-    decides a filter such as "rejected rows only" back into the one scan task.
+def spread(df: DataFrame, tasks: int | None) -> DataFrame:
+    """Deal the rows of a scan round-robin to ``tasks`` tasks; None leaves the scan as it is.
+
+    A feed stored as many files, or as one large file, already scans as many tasks.
+    Dealing pays where a single small file feeds costly row-by-row parsing.
+
+    The dealt rows are observed: their count is reported to query listeners as
+    ``rows`` under a name starting with ``rows_read_``.  The observation also keeps
+    filters above the dealing; Catalyst moves a filter below a plain repartition,
+    which would put the parsing it needs back into the few scan tasks.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        name = f"rows_read_{uuid.uuid4().hex}"
-        return df.repartition(target).observe(name, F.count(F.lit(1)).alias("rows"))
-    return df
+    if tasks is None:
+        return df
+    return df.repartition(tasks).observe(f"rows_read_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
 
 
-def case_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered case row, all data columns text, spread over the cluster."""
-    return spread(read_table(spark, data_dir, "case_feed"))
+def case_feed(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    """Every delivered case row, all data columns text; ``tasks`` as in ``spread``."""
+    return spread(read_table(spark, data_dir, "case_feed"), tasks)
 
 
-def vaccination_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered vaccination row, all data columns text, spread over the cluster."""
-    return spread(read_table(spark, data_dir, "vaccination_feed"))
+def vaccination_feed(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    """Every delivered vaccination row, all data columns text; ``tasks`` as in ``spread``."""
+    return spread(read_table(spark, data_dir, "vaccination_feed"), tasks)
 
 
 def location_aliases(spark: SparkSession, data_dir: str) -> DataFrame:

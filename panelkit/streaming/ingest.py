@@ -32,7 +32,6 @@ from panelkit.plans.silver import (
 from panelkit.schemas import CASE_FEED
 from panelkit.sources.deliveries import number_lines
 from panelkit.sources.landed import add_landed_files
-from panelkit.sources.tables import spread
 
 
 def read_delivery_stream(
@@ -125,6 +124,6 @@ def upsert_case_silver(
         append_files(batch, lake.case_bronze, "landed_file")
         bronze = batch.sparkSession.read.schema(CASE_FEED).parquet(lake.case_bronze).select(*CASE_FEED.names)
         touched = batch.select("batch_id").distinct()
-        load_case_batches(batch.sparkSession, spread(bronze.join(touched, "batch_id", "left_semi")), aliases, lake)
+        load_case_batches(batch.sparkSession, bronze.join(touched, "batch_id", "left_semi"), aliases, lake)
 
     return _run_until_caught_up(stream, merge_batch, checkpoint, name)

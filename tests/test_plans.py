@@ -30,13 +30,19 @@ def test_projection_prunes_the_scan(spark, data_root, capsys):
 
 def test_reject_filter_runs_after_the_spread(spark, data_root, capsys):
     data_dir = os.path.join(data_root, "sf0.001")
-    feed = tables.case_feed(spark, data_dir)
+    feed = tables.case_feed(spark, data_dir, tasks=4)
     flagged = flag_case_rows(feed, tables.location_aliases(spark, data_dir), defaults.CASE_COUNT_COLUMNS)
     capsys.readouterr()
     silver.rejected_rows(flagged, silver.batch_months(feed)).explain()
     plan = capsys.readouterr().out
-    # The feed is one small file, so it is spread; the spread rows are observed.
+    # The feed is dealt to four tasks, and the dealt rows are observed.
     assert "RoundRobinPartitioning" in plan and "CollectMetrics" in plan
     # Parents print above children: no parsing may sit below the spread.
     below_spread = plan.split("CollectMetrics", 1)[1]
     assert "RLIKE" not in below_spread
+
+
+def test_peak_deaths_read_each_panel_once(spark, data_root, capsys):
+    plan = _plan(jobs.peak_death_outcomes(spark, os.path.join(data_root, "sf0.001")), capsys)
+    # Each operator is listed once in the tree and once with its details.
+    assert sum(line.startswith("Location: ") for line in plan.splitlines()) == 2
