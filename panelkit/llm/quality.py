@@ -1,13 +1,16 @@
 """Quality rules: robust multivariate outliers by the minimum covariance determinant.
 
 Each language and source has its own centre and covariance, estimated from the
-three quarters of its documents that lie closest together. Documents too far
-from the centre in Mahalanobis distance are rejected.
+three quarters of its documents that lie closest together; small groups lean on
+the covariance within all groups. Documents too far from the centre in
+Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,11 +25,13 @@ _OTHER_THAN = {
     "n_marks": bytes(set(range(256)) - set(b"!?")),
     "word_chars": bytes([*b"\t\n\v\f\r ", *range(0x80, 0xC0)]),  # continuation bytes start no character
 }
-# Least spread of each transformed statistic: mean word length (log), then square roots of
+# Usual spread of each transformed statistic: mean word length (log), then square roots of
 # symbols, repeated words, upper-case letters and exclamation marks per word or character.
+# It starts the search, and stands in for a statistic that is 0 in a group's texts.
 SPREAD = np.array([0.12, 0.1, 0.15, 0.12, 0.15])
 DIMS = len(SPREAD)
 PRIOR_ROWS = 50
+LEAST_SPREAD = 0.01  # keeps constant statistics usable
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -71,18 +76,41 @@ def _distance() -> Column:
     return sum((F.col("inverse")[i * DIMS + j] * gap[i] * gap[j] for i in range(DIMS) for j in range(DIMS)), F.lit(0.0))
 
 
-def _models(columns: list[list]) -> Iterator[dict]:
+def _kept_variance(core: float) -> float:
+    """How much of its variance normal data keeps when only the share ``core`` nearest to the centre is left."""
+    def below(x: float) -> tuple[float, float]:
+        """Chi-squared distribution with DIMS and DIMS + 2 degrees of freedom."""
+        tail = math.sqrt(2 * x / math.pi) * math.exp(-x / 2)
+        five = math.erf(math.sqrt(x / 2)) - tail * (1 + x / 3)
+        return five, five - tail * x * x / 15
+
+    low, high = 0.0, 100.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        low, high = (middle, high) if below(middle)[0] < core else (low, middle)
+    return below(high)[1] / core
+
+
+def _within(sums: DataFrame) -> np.ndarray:
+    """Covariance within the groups, pooled over all of them."""
+    scatter = [F.sum(F.col("products")[i * DIMS + j] - F.col("sums")[i] * F.col("sums")[j] / F.col("n")) for i in range(DIMS) for j in range(DIMS)]
+    total = sums.agg(F.sum(F.col("n") - 1).alias("n"), F.array(*scatter).alias("scatter")).first()
+    return np.array(total.scatter if total.n else [0.0] * DIMS**2).reshape(DIMS, DIMS) / (total.n or 1)
+
+
+def _models(columns: list[list], within: np.ndarray, kept: float) -> Iterator[dict]:
     """Centre and inverse covariance of each group from its sums.
 
-    The least spread counts like ``PRIOR_ROWS`` documents, so small and constant groups stay usable.
+    The covariance ``within`` all groups counts like ``PRIOR_ROWS`` documents, so it matters less the larger a
+    group is. Texts in which a statistic is 0 don't tell how much it varies: the usual spread is added by their share.
     """
-    langs, sources, counts, sums, products = columns
+    langs, sources, counts, sums, products, zeros = columns
     out = {"lang": langs, "source": sources, "centre": [], "inverse": []}
-    for n, s, p in zip(counts, sums, products, strict=True):
+    for n, s, p, z in zip(counts, sums, products, zeros, strict=True):
         centre = np.array(s) / n
         cov = np.array(p).reshape(DIMS, DIMS) / n - np.outer(centre, centre)
-        cov = (n * cov + PRIOR_ROWS * np.diag(SPREAD**2)) / (n + PRIOR_ROWS)
-        cov += np.diag(np.maximum(SPREAD**2 - np.diag(cov), 0))
+        cov = (n * cov + PRIOR_ROWS * within) / (n + PRIOR_ROWS) / kept
+        cov += np.diag(LEAST_SPREAD**2 + np.array(z) / n * SPREAD**2)
         out["centre"].append(centre)
         out["inverse"].append(np.linalg.inv(cov).ravel())
     yield out
@@ -115,14 +143,16 @@ def find_outliers(documents: DataFrame, core: float = 0.75, steps: int = 4, cuto
     for _ in range(steps):
         placed = with_words.join(models, group).select(*group, "x", _distance().alias("d"))
         near = placed.groupBy(*group).agg(F.percentile_approx("d", core, 1000).alias("most"))
-        sums = (
+        sums = cut(
             placed.join(near, group).filter("d <= most").groupBy(*group)
             .agg(
                 F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(DIMS)]).alias("sums"),
                 F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(DIMS) for j in range(DIMS)]).alias("products"),
+                F.array(*[F.count_if(F.col("x")[i] == 0) for i in range(DIMS)]).alias("zeros"),
             )
         )
-        models = cut(map_batches(sums, _models, "lang string, source string, centre array<double>, inverse array<double>"))
+        estimate = partial(_models, within=_within(sums), kept=_kept_variance(core))
+        models = cut(map_batches(sums, estimate, "lang string, source string, centre array<double>, inverse array<double>"))
     distance = F.when(F.col("n_words") > 0, _distance())
     return measured.join(models, group, "left").select(
         "doc_id", *COUNTS, distance.alias("distance"), F.coalesce(distance > cutoff, F.lit(False)).alias("outlier")

@@ -69,6 +69,19 @@ def test_outliers_stand_apart_from_their_group(spark):
     assert (got[501].n_words, got[500].n_symbols, got[500].word_chars) == (0, 360, 390)
 
 
+def test_outliers_of_a_tight_group(spark):
+    rng = random.Random(5)
+
+    def text(least: int, most: int) -> str:
+        return " ".join("".join(rng.choices("abcdefghij", k=rng.randint(least, most))) for _ in range(200))
+
+    rows = [(i, text(3, 7), "en", "s") for i in range(150)]
+    rows += [(500, text(5, 10), "en", "s")]  # words 1.5 times as long
+    rows += [(501, text(3, 7) + "!", "en", "s")]  # one mark is no outlier, though no other text has any
+    got = find_outliers(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    assert [r.doc_id for r in got.filter("outlier").collect()] == [500]
+
+
 def test_archives_round_trip_and_salvage(spark, scratch_dir):
     large = "<p>é" + "x" * 2000
     pages = [(1, "http://a/1", large), (2, None, large), (3, "http://a/3", "small"), (4, "u", "small"), (5, "u", None), (None, "u", "WARC/1.1")]
