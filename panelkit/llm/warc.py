@@ -83,7 +83,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     One row per record, or per byte gap that held none: ``file``, the byte range
     ``first`` to ``end``, and ``error`` (null for records). After a failed check the
     reader searches for the next gzip member or version line that starts a valid
-    record. ``payload_bytes`` and ``payload_digest`` describe the full payload, for
+    record, also inside what a member held before it was damaged or cut off. Records and gaps inside
+    a member have the member's byte range; a member that fails its own check has a row for that too.
+    Blocks without a SHA-1 digest aren't checked. ``payload_bytes`` and ``payload_digest`` describe the full payload, for
     revisits too; ``payloads=False`` leaves the payloads themselves out. An empty file has no rows.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
@@ -109,48 +111,98 @@ def salvage(content: bytes) -> Iterator[tuple[int, int, str | None, dict | None]
     """Records and gaps of one archive, compressed or not, as (first byte, end, error, record)."""
     at, gap, why = 0, None, ""
     while at < len(content):
-        records, end, error = _next(content, at)
-        if error is None:
+        found, end, error = _next(content, at)
+        lost = error or next((e for e, _ in found if e), None)
+        search = at + 1
+        if lost is None or any(record for _, record in found):
             if gap is not None:
                 yield gap, at, why, None
                 gap = None
-            for record in records:
-                yield at, end, None, record
+            for inner, record in found:
+                yield at, end, inner, record
+            at = search = end
+        if error is None and lost is not None and at < end:  # a sound member without records
+            gap, why = (at, lost) if gap is None else (gap, why)
             at = end
+        if error is None:
             continue
         if gap is None:
             gap, why = at, error
-        found = [p for p in (content.find(MEMBER, at + 1), content.find(VERSION, at + 1)) if p >= 0]
-        at = min(found, default=len(content))
+        starts = [p for p in (content.find(MEMBER, search), content.find(VERSION, search)) if p >= 0]
+        at = min(starts, default=len(content))
     if gap is not None:
         yield gap, len(content), why, None
 
 
-def _next(content: bytes, at: int) -> tuple[list[dict], int, str | None]:
-    """The records of the gzip member or plain record at ``at``, and where it ends."""
-    if content.startswith(MEMBER, at):
-        data, end, error = _inflate(content, at)
-        records, inner = [], 0
-        while error is None and inner < len(data):
-            record, inner, error = _parse(data, inner)
-            records += [record] if record else []
-        return records, end, error
-    record, end, error = _parse(content, at)
-    return [record] if record else [], end, error
+def _next(content: bytes, at: int) -> tuple[list[tuple[str | None, dict | None]], int, str | None]:
+    """What the gzip member or plain record at ``at`` holds, as (error, record), and where it ends.
+
+    With an error of its own, it ends behind the last record that could be read.
+    """
+    if not content.startswith(MEMBER, at):
+        record, end, error = _parse(content, at)
+        return [(None, record)] if record else [], end, error
+    data, end, error = _inflate(content, at)
+    found, last = _records(data)
+    if error is not None:
+        if found and found[-1][0]:
+            found.pop()  # lost to the damage of the member
+        end = _place(content[at:end], last) + at if last else at
+    return found, end, error
+
+
+def _records(data: bytes) -> tuple[list[tuple[str | None, dict | None]], int]:
+    """Records and gaps of an inflated member, as (error, record), and the end of the last record."""
+    found, at, last, why = [], 0, 0, None
+    while 0 <= at < len(data):
+        record, end, error = _parse(data, at)
+        if error is not None:
+            why = why or error
+            at = data.find(VERSION, at + 1)
+            continue
+        if why:
+            found.append((why, None))
+            why = None
+        if record:
+            found.append((None, record))
+            last = end
+        at = end
+    return found + ([(why, None)] if why else []), last
 
 
 def _inflate(content: bytes, at: int) -> tuple[bytes, int, str | None]:
-    stream, parts = zlib.decompressobj(31), []
+    """The data of the gzip member at ``at`` up to its end or first damage, where that is, and what is wrong."""
+    first, stream, parts = at, zlib.decompressobj(31), []
     try:
         while not stream.eof:
             if at >= len(content):
-                return b"", at, "truncated member"
+                return b"".join(parts), at, "truncated member"
             piece = content[at : at + 65536]
             parts.append(stream.decompress(piece))
             at += len(piece)
+        return b"".join(parts), at - len(stream.unused_data), None
     except zlib.error as e:
-        return b"", at, f"damaged member: {e}"
-    return b"".join(parts), at - len(stream.unused_data), None
+        error = f"damaged member: {e}"
+    # The failed call kept what it had inflated: repeat it byte by byte.
+    stream = zlib.decompressobj(31)
+    stream.decompress(content[first:at])
+    try:
+        while at < len(content):
+            parts.append(stream.decompress(content[at : at + 1]))
+            at += 1
+    except zlib.error:
+        pass
+    return b"".join(parts), at, error
+
+
+def _place(member: bytes, size: int) -> int:
+    """How many bytes of a gzip member hold its first ``size`` bytes of data, but for the last of them.
+
+    The last is left out because the stream would read on behind it, into the damage.
+    """
+    stream = zlib.decompressobj(31)
+    stream.decompress(member, size - 1)
+    return len(member) - len(stream.unconsumed_tail)
 
 
 def _parse(data: bytes, at: int) -> tuple[dict | None, int, str | None]:

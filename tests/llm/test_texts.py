@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 
@@ -109,6 +111,41 @@ def test_archives_round_trip_and_salvage(spark, scratch_dir):
         assert [a for a, _, error, _ in found if error] == [first]
 
 
+def _record(number: int, body: bytes) -> bytes:
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{number}>\r\nWARC-Block-Digest: sha1:{digest}\r\nContent-Length: {len(body)}"
+    return head.encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_salvage_inside_a_member_of_many_records(level):
+    rng = random.Random(6)
+    records = [_record(i, rng.randbytes(20_000).hex().encode()) for i in range(9)]
+    after = gzip.compress(_record(9, b"next member"), level)
+
+    def read(content: bytes) -> tuple[list[str], int]:
+        rows = list(warc.salvage(content))
+        assert all(0 <= first <= end <= len(content) for first, end, _, _ in rows)
+        return [r["record_id"][1:-1] for *_, r in rows if r], sum(error is not None for _, _, error, _ in rows)
+
+    whole = gzip.compress(b"".join(records), level)
+    assert read(whole + after) == (list("0123456789"), 0)
+    # All damage below is made up for the test: a wrong block, a cut, a changed byte, a wrong checksum.
+    wrong = [*records[:4], records[4][:-5] + b"x\r\n\r\n", *records[5:]]
+    assert read(gzip.compress(b"".join(wrong), level) + after) == (list("012356789"), 1)
+    cut = len(whole) * 11 // 18
+    assert read(whole[:cut]) == (list("01234"), 1)
+    ids, gaps = read(whole[:cut] + after)
+    assert ids == list("012349") and gaps
+    changed = bytearray(whole)
+    changed[cut] ^= 0xFF
+    ids, gaps = read(bytes(changed) + after)
+    assert ids[:5] == list("01234") and ids[-1] == "9" and "5" not in ids and len(set(ids)) == len(ids) and gaps
+    assert read(whole[:-8] + bytes(8) + after) == (list("0123456789"), 1)
+    assert read(whole[:-8] + after) == (list("0123456789"), 1)
+    assert read(gzip.compress(b"no record", level) + after) == (["9"], 1)
+
+
 def test_patience_alignment_and_licenses():
     assert align([1, 2, 3, 9, 4, 5], [1, 2, 3, 4, 5]) == [(0, 0), (1, 1), (2, 2), (4, 3), (5, 4)]
     assert align([], [1]) == align([7, 7], [1, 2]) == []
