@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -59,14 +60,16 @@ class ToxicityModel:
         """Summed lexicon weight of the insults and threats of each kind in the text."""
         out = np.zeros(KINDS)
         flat = b" " + alnum(text) + b" "
-        done = -1
+        done, ends = -1, None
         for last, length in self.marks.iter(flat.decode("latin-1")):
             at = last - length  # where the word starts in the text
             if at < done:
                 continue
-            first = max((m.end() for m in _CLAUSE.finditer(text, max(0, at - 300), at)), default=max(0, at - 300))
-            end = _CLAUSE.search(text, at)
-            done = end.start() if end else len(text)
+            if ends is None:
+                ends = [m.start() for m in _CLAUSE.finditer(text)]
+            clause = bisect_left(ends, at)
+            first = ends[clause - 1] + 1 if clause else 0
+            done = ends[clause] if clause < len(ends) else len(text)
             self._read(alnum(text[first:done]).split(), out)
         return out
 

@@ -16,7 +16,7 @@ from panelkit.llm import warc
 from panelkit.llm.language import identify_languages, train_language_model
 from panelkit.llm.licenses import TEMPLATES, Templates, align
 from panelkit.llm.quality import find_outliers
-from panelkit.llm.toxicity import draw_labelled, score_toxicity, train_toxicity_model
+from panelkit.llm.toxicity import KINDS, ToxicityModel, draw_labelled, score_toxicity, train_toxicity_model
 
 WORDS = {
     "en": "the house stands near water and people walk there with their children every morning".split(),
@@ -52,6 +52,13 @@ def test_toxicity_of_held_out_texts(spark):
     assert got[900] == got[901] == min(got.values())
 
 
+def test_long_clauses_are_read_whole():
+    model = ToxicityModel({b"zorg": 3.0}, np.zeros(KINDS + 1))
+    far = b" word" * 200
+    for text, kind, value in ((b"not" + far + b" zorg", 2, 3), (b"A. you" + far + b" kill", 9, 1), (b"not." + far + b" zorg. not", 0, 3)):
+        assert np.flatnonzero(model.clauses(text)).tolist() == [kind] and model.clauses(text)[kind] == value
+
+
 def test_labelled_texts_are_drawn_by_class(spark):
     documents = spark.createDataFrame([(i, f"text {i}", "x") for i in range(3000)], "doc_id bigint, text string, toxic string")
     labels = [(i, int(i % 10 == 0)) for i in range(3000)] + [(1, None), (2, 7), (None, 1), (9999, 1)]
