@@ -138,6 +138,10 @@ class Templates:
             slack = len(template) // 4 + 2
             first = max(0, start - slack)
             pairs = align(numbers[first : max(0, start + len(template) + slack)].tolist(), template)
+            if len(pairs) < least * len(template):
+                # Parts of neighbouring copies can leave no word unique: look at the place of this copy alone.
+                first = max(0, start)
+                pairs = align(numbers[first : max(0, start + len(template))].tolist(), template)
             if len(pairs) >= least * len(template):
                 found.append((len(pairs), len(pairs) / len(template), -k, first + pairs[0][0], first + pairs[-1][0] + 1))
         chosen: list[dict] = []

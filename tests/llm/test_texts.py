@@ -16,6 +16,7 @@ from panelkit.llm import warc
 from panelkit.llm.language import identify_languages, train_language_model
 from panelkit.llm.licenses import TEMPLATES, Templates, align
 from panelkit.llm.quality import find_outliers
+from panelkit.llm.text import alnum
 from panelkit.llm.toxicity import KINDS, ToxicityModel, draw_labelled, score_toxicity, train_toxicity_model
 
 WORDS = {
@@ -164,6 +165,14 @@ def test_patience_alignment_and_licenses():
     assert templates.scan(b"", 0.8) == templates.scan(b"the license of the house", 0.8) == []
 
 
+def test_every_copy_of_a_repeated_notice_is_found():
+    templates = Templates()
+    for name, text in TEMPLATES:
+        size = len(alnum(text.encode()).split())
+        found = templates.scan(" ".join([text] * 5).encode(), 0.8)
+        assert [(f["license"], f["first"], f["end"]) for f in found] == [(name, i * size, (i + 1) * size) for i in range(5)]
+
+
 @pytest.fixture(scope="module")
 def vocabulary() -> p.Pieces:
     return p.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
