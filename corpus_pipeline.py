@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.decontamination import find_contamination
@@ -21,7 +21,7 @@ from panelkit.session import new_run_folder
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without letters and texts whose language can't be told."""
-    unclear = identify_languages(docs, train_language_model(docs)).filter("ambiguous").select("doc_id").distinct()
+    unclear = identify_languages(_keyed(docs), train_language_model(docs)).filter("ambiguous").select("doc_id").distinct()
     return _without(docs, unclear)
 
 
@@ -32,15 +32,15 @@ def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group."""
-    groups = find_near_duplicates(docs, shingle_words=4, max_distance=4)
-    return _without(docs, groups.filter("doc_id != component_id").select("doc_id").distinct())
+    """Keep the first document of every near-duplicate group, and one row of those with the same id and text."""
+    groups = find_near_duplicates(_keyed(docs), shingle_words=4, max_distance=4)
+    return _without(docs, groups.filter("doc_id != component_id").select("doc_id").distinct(), repeats=False)
 
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more stands in benchmark items."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return _without(docs, find_contamination(docs, benchmark).filter("contaminated").select("doc_id"))
+    return _without(docs, find_contamination(_keyed(docs), benchmark).filter("contaminated").select("doc_id"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,9 +57,19 @@ STAGES = [
 ]
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` isn't among ``ids``; those with a null one stay."""
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def _key() -> Column:
+    """The ``doc_id``, or for a document without one a hash of its text."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64(F.lit("no id"), "text"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", _key())
+
+
+def _without(docs: DataFrame, keys: DataFrame, repeats: bool = True) -> DataFrame:
+    """The documents whose key isn't among ``keys``; without ``repeats``, one row for each key and text."""
+    left = docs.withColumn("_key", _key()).join(keys.withColumnRenamed("doc_id", "_key"), "_key", "left_anti")
+    return (left if repeats else left.dropDuplicates(["_key", "text"])).select(*docs.columns)
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
