@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from panelkit import defaults, schemas
 from panelkit.operators import quality
-from panelkit.plans import analyses, daily, dashboard, diagnostics, silver, silver_views, views
+from panelkit.plans import analyses, daily, dashboard, diagnostics, silver, stored_views, views
 from panelkit.session import new_run_folder
-from panelkit.sources import landed, tables
+from panelkit.sources import bronze, landed, tables
 from panelkit.streaming import ingest
 
 
@@ -260,9 +260,9 @@ def quarantine_case_rejects(spark: SparkSession, data_dir: str, lake_dir: str |
     flagged = quality.flag_case_rows(
         feed, tables.location_aliases(spark, data_dir), defaults.CASE_COUNT_COLUMNS
     )
-    months = silver.batch_months(feed)
-    silver.replace_batches(spark, silver.quarantine_rows(flagged, months), months, lake.case_rejects)
-    return silver.rejects_table(spark, lake.case_rejects)
+    rejects = silver.rejected_rows(flagged)
+    rejects.write.mode("overwrite").parquet(lake.case_rejects)
+    return spark.read.schema(rejects.schema).parquet(lake.case_rejects)
 
 
 def quarantine_vaccination_rejects(
@@ -278,9 +278,9 @@ def quarantine_vaccination_rejects(
     flagged = quality.flag_vaccination_rows(
         feed, tables.location_aliases(spark, data_dir), defaults.VACCINATION_COUNT_COLUMNS
     )
-    months = silver.batch_months(feed)
-    silver.replace_batches(spark, silver.quarantine_rows(flagged, months), months, lake.vaccination_rejects)
-    return silver.rejects_table(spark, lake.vaccination_rejects)
+    rejects = silver.rejected_rows(flagged)
+    rejects.write.mode("overwrite").parquet(lake.vaccination_rejects)
+    return spark.read.schema(rejects.schema).parquet(lake.vaccination_rejects)
 
 
 def deduplicate_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +329,7 @@ def audit_loads(spark: SparkSession, data_dir: str, lake_dir: str | None = None)
     silver.load_case_batches(
         spark, tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
     )
-    return silver.audit_table(spark, lake.case_audit, lake.case_silver)
+    return silver.audit_table(spark, lake.case_silver)
 
 
 def audit_vaccination_loads(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -338,7 +338,7 @@ def audit_vaccination_loads(spark: SparkSession, data_dir: str, lake_dir: str |
     silver.load_vaccination_batches(
         spark, tables.vaccination_feed(spark, data_dir), tables.location_aliases(spark, data_dir), lake
     )
-    return silver.audit_table(spark, lake.vaccination_audit, lake.vaccination_silver)
+    return silver.audit_table(spark, lake.vaccination_silver)
 
 
 def publish_silver_views(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -347,7 +347,31 @@ def publish_silver_views(spark: SparkSession, data_dir: str, lake_dir: str | Non
     aliases = tables.location_aliases(spark, data_dir)
     silver.load_case_batches(spark, tables.case_feed(spark, data_dir), aliases, lake)
     silver.load_vaccination_batches(spark, tables.vaccination_feed(spark, data_dir), aliases, lake)
-    return silver_views.publish_silver_views(spark, lake)
+    return stored_views.publish_silver_views(spark, lake)
+
+
+def cohort_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dashboard views over the panels, and compare the cohort countries from them in a later session."""
+    stored_views.publish_panel_views(spark, data_dir)
+    return stored_views.cohort_scorecard(spark.newSession())
+
+
+def roll_back_delivery(
+    spark: SparkSession, data_dir: str, batches: Iterable[int] | None = None, lake_dir: str | None = None
+) -> DataFrame:
+    """Load every delivered case row, then take faulty batches back out; the days that this changes.
+
+    ``batches`` are their ids, by default those with a row that arrived on the last day of arrivals.
+    """
+    lake = _lake(spark, "roll_back_delivery", lake_dir)
+    feed = tables.case_feed(spark, data_dir)
+    silver.load_case_batches(spark, feed, tables.location_aliases(spark, data_dir), lake)
+    if batches is not None:
+        faulty = spark.createDataFrame([(batch,) for batch in batches], "batch_id long")
+    else:
+        days = feed.groupBy("batch_id").agg(F.max(F.to_date("arrived_at")).alias("day"))
+        faulty = days.join(days.agg(F.max("day").alias("day")), "day").select("batch_id")
+    return silver.withdraw_case_batches(spark, faulty, lake)
 
 
 def load_csv_bronze(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -375,9 +399,7 @@ def ingest_case_feed(spark: SparkSession, data_dir: str, lake_dir: str | None =
     lake = _lake(spark, "ingest_case_feed", lake_dir)
     stream = ingest.read_delivery_stream(spark, tables.table_stream_path(data_dir, "case_feed"), schemas.CASE_FEED)
     ingest.ingest_to_bronze(stream, lake.case_bronze, lake.checkpoint("case_bronze"))
-    return spark.read.schema(schemas.CASE_FEED).parquet(lake.case_bronze).select(
-        *[f.name for f in schemas.CASE_FEED.fields]
-    )
+    return bronze.stored_rows(spark, lake.case_bronze, schemas.CASE_FEED)
 
 
 def ingest_vaccination_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -387,9 +409,7 @@ def ingest_vaccination_feed(spark: SparkSession, data_dir: str, lake_dir: str |
         spark, tables.table_stream_path(data_dir, "vaccination_feed"), schemas.VACCINATION_FEED
     )
     ingest.ingest_to_bronze(stream, lake.vaccination_bronze, lake.checkpoint("vaccination_bronze"))
-    return spark.read.schema(schemas.VACCINATION_FEED).parquet(lake.vaccination_bronze).select(
-        *[f.name for f in schemas.VACCINATION_FEED.fields]
-    )
+    return bronze.stored_rows(spark, lake.vaccination_bronze, schemas.VACCINATION_FEED)
 
 
 def ingest_csv_feed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.plans import silver
-from panelkit.plans.silver_views import publish_silver_views
+from panelkit.plans.stored_views import publish_silver_views
+from panelkit.sources.bronze import add_files, stored_rows, with_contents_key
 from panelkit.sources.landed import add_landed_files, landed_rows
 
 _log = logging.getLogger(__name__)
@@ -39,13 +40,16 @@ def run_daily_load(
     with _stage("adding case files to bronze"):
         add_landed_files(case_files, schemas.CASE_FEED_COLUMNS, lake.landed_cases)
     with _stage("adding vaccination rows to bronze"):
-        silver.append_files(vaccination_feed, lake.vaccination_bronze, "source_file")
+        add_files(with_contents_key(vaccination_feed, "source_file"), lake.vaccination_bronze, "delivery")
     with _stage("loading cases into silver"):
-        cases = landed_rows(spark, schemas.CASE_FEED_COLUMNS, lake.landed_cases)
-        silver.load_case_batches(spark, silver.pending_rows(cases, lake.case_audit), aliases, lake)
+        new = silver.unread_batches(spark, lake.landed_cases, lake.case_silver)
+        if new is not None:
+            silver.load_case_batches(spark, landed_rows(spark, schemas.CASE_FEED_COLUMNS, lake.landed_cases, new), aliases, lake)
     with _stage("loading vaccinations into silver"):
-        doses = spark.read.schema(schemas.VACCINATION_FEED).parquet(lake.vaccination_bronze).select(*schemas.VACCINATION_FEED.names)
-        silver.load_vaccination_batches(spark, silver.pending_rows(doses, lake.vaccination_audit), aliases, lake)
+        new = silver.unread_batches(spark, lake.vaccination_bronze, lake.vaccination_silver)
+        if new is not None:
+            doses = stored_rows(spark, lake.vaccination_bronze, schemas.VACCINATION_FEED, new)
+            silver.load_vaccination_batches(spark, doses, aliases, lake)
     with _stage("publishing views"):
         publish_silver_views(spark, lake)
 

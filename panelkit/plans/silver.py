@@ -1,36 +1,31 @@
 """The daily batch load: bronze delivery rows to clean silver tables.
 
-Stages, in order: standardise locations, parse dates, coerce counts and flag
-the first failing rule; write the cleaned rows once; from these derive the
-quarantine table, the silver months and an audit row per delivered batch.
-
-The cleaned table only grows.  Every load adds its rows under a new ``load``
-name, and a small table of loads says which months each batch reported on.
-The last load of a batch holds: a batch delivered again, corrected, replaces
-its earlier rows, those it no longer has included.  Writing the loads is what
-makes a load count, so rows of a load that broke off before are never read.
-
-Silver is partitioned by report month.  A load rebuilds the months that its
-batches report on, or did in an earlier load, from the cleaned rows: per
-(location, date) the greatest (batch_id, line_no) wins.  Loading the same
-batches again, or in another order, gives the same table.
-
-Bronze, rejects and audit rows are partitioned by ``load_month``, the month a
-batch began arriving, rather than one folder per batch: a backfill of years of
-daily files writes a few dozen folders, not one per file.  A load replaces the
-rejects and audit rows of the batches it carries.
+A silver table is a folder of three parts:
+
+- ``rows``: every delivered row, cleaned, under the load that brought it.  Rows that
+  cannot be loaded lie apart, with the first failing rule: they are the quarantine.
+- ``latest``: per report month, the winning row of every (location, date): the greatest
+  (batch_id, line_no).  A load rebuilds the months that its batches report on, or did
+  in an earlier load, in a folder of its own and leaves the ones before it as they are.
+- ``loads``: one line per batch of a load, with its counts and the months it rebuilt:
+  the audit table.
+
+The lines of a load are written last, as one file.  They alone make it count: they say which
+load holds a batch's rows and a month's latest rows, so a reader sees the table as
+it was before the load or after it, and a load that broke off is never read.  A batch
+delivered again, corrected, replaces all that it brought before.  Loading the same
+batches again, or in another order, gives the same table.  One load runs at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from panelkit import defaults, schemas
 from panelkit.operators.quality import (
@@ -38,7 +33,7 @@ from panelkit.operators.quality import (
     flag_case_rows,
     flag_vaccination_rows,
 )
-from panelkit.session import ensure_checkpoint_dir
+from panelkit.sources.bronze import held_files
 from panelkit.sources.tables import read_if_present
 
 _log = logging.getLogger(__name__)
@@ -54,6 +49,11 @@ VACCINATION_SILVER_COLUMNS = [
 REJECT_COLUMNS = ["source_file", "line_no", "batch_id", "location", "date", "reason"]
 AUDIT_COLUMNS = ["batch_id", "source_file", "rows_in", "rows_rejected", "rows_kept", "status"]
 
+# The folder, in place of a report month, of rows that cannot be loaded.
+_QUARANTINE = "quarantine"
+# Columns of the cleaned rows that silver doesn't have.
+_WORKING_COLUMNS = ("source_file", "raw_location", "raw_date", "reason", "load")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -76,14 +76,6 @@ class Lake:
     def landed_cases(self) -> str:
         return self.path("bronze/landed_cases")
 
-    @property
-    def case_cleaned(self) -> str:
-        return self.path("cleaned/cases")
-
-    @property
-    def vaccination_cleaned(self) -> str:
-        return self.path("cleaned/vaccinations")
-
     @property
     def case_history(self) -> str:
         return self.path("history/cases")
@@ -104,60 +96,10 @@ class Lake:
     def vaccination_rejects(self) -> str:
         return self.path("quarantine/vaccinations")
 
-    @property
-    def case_audit(self) -> str:
-        return self.path("audit/cases")
-
-    @property
-    def vaccination_audit(self) -> str:
-        return self.path("audit/vaccinations")
-
     def checkpoint(self, name: str) -> str:
         return self.path(f"_checkpoints/{name}")
 
 
-def batch_months(feed: DataFrame) -> DataFrame:
-    """One row per delivered batch: ``batch_id`` and ``load_month``, the month its first row arrived.
-
-    A grouped minimum, combined map-side, so the shuffle carries one row per
-    batch and task whatever the size of a batch.
-    """
-    return feed.groupBy("batch_id").agg(
-        F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month")
-    )
-
-
-def rejected_rows(flagged: DataFrame, months: DataFrame) -> DataFrame:
-    """Rejected delivery rows with their raw location and date text, the first failing rule
-    and the ``load_month`` of their batch (from ``batch_months``)."""
-    rejected = flagged.where(F.col("reason").isNotNull()).select(
-        "source_file", "line_no", "batch_id",
-        F.col("raw_location").alias("location"), F.col("raw_date").alias("date"), "reason",
-    )
-    return rejected.join(months, "batch_id").select(*REJECT_COLUMNS, "load_month")
-
-
-def quarantine_rows(flagged: DataFrame, months: DataFrame) -> DataFrame:
-    """Rows to write to the quarantine table for the loaded batches of ``months``.
-
-    The rejected rows, plus one check row per loaded batch with a NULL
-    ``reason`` (and NULL file, line, location and date).  The check row
-    records that the batch was checked even when nothing was rejected, and it
-    makes a rerun rewrite the batch's month, so rejects that a corrected
-    delivery no longer has are replaced.  Readers keep rows with a reason.
-    """
-    checked = months.select(
-        F.lit(None).cast("string").alias("source_file"),
-        F.lit(None).cast("long").alias("line_no"),
-        "batch_id",
-        F.lit(None).cast("string").alias("location"),
-        F.lit(None).cast("string").alias("date"),
-        F.lit(None).cast("string").alias("reason"),
-        "load_month",
-    )
-    return rejected_rows(flagged, months).unionByName(checked)
-
-
 def accepted() -> Column:
     """True for rows that passed every cleansing rule."""
     return F.col("reason").isNull()
@@ -205,153 +147,118 @@ def case_history(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def with_month(df: DataFrame) -> DataFrame:
-    """Add the ``month`` partition column (``yyyy-MM`` of the report date)."""
-    return df.withColumn("month", F.date_format("date", "yyyy-MM"))
+def read_loads(spark: SparkSession, table: str) -> DataFrame:
+    """The lines of all loads of a silver table."""
+    loads = read_if_present(spark, f"{table}/loads", schemas.LOADS)
+    return loads if loads is not None else spark.createDataFrame([], schemas.LOADS)
 
 
-def add_cleaned_rows(spark: SparkSession, flagged: DataFrame, columns: Sequence[str], path: str) -> DataFrame:
-    """Write one load's cleaned rows, rejected ones included, and return them read back.
+def newest_lines(loads: DataFrame) -> DataFrame:
+    """The last line of every batch."""
+    rest = [c for c in loads.columns if c not in ("batch_id", "load")]
+    return deduplicate_latest(loads, ["batch_id"], order=["load"]).select("batch_id", "load", *rest)
 
-    ``columns`` are the silver columns.  ``path`` gets the rows and ``<path>_loads``
-    one row per batch and report month of this load.
-    """
-    cleaned = with_month(flagged.withColumn("date", F.col("report_date"))).select(
-        *columns, "line_no", "source_file", "arrived_at", "raw_location", "raw_date", "reason", "month"
-    )
-    loads = read_if_present(spark, f"{path}_loads", schemas.LOADS)
-    last = loads.agg(F.max("load")).first()[0] if loads is not None else None
-    number = int(last.split("-")[0]) + 1 if last else 1
-    load = f"{number:012d}-{uuid.uuid4().hex}"
-    stored = cleaned.withColumn("load", F.lit(load))
+
+def current_rows(spark: SparkSession, table: str, schema: StructType, loads: DataFrame) -> DataFrame:
+    """The cleaned rows, quarantined ones included, of every batch's last finished load."""
+    rows = read_if_present(spark, f"{table}/rows", schema)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    current = newest_lines(loads.where("status != 'failed'")).where("status != 'withdrawn'")
+    return rows.join(current.select("batch_id", "load"), ["batch_id", "load"], "left_semi").select(*schema.names)
+
+
+def add_cleaned_rows(flagged: DataFrame, schema: StructType, table: str, load: str) -> DataFrame:
+    """Write one load's cleaned rows and return its lines: counts and report months of every batch."""
+    month = F.when(accepted(), F.date_format("report_date", "yyyy-MM")).otherwise(_QUARANTINE)
+    cleaned = flagged.withColumns({"date": F.col("report_date"), "month": month, "load": F.lit(load)}).select(*schema.names)
     # Rebalancing gives each task few months and splits a large month over many tasks.
-    stored.hint("rebalance", "month").write.mode("append").partitionBy("load", "month").parquet(path)
-    added = spark.read.schema(stored.schema).parquet(path).where(F.col("load") == load)
-    added.select("batch_id", "month", "load").distinct().coalesce(1).write.mode("append").parquet(f"{path}_loads")
-    return added
+    cleaned.hint("rebalance", "month").write.mode("append").partitionBy("load", "month").parquet(f"{table}/rows")
+    added = read_if_present(cleaned.sparkSession, f"{table}/rows/load={load}", StructType([f for f in schema if f.name != "load"]))
+    if added is None:  # a load without rows makes no folder
+        return cleaned.sparkSession.createDataFrame([], schemas.LOADS)
+    rejected = F.count("reason")
+    return added.groupBy("batch_id").agg(
+        F.max("source_file").alias("source_file"),
+        F.count(F.lit(1)).alias("rows_in"),
+        rejected.alias("rows_rejected"),
+        F.when(rejected == 0, "ok").otherwise("partial").alias("status"),
+        F.collect_set(F.when(accepted(), F.col("month"))).alias("months"),
+        F.lit(load).alias("load"),
+    )
 
 
-def rebuild_silver_months(spark: SparkSession, added: DataFrame, cleaned_path: str, silver_path: str, columns: Sequence[str]) -> None:
-    """Rebuild the silver months that the batches of ``added`` report on, now or in an earlier load.
+def finish_load(spark: SparkSession, lines: DataFrame, schema: StructType, table: str, load: str) -> None:
+    """Rebuild the months that the batches of ``lines`` report on, now or in an earlier load, then add the lines.
 
     The months are listed on the driver, so that only their folders are read; the
     calendar bounds their number.  Each rebuilt month also gets one row without a
-    location, which readers leave out: a month that a correction has emptied is
-    overwritten too.
+    location, which readers leave out: a month that a correction has emptied needs a folder too.
     """
-    loads = spark.read.schema(schemas.LOADS).parquet(f"{cleaned_path}_loads")
-    touched = loads.join(added.select("batch_id").distinct(), "batch_id", "left_semi")
-    months = [r["month"] for r in touched.where("month is not null").select("month").distinct().collect()]
-    newest = loads.groupBy("batch_id").agg(F.max("load").alias("load"))
-    rows = (
-        spark.read.schema(added.schema).parquet(cleaned_path)
-        .where(F.col("month").isin(months) & accepted())
-        .join(newest, ["batch_id", "load"], "left_semi")
-        .select(*columns, "line_no", "month")
-    )
-    latest = deduplicate_latest(rows, ["location", "date"]).select(*rows.columns)
-    marks = spark.createDataFrame([(m,) for m in months], "month string")
-    (
-        latest.unionByName(marks, allowMissingColumns=True)
-        .hint("rebalance", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(silver_path)
-    )
+    loads = read_loads(spark, table)
+    before = newest_lines(loads.where("status != 'failed'")).select("batch_id", F.col("months").alias("_before"))
+    months = F.array_union("months", F.coalesce("_before", F.array().cast("array<string>")))
+    lines = lines.join(before, "batch_id", "left").withColumn("months", months).select(*schemas.LOADS.names).persist()
+    touched = [r["month"] for r in lines.select(F.explode("months").alias("month")).distinct().collect()]
+    rows = current_rows(spark, table, schema, loads.unionByName(lines)).where(F.col("month").isin(touched))
+    # Of equal deliveries the largest counts win, so text comes last.
+    columns = sorted((c for c in schema.names if c not in _WORKING_COLUMNS), key=lambda c: schema[c].dataType == StringType())
+    latest = deduplicate_latest(rows.select(*columns), ["location", "date"]).select(*columns)
+    marks = spark.createDataFrame([(month,) for month in [*touched, _QUARANTINE]], "month string")
+    latest = latest.unionByName(marks, allowMissingColumns=True).withColumn("load", F.lit(load)).hint("rebalance", "month")
+    latest.write.mode("append").partitionBy("load", "month").parquet(f"{table}/latest")
+    lines.repartition(1).write.mode("append").parquet(f"{table}/loads")
+    lines.unpersist()
+    _remove_replaced(spark, table, load)
+
+
+# The loads that this process has written and not removed, by table.
+_own_loads: dict[str, list[str]] = {}
+
+
+def _remove_replaced(spark: SparkSession, table: str, load: str) -> None:
+    """Remove those of this process's loads that the table no longer names.
+
+    The load before the last stays, for readers that began before the last was finished.
+    """
+    own = _own_loads.setdefault(table, [])
+    own.append(load)
+    if len(own) < 3:
+        return
+    loads = read_loads(spark, table).where("status != 'failed'")
+    named = newest_lines(loads).select("load").union(month_loads(loads).select("load")).where(F.col("load") >= own[0])
+    kept = {r["load"] for r in named.distinct().collect()} | set(own[-2:])
+    for old in [name for name in own if name not in kept]:
+        for part in ("rows", "latest"):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/{part}/load={old}")
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        own.remove(old)
 
 
-def _write_months(df: DataFrame, path: str, mode: str) -> None:
-    """Write ``load_month`` partitions; rows are range-partitioned so each task writes few months.
+def month_loads(loads: DataFrame) -> DataFrame:
+    """The load that holds each month's latest rows: ``month`` and ``load``."""
+    return loads.select(F.explode("months").alias("month"), "load").groupBy("month").agg(F.max("load").alias("load"))
 
-    Delivery rows range on ``line_no`` as well, so one very large batch is
-    written by many tasks rather than one.
-    """
-    keys = ["load_month", "batch_id", *(["line_no"] if "line_no" in df.columns else [])]
-    writer = df.repartitionByRange(*keys).write.mode(mode)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("load_month").parquet(path)
 
+def read_latest(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The latest rows of a silver table as it is now; later loads don't change what this returns."""
+    folders = [f"{table}/latest/load={r['load']}/month={r['month']}" for r in month_loads(read_loads(spark, table)).collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders).where("location is not null")
 
-def append_files(rows: DataFrame, path: str, file_column: str) -> None:
-    """Add landed files to a ``load_month``-partitioned table, each exactly once.
 
-    The file is the unit of replay, since a batch may arrive in several files and
-    micro-batches.  Every row keeps a digest of all rows of its file
-    (``delivery``); a file whose digest the table already holds is a replay
-    or a copy under another name and is skipped.  Rows lie in the month they arrived.
-    """
-    spark = rows.sparkSession
-    columns = [c for c in rows.columns if c != file_column or c == "source_file"]
-    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
-    files = rows.groupBy(F.col(file_column).alias("_file")).agg(
-        F.concat_ws(":", F.count(F.lit(1)), F.sum(row_hash), F.bit_xor(F.xxhash64(F.lit(1), *columns))).alias("delivery")
-    )
-    files = files.groupBy("delivery").agg(F.min("_file").alias("_file"))
-    month = F.date_format("arrived_at", "yyyy-MM")
-    held = read_if_present(spark, path, StructType().add("delivery", "string").add("load_month", "string"))
-    if held is not None:
-        months = rows.select(month.alias("load_month")).distinct()
-        held = held.join(months, "load_month", "left_semi").select("delivery")
-        files = files.join(held, "delivery", "left_anti")
-    fresh = rows.join(files, rows[file_column].eqNullSafe(files["_file"])).select(*columns, "delivery", month.alias("load_month"))
-    _write_months(fresh, path, "append")
-
-
-def replace_batches(spark: SparkSession, rows: DataFrame, months: DataFrame, path: str) -> None:
-    """Write ``rows`` into a ``load_month``-partitioned table, replacing the loaded batches' rows.
-
-    ``months`` holds every loaded batch with its ``load_month`` (a batch may
-    have no rows here, for instance no rejects).  The existing rows of the
-    affected months that belong to other batches are kept; those of the
-    loaded batches are dropped and ``rows`` take their place.  Loading the
-    same batches again therefore gives the same table.  When earlier rows are
-    read back, the union is checkpointed to the shared checkpoint folder first
-    so the overwrite never reads the files it replaces.
-    """
-    merged = rows
-    current = read_if_present(spark, path, rows.schema)
-    if current is not None:
-        affected = months.select("load_month").distinct()
-        others = (
-            current.join(affected, "load_month", "left_semi")
-            .join(months.select("batch_id"), "batch_id", "left_anti")
-            .select(*rows.columns)
-        )
-        ensure_checkpoint_dir(spark)
-        merged = rows.unionByName(others).checkpoint(eager=True)
-    _write_months(merged, path, "overwrite")
-
-
-def batch_audit(rows: DataFrame, stage: str) -> DataFrame:
-    """One audit row per delivered batch: cleaned rows read and rejected.
-
-    ``rows_kept`` is left null: later loads change it, so ``audit_table``
-    counts it from silver; ``status`` is ``ok`` when nothing was rejected, else ``partial``;
-    ``load_month`` is the month the batch's first row arrived.
-    """
-    read = rows.groupBy("batch_id").agg(
-        F.max("source_file").alias("source_file"),
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count("reason").alias("rows_rejected"),
-        F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month"),
-    )
-    return read.select(
-        "batch_id",
-        "source_file",
-        F.lit(stage).alias("stage"),
-        "rows_in",
-        "rows_rejected",
-        F.lit(None).cast("long").alias("rows_kept"),
-        F.when(F.col("rows_rejected") == 0, F.lit("ok")).otherwise(F.lit("partial")).alias("status"),
-        "load_month",
-    )
+def create_tables(spark: SparkSession, lake: Lake) -> None:
+    """Create those silver tables that nothing was loaded into yet, without rows."""
+    for table, schema in ((lake.case_silver, schemas.CASE_CLEANED), (lake.vaccination_silver, schemas.VACCINATION_CLEANED)):
+        if read_if_present(spark, f"{table}/latest", schema) is None:
+            finish_load(spark, spark.createDataFrame([], schemas.LOADS), schema, table, _next_load(spark, table))
 
 
-def read_silver(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of a silver table, read with its explicit schema."""
-    return spark.read.schema(schema).parquet(path).where("location is not null")
+def _next_load(spark: SparkSession, table: str) -> str:
+    """A name that sorts after those of all loads so far."""
+    last = read_loads(spark, table).agg(F.max("load")).first()[0]
+    return f"{int(last.split('-')[0]) + 1 if last else 1:012d}-{uuid.uuid4().hex}"
 
 
 def load_case_batches(spark: SparkSession, feed: DataFrame, aliases: DataFrame, lake: Lake) -> None:
@@ -360,109 +267,101 @@ def load_case_batches(spark: SparkSession, feed: DataFrame, aliases: DataFrame,
     ``feed`` holds its batches whole: they replace what earlier loads of them brought.
     """
     flagged = flag_case_rows(feed, aliases, defaults.CASE_COUNT_COLUMNS)
-    _load_batches(
-        spark, feed, flagged, CASE_SILVER_COLUMNS, lake.case_cleaned,
-        lake.case_silver, lake.case_rejects, lake.case_audit, "case_silver",
-    )
+    _load_batches(spark, feed, flagged, schemas.CASE_CLEANED, lake.case_silver)
 
 
-def load_vaccination_batches(
-    spark: SparkSession, feed: DataFrame, aliases: DataFrame, lake: Lake
-) -> None:
+def load_vaccination_batches(spark: SparkSession, feed: DataFrame, aliases: DataFrame, lake: Lake) -> None:
     """Load delivered vaccination rows into silver, quarantine and audit (one batch load)."""
     flagged = flag_vaccination_rows(feed, aliases, defaults.VACCINATION_COUNT_COLUMNS)
-    _load_batches(
-        spark, feed, flagged, VACCINATION_SILVER_COLUMNS, lake.vaccination_cleaned,
-        lake.vaccination_silver, lake.vaccination_rejects, lake.vaccination_audit,
-        "vaccination_silver",
-    )
+    _load_batches(spark, feed, flagged, schemas.VACCINATION_CLEANED, lake.vaccination_silver)
 
 
-def _load_batches(
-    spark: SparkSession,
-    feed: DataFrame,
-    flagged: DataFrame,
-    columns: Sequence[str],
-    cleaned_path: str,
-    silver_path: str,
-    rejects_path: str,
-    audit_path: str,
-    stage: str,
-) -> None:
+def _load_batches(spark: SparkSession, feed: DataFrame, flagged: DataFrame, schema: StructType, table: str) -> None:
+    load = _next_load(spark, table)
     try:
-        added = add_cleaned_rows(spark, flagged, columns, cleaned_path)
-        months = batch_months(added)
-        replace_batches(spark, quarantine_rows(added, months), months, rejects_path)
-        rebuild_silver_months(spark, added, cleaned_path, silver_path, columns)
+        finish_load(spark, add_cleaned_rows(flagged, schema, table, load), schema, table, load)
     except Exception:
-        _record_failure(spark, feed, batch_months(feed), audit_path, stage)
+        _record_failure(feed, table, load)
         raise
-    replace_batches(spark, batch_audit(added, stage), months, audit_path)
 
 
-def failed_audit(feed: DataFrame, stage: str) -> DataFrame:
-    """Audit rows of batches whose load failed: rows read, nothing counted as rejected or kept."""
-    read = feed.groupBy("batch_id").agg(
-        F.max("source_file").alias("source_file"),
-        F.count(F.lit(1)).alias("rows_in"),
-        F.date_format(F.min("arrived_at"), "yyyy-MM").alias("load_month"),
-    )
-    return read.select(
-        "batch_id", "source_file", F.lit(stage).alias("stage"), "rows_in",
-        F.lit(None).cast("long").alias("rows_rejected"), F.lit(0).cast("long").alias("rows_kept"),
-        F.lit("failed").alias("status"), "load_month",
-    )
-
-
-def _record_failure(spark: SparkSession, feed: DataFrame, months: DataFrame, audit_path: str, stage: str) -> None:
-    """Write ``failed`` audit rows for the batches of a load that raised.
+def _record_failure(feed: DataFrame, table: str, load: str) -> None:
+    """Write ``failed`` lines for the batches of a load that raised.
 
     The load's own error is what the caller re-raises; if the feed itself
-    cannot be read, no audit row can be written and that is logged instead.
+    cannot be read, no line can be written and that is logged instead.
     """
+    nothing = {"rows_rejected": F.lit(None).cast("long"), "status": F.lit("failed"), "months": F.array().cast("array<string>")}
+    lines = feed.groupBy("batch_id").agg(F.max("source_file").alias("source_file"), F.count(F.lit(1)).alias("rows_in"))
     try:
-        replace_batches(spark, failed_audit(feed, stage), months, audit_path)
+        lines.withColumns({**nothing, "load": F.lit(load)}).repartition(1).write.mode("append").parquet(f"{table}/loads")
     except Exception as err:
-        _log.warning("could not record the failed %s load in the audit table: %s", stage, err)
+        _log.warning("could not record the failed load of %s: %s", table, err)
+
+
+def unread_batches(spark: SparkSession, bronze: str, table: str) -> DataFrame | None:
+    """The files of every batch of a bronze table that no finished load of the silver table has read whole.
+
+    The lists of files and of loads say which those are: batches that a broken-off
+    load left behind, and batches that got more rows.  No delivered row is read.
+    """
+    files = held_files(spark, bronze)
+    finished = newest_lines(read_loads(spark, table).where("status != 'failed'")).select("batch_id", F.col("rows_in").alias("rows"))
+    held = files.groupBy("batch_id").agg(F.sum("rows").alias("rows")).where("rows > 0")
+    unread = files.join(held.join(finished, ["batch_id", "rows"], "left_anti"), "batch_id", "left_semi")
+    return None if unread.isEmpty() else unread
 
 
-def pending_rows(bronze: DataFrame, audit_path: str) -> DataFrame:
-    """The bronze rows of every batch that no finished load has read whole.
+def withdraw_case_batches(spark: SparkSession, batches: DataFrame, lake: Lake) -> DataFrame:
+    """Take delivered batches (``batch_id``) back out of the silver case table.
 
-    A batch is done when its audit row counts as many rows as bronze holds, so a
-    load that broke off is made up for, and a batch that got more rows loads again.
+    Returns the days whose silver row came from one of them, with what the other
+    batches say instead.  Their lines in the audit table become ``withdrawn``, and later loads
+    leave them out until they are loaded again.
     """
-    held = bronze.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_in"))
-    audit = read_if_present(bronze.sparkSession, audit_path, schemas.AUDIT)
-    if audit is not None:
-        held = held.join(audit.where("status != 'failed'"), ["batch_id", "rows_in"], "left_anti")
-    return bronze.join(held.select("batch_id"), "batch_id", "left_semi").select(*bronze.columns)
+    table = lake.case_silver
+    before = read_latest(spark, table, schemas.CASE_SILVER)
+    load = _next_load(spark, table)
+    lines = newest_lines(read_loads(spark, table).where("status != 'failed'"))
+    lines = lines.join(batches.select("batch_id").distinct(), "batch_id", "left_semi").where("status != 'withdrawn'")
+    lines = lines.withColumns({"status": F.lit("withdrawn"), "load": F.lit(load)})
+    finish_load(spark, lines, schemas.CASE_CLEANED, table, load)
+    now = read_latest(spark, table, schemas.CASE_SILVER).withColumnRenamed("batch_id", "restored_batch")
+    lost = before.join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
+    return lost.select("location", "date", F.col("batch_id").alias("withdrawn_batch")).join(now, ["location", "date"], "left").select(
+        "location", "date",
+        F.when(F.col("restored_batch").isNull(), "removed").otherwise("restored").alias("action"),
+        "withdrawn_batch", "restored_batch", *defaults.CASE_COUNT_COLUMNS,
+    )
 
 
 def case_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver case table with its published columns."""
-    return read_silver(spark, lake.case_silver, schemas.CASE_SILVER).select(*CASE_SILVER_COLUMNS)
+    return read_latest(spark, lake.case_silver, schemas.CASE_SILVER).select(*CASE_SILVER_COLUMNS)
 
 
 def vaccination_silver(spark: SparkSession, lake: Lake) -> DataFrame:
     """The silver vaccination table with its published columns."""
-    return read_silver(spark, lake.vaccination_silver, schemas.VACCINATION_SILVER).select(
-        *VACCINATION_SILVER_COLUMNS
-    )
+    return read_latest(spark, lake.vaccination_silver, schemas.VACCINATION_SILVER).select(*VACCINATION_SILVER_COLUMNS)
 
 
-def audit_table(spark: SparkSession, path: str, silver_path: str) -> DataFrame:
-    """The audit rows of every loaded batch, with the silver rows that stem from it now."""
-    rows = spark.read.schema(schemas.AUDIT).parquet(path).drop("rows_kept")
-    silver = read_if_present(spark, silver_path, StructType().add("batch_id", "long"))  # null in marker rows
-    if silver is None:
-        return rows.withColumn("rows_kept", F.lit(0).cast("long")).select(*AUDIT_COLUMNS)
+def audit_table(spark: SparkSession, table: str) -> DataFrame:
+    """Per delivered batch: rows read and rejected by its last load, and silver rows that stem from it now."""
+    silver = read_latest(spark, table, StructType().add("batch_id", "long").add("location", "string"))
     kept = silver.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows_kept"))
-    counted = rows.join(kept, "batch_id", "left")
+    counted = newest_lines(read_loads(spark, table)).join(kept, "batch_id", "left")
     return counted.withColumn("rows_kept", F.coalesce("rows_kept", F.lit(0)).cast("long")).select(*AUDIT_COLUMNS)
 
 
-def rejects_table(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined rows of every loaded batch."""
-    rows = spark.read.schema(schemas.REJECTS).parquet(path)
-    return rows.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+def rejected_rows(flagged: DataFrame) -> DataFrame:
+    """Delivery rows that cannot be loaded, with their raw location and date text and the first failing rule."""
+    return flagged.where(F.col("reason").isNotNull()).select(
+        "source_file", "line_no", "batch_id", F.col("raw_location").alias("location"), F.col("raw_date").alias("date"), "reason"
+    )
+
+
+def rejects_table(spark: SparkSession, table: str) -> DataFrame:
+    """The quarantined rows of every loaded batch of a silver table."""
+    schema = StructType([f for f in schemas.CASE_CLEANED if f.name in {*REJECT_COLUMNS, *_WORKING_COLUMNS, "month"}])
+    rows = current_rows(spark, table, schema, read_loads(spark, table))
+    return rejected_rows(rows.where(F.col("month") == _QUARANTINE))

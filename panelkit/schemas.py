@@ -8,6 +8,7 @@ fails loudly instead of silently changing results.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -77,18 +78,13 @@ VACCINATION_SILVER = _schema(
     ("people_vaccinated_per_hundred", F64), ("batch_id", L), ("line_no", L), ("month", S),
 )
 
-# Which report months each load of a batch brought rows for.
-LOADS = _schema(("batch_id", L), ("month", S), ("load", S))
+# Every cleaned row of a silver table's loads, quarantined ones included.
+_CLEANING = (("source_file", S), ("raw_location", S), ("raw_date", S), ("reason", S), ("load", S))
+CASE_CLEANED = StructType([*CASE_SILVER, *_schema(*_CLEANING)])
+VACCINATION_CLEANED = StructType([*VACCINATION_SILVER, *_schema(*_CLEANING)])
 
-# Rows refused by validation, with the first failing rule; partitioned by the
-# month the row's batch arrived.
-REJECTS = _schema(
-    ("source_file", S), ("line_no", L), ("batch_id", L), ("location", S), ("date", S), ("reason", S),
-    ("load_month", S),
-)
-
-# One row per delivered batch and load stage; partitioned by the month the batch arrived.
-AUDIT = _schema(
-    ("batch_id", L), ("source_file", S), ("stage", S), ("rows_in", L), ("rows_rejected", L),
-    ("rows_kept", L), ("status", S), ("load_month", S),
+# One line per batch of a load: its counts and the report months that the load rebuilt.
+LOADS = _schema(
+    ("batch_id", L), ("source_file", S), ("rows_in", L), ("rows_rejected", L), ("status", S),
+    ("months", ArrayType(S)), ("load", S),
 )

@@ -7,13 +7,11 @@ it is empty (``empty_file``) or its header differs from the expected columns
 (``bad_header``; letter case, a byte-order mark and CRLF line ends are no difference),
 a line when it has another number of fields (``bad_fields``).  Blank lines are left out.
 
-A file is known by its ``file_id``.  Every write is a load of its own, and a file counts
-once the list of files names its load: what a broken-off write left behind is never read.
+A file is known by its ``file_id``.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelkit import schemas
+from panelkit.sources.bronze import add_files, held_files, stored_rows
 from panelkit.sources.deliveries import text_schema
-from panelkit.sources.tables import read_if_present
 
-_FILES = StructType().add("file_id", "long").add("load", "string")
+_ACCEPTED = "line_no > 1 and reason is null"
 
 
 def landed_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,26 +59,19 @@ def landed_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def add_landed_files(files: DataFrame, columns: Sequence[str], path: str) -> None:
     """Add the lines of those files that the bronze table at ``path`` doesn't hold yet."""
     spark = files.sparkSession
-    fresh = files.dropDuplicates(["file_id"])
-    held = read_if_present(spark, f"{path}_files", _FILES)
-    if held is not None:
-        fresh = fresh.join(held, "file_id", "left_anti")
-    load = uuid.uuid4().hex
-    rows = landed_lines(fresh, columns).withColumn("load", F.lit(load))
-    rows.write.mode("append").partitionBy("load").parquet(path)
-    added = spark.read.schema(rows.schema).parquet(path).where((F.col("load") == load) & (F.col("line_no") == 1))
-    added.select(F.col("batch_id").alias("file_id"), "load").coalesce(1).write.mode("append").parquet(f"{path}_files")
-
-
-def _read_lines(spark: SparkSession, columns: Sequence[str], path: str) -> DataFrame:
-    schema = StructType([*schemas.DELIVERY, *text_schema([*columns, "reason", "line", "load"])])
-    loads = spark.read.schema(_FILES).parquet(f"{path}_files").select("load").distinct()
-    return spark.read.schema(schema).parquet(path).join(loads, "load", "left_semi").drop("load")
-
-
-def landed_rows(spark: SparkSession, columns: Sequence[str], path: str) -> DataFrame:
-    """The accepted rows of all landed files."""
-    return _read_lines(spark, columns, path).where("line_no > 1 and reason is null").drop("reason", "line")
+    held = held_files(spark, path).select(F.col("file").cast("long").alias("file_id")).distinct()
+    fresh = files.dropDuplicates(["file_id"]).join(held, "file_id", "left_anti")
+    lines = landed_lines(fresh, columns).withColumn("file", F.col("batch_id"))
+    add_files(lines, path, "file", F.expr(_ACCEPTED))
+
+
+def _read_lines(spark: SparkSession, columns: Sequence[str], path: str, files: DataFrame | None = None) -> DataFrame:
+    return stored_rows(spark, path, StructType([*schemas.DELIVERY, *text_schema([*columns, "reason", "line"])]), files)
+
+
+def landed_rows(spark: SparkSession, columns: Sequence[str], path: str, files: DataFrame | None = None) -> DataFrame:
+    """The accepted rows of all landed files, or of those that ``files`` lists (see ``stored_rows``)."""
+    return _read_lines(spark, columns, path, files).where(_ACCEPTED).drop("reason", "line")
 
 
 def refused_lines(spark: SparkSession, columns: Sequence[str], path: str) -> DataFrame:

@@ -4,11 +4,11 @@ upsert of deliveries into silver.
 Deliveries are files landing in a folder.  A file stream source with an
 explicit all-text schema picks up each new file once; its checkpoint records
 which files were consumed, so a stop and restart resumes where it stopped.
-Each micro-batch is written with ``foreachBatch``, file by file: a file that
-bronze already holds (a micro-batch replayed after a failure or with a new
-checkpoint, or the same file under another name) is skipped, any other is
-appended.  A batch may thus come in several files and micro-batches, and
-identical lines inside a delivery stay repeated.
+Each micro-batch is written with ``foreachBatch`` as one load of the bronze table
+(``panelkit.sources.bronze``).  A file is known by its path, as in Spark's file source:
+one that bronze already holds (a micro-batch replayed after a failure or with a new
+checkpoint) is skipped, any other is added, whatever it holds.  A batch may thus
+come in several files and micro-batches, and equal lines and equal files stay repeated.
 
 Ordered running totals are not allowed on streams and a watermark would drop
 the late corrections this data carries, so only ingestion and the keyed
@@ -24,12 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from panelkit.plans.silver import (
-    Lake,
-    append_files,
-    load_case_batches,
-)
+from panelkit.plans.silver import Lake, load_case_batches, unread_batches
 from panelkit.schemas import CASE_FEED
+from panelkit.sources.bronze import add_files, stored_rows
 from panelkit.sources.deliveries import number_lines
 from panelkit.sources.landed import add_landed_files
 
@@ -67,11 +64,10 @@ def ingest_to_bronze(stream: DataFrame, bronze_path: str, checkpoint: str, name:
     """Append every delivered row to bronze exactly once, consuming all input available now.
 
     Rows are written as delivered: no trimming, parsing or de-duplication.
-    Bronze is partitioned by ``load_month``; see ``append_files``.
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        append_files(batch, bronze_path, "landed_file")
+        add_files(batch, bronze_path, "landed_file")
 
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 
@@ -91,7 +87,7 @@ def ingest_csv_to_bronze(
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        append_files(number_lines(batch, columns, batch_id), bronze_path, "source_file")
+        add_files(number_lines(batch, columns, batch_id), bronze_path, "source_file")
 
     return _run_until_caught_up(stream, write_batch, checkpoint, name)
 
@@ -110,20 +106,18 @@ def upsert_case_silver(
 ) -> StreamingQuery:
     """Clean each micro-batch of case deliveries and merge it into silver by key.
 
-    Each micro-batch goes to bronze first; then every batch it touched is loaded
-    whole from there, so a batch that comes in parts keeps all its rejects and
-    audit counts.  The load (``load_case_batches``) does the rest: flag rows,
-    replace the batches' quarantine rows, keep the newest version per
-    (location, date), merge it into the affected silver months with the
-    greatest ``(batch_id, line_no)`` winning, and write the batches' audit
-    rows.  The merge is a maximum, so arrival order, replays and restarts do
-    not change the final table.
+    Each micro-batch goes to bronze first; then every batch with new rows is loaded whole
+    from there (``unread_batches``), so a batch that comes in parts keeps all its rejects
+    and audit counts, and what a broken-off load left is made up for.  The greatest
+    ``(batch_id, line_no)`` wins, so arrival order, replays and restarts do not change
+    the final table.
     """
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        append_files(batch, lake.case_bronze, "landed_file")
-        bronze = batch.sparkSession.read.schema(CASE_FEED).parquet(lake.case_bronze).select(*CASE_FEED.names)
-        touched = batch.select("batch_id").distinct()
-        load_case_batches(batch.sparkSession, bronze.join(touched, "batch_id", "left_semi"), aliases, lake)
+        add_files(batch, lake.case_bronze, "landed_file")
+        spark = batch.sparkSession
+        new = unread_batches(spark, lake.case_bronze, lake.case_silver)
+        if new is not None:
+            load_case_batches(spark, stored_rows(spark, lake.case_bronze, CASE_FEED, new), aliases, lake)
 
     return _run_until_caught_up(stream, merge_batch, checkpoint, name)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import glob
 import io
 import os
 
@@ -125,8 +126,8 @@ def test_daily_runs_over_parts_equal_one_run(spark, aliases, scratch_dir):
         return [
             _sorted(df) for df in (
                 daily.silver_side_by_side(spark, lake),
-                silver.audit_table(spark, lake.case_audit, lake.case_silver),
-                silver.audit_table(spark, lake.vaccination_audit, lake.vaccination_silver),
+                silver.audit_table(spark, lake.case_silver),
+                silver.audit_table(spark, lake.vaccination_silver),
             )
         ]
 
@@ -140,6 +141,31 @@ def test_daily_runs_over_parts_equal_one_run(spark, aliases, scratch_dir):
     assert spark.table("view_vaccination_status").count() == 2
 
 
+def test_daily_run_starts_with_empty_tables(spark, aliases, scratch_dir):
+    """Nothing, then cases only, then doses too: the views exist from the first day and fill up."""
+    lake = silver.Lake(scratch_dir)
+    rows = []
+    for files, doses in (([], []), (FILES, []), (FILES, VACCINATIONS)):
+        daily.run_daily_load(
+            spark, spark.createDataFrame(files, schemas.LANDED_FILES), spark.createDataFrame(doses, schemas.VACCINATION_FEED), aliases, lake
+        )
+        views = ("view_vaccination_status", "view_doses_vs_case_trend", "view_half_dosed_mortality", "view_peak_death_outcomes")
+        rows.append((daily.silver_side_by_side(spark, lake).count(), *[spark.table(view).count() for view in views]))
+    assert rows == [(0, 0, 0, 0, 0), (3, 0, 0, 0, 0), (4, 2, 0, 0, 1)]
+
+
+def test_daily_run_without_new_files_reads_no_bronze_rows(spark, aliases, scratch_dir):
+    lake = silver.Lake(scratch_dir)
+    deliveries = spark.createDataFrame(FILES, schemas.LANDED_FILES), spark.createDataFrame(VACCINATIONS, schemas.VACCINATION_FEED)
+    daily.run_daily_load(spark, *deliveries, aliases, lake)
+    want = _sorted(daily.silver_side_by_side(spark, lake))
+    for table in (lake.landed_cases, lake.vaccination_bronze):
+        for file in glob.glob(f"{table}/load=*/*.parquet"):
+            os.truncate(file, 0)  # any read of the rows would fail
+    daily.run_daily_load(spark, *deliveries, aliases, lake)
+    assert _sorted(daily.silver_side_by_side(spark, lake)) == want
+
+
 def test_daily_run_makes_up_for_a_failed_one(spark, aliases, scratch_dir, monkeypatch):
     lake = silver.Lake(scratch_dir)
     files, doses = spark.createDataFrame(FILES, schemas.LANDED_FILES), spark.createDataFrame(VACCINATIONS, schemas.VACCINATION_FEED)
@@ -148,7 +174,7 @@ def test_daily_run_makes_up_for_a_failed_one(spark, aliases, scratch_dir, monkey
         raise RuntimeError("made-up failure")
 
     with monkeypatch.context() as broken:
-        broken.setattr(silver, "rebuild_silver_months", fail)
+        broken.setattr(silver, "finish_load", fail)
         with pytest.raises(RuntimeError, match="made-up failure"):
             daily.run_daily_load(spark, files, doses, aliases, lake)
     daily.run_daily_load(spark, files, doses, aliases, lake)

@@ -10,12 +10,16 @@ that is not a number.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit import schemas
+from panelkit import jobs, schemas
 from panelkit.plans import silver
+from panelkit.sources import bronze, tables
+from panelkit.sources.bronze import stored_rows
 from panelkit.streaming import ingest
 
 T = dt.datetime
@@ -52,8 +56,8 @@ def aliases(spark):
 def _tables(spark, lake: silver.Lake) -> dict[str, list[tuple]]:
     return {
         "silver": sorted(tuple(r) for r in silver.case_silver(spark, lake).collect()),
-        "rejects": sorted(tuple(r) for r in silver.rejects_table(spark, lake.case_rejects).collect()),
-        "audit": sorted(tuple(r) for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect()),
+        "rejects": sorted(tuple(r) for r in silver.rejects_table(spark, lake.case_silver).collect()),
+        "audit": sorted(tuple(r) for r in silver.audit_table(spark, lake.case_silver).collect()),
     }
 
 
@@ -107,13 +111,91 @@ def test_ingest_restart_and_replay_neither_lose_nor_add_rows(spark, scratch_dir)
     _deliver(spark, os.path.join(landing, "day2"), FEED_ROWS[4:])
     run()
     run()
-    # The first day delivered again under another name adds nothing.
+    assert _bronze(spark, lake) == sorted(FEED_ROWS)
+    # A file is known by its path: one with the same rows is another delivery.
     _deliver(spark, os.path.join(landing, "day1-again"), FEED_ROWS[:4])
     run()
+    assert _bronze(spark, lake) == sorted(FEED_ROWS + FEED_ROWS[:4])
 
-    bronze = spark.read.schema(schemas.CASE_FEED).parquet(lake.case_bronze)
-    got = sorted(tuple(r) for r in bronze.select(*[f.name for f in schemas.CASE_FEED.fields]).collect())
-    assert got == sorted(FEED_ROWS)
+
+def _bronze(spark, lake: silver.Lake) -> list[tuple]:
+    return sorted(tuple(r) for r in stored_rows(spark, lake.case_bronze, schemas.CASE_FEED).collect())
+
+
+def test_a_write_that_broke_off_is_made_up_for(spark, scratch_dir, monkeypatch):
+    """The write stops after its rows and before its list of files; half of its rows get lost too."""
+    landing, lake = os.path.join(scratch_dir, "landing"), silver.Lake(os.path.join(scratch_dir, "lake"))
+    for part, rows in enumerate((FEED_ROWS[:4], FEED_ROWS[4:], FEED_ROWS[:1], FEED_ROWS[:1])):
+        _deliver(spark, os.path.join(landing, str(part)), rows)
+
+    def run():
+        stream = ingest.read_delivery_stream(spark, landing, schemas.CASE_FEED, options={"recursiveFileLookup": "true"})
+        ingest.ingest_to_bronze(stream, lake.case_bronze, lake.checkpoint("bronze"))
+
+    def stop(*args):
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(bronze, "read_if_present", lambda spark, path, schema: stop() if "load=" in path else None)
+        with pytest.raises(Exception, match="made-up failure"):
+            run()
+    written = sorted(glob.glob(f"{lake.case_bronze}/load=*/*.parquet"))
+    assert written and _bronze(spark, lake) == []
+    os.truncate(written[0], 0)
+    run()
+    assert _bronze(spark, lake) == sorted(FEED_ROWS + FEED_ROWS[:1] * 2)
+
+
+def test_readers_see_the_table_before_or_after_a_load(spark, feed, aliases, scratch_dir, monkeypatch):
+    monkeypatch.setattr(silver, "_remove_replaced", lambda *args: None)
+    lake = silver.Lake(scratch_dir)
+    silver.load_case_batches(spark, feed.where("batch_id = 1"), aliases, lake)
+    before = silver.case_silver(spark, lake)
+    want = sorted(tuple(r) for r in before.collect())
+    silver.load_case_batches(spark, feed.where("batch_id > 1"), aliases, lake)
+    assert sorted(tuple(r) for r in before.collect()) == want
+    # A load whose lines are missing, as while it runs or after it broke off, changes nothing.
+    now = _tables(spark, lake)
+    lines = set(glob.glob(f"{lake.case_silver}/loads/*.parquet"))
+    silver.load_case_batches(spark, feed.where("batch_id = 1").withColumn("total_cases", F.lit("7")), aliases, lake)
+    assert _tables(spark, lake) != now
+    for added in set(glob.glob(f"{lake.case_silver}/loads/*.parquet")) - lines:
+        os.rename(added, os.path.join(scratch_dir, "unfinished"))
+    assert _tables(spark, lake) == now
+
+
+def test_reloads_take_the_space_of_a_few(spark, feed, aliases, scratch_dir):
+    lake = silver.Lake(scratch_dir)
+    silver.load_case_batches(spark, feed, aliases, lake)
+    want = _tables(spark, lake)
+    for _ in range(6):
+        silver.load_case_batches(spark, feed.where("batch_id = 3"), aliases, lake)
+    assert _tables(spark, lake) == want
+    assert len(glob.glob(f"{lake.case_silver}/rows/load=*")) == 3  # the first, and the last two of batch 3
+
+
+def test_withdrawn_batches_leave_silver_until_loaded_again(spark, feed, aliases, scratch_dir):
+    lake = silver.Lake(os.path.join(scratch_dir, "lake"))
+    silver.load_case_batches(spark, feed, aliases, lake)
+    whole = _tables(spark, lake)["silver"]
+    batches = spark.createDataFrame([(2,), (3,)], "batch_id long")
+    gone = sorted((r["date"].day, r["action"], r["withdrawn_batch"], r["restored_batch"], r["total_cases"])
+                  for r in silver.withdraw_case_batches(spark, batches, lake).collect())
+    assert gone == [(29, "restored", 2, 1, 10), (31, "removed", 3, None, None)]
+    assert silver.withdraw_case_batches(spark, batches, lake).count() == 0
+    others = silver.Lake(os.path.join(scratch_dir, "others"))
+    silver.load_case_batches(spark, feed.where("batch_id = 1"), aliases, others)
+    assert _tables(spark, lake)["silver"] == _tables(spark, others)["silver"]
+    assert {r[0]: r[5] for r in _tables(spark, lake)["audit"]} == {1: "partial", 2: "withdrawn", 3: "withdrawn"}
+    # One by one, with a load between, it is the same; loaded again, they are back.
+    one_by_one = silver.Lake(os.path.join(scratch_dir, "one_by_one"))
+    silver.load_case_batches(spark, feed, aliases, one_by_one)
+    silver.withdraw_case_batches(spark, batches.where("batch_id = 3"), one_by_one)
+    silver.load_case_batches(spark, feed.where("batch_id = 1"), aliases, one_by_one)
+    silver.withdraw_case_batches(spark, batches.where("batch_id = 2"), one_by_one)
+    assert _tables(spark, one_by_one)["silver"] == _tables(spark, lake)["silver"]
+    silver.load_case_batches(spark, feed.where("batch_id > 1"), aliases, lake)
+    assert _tables(spark, lake)["silver"] == whole
 
 
 def test_a_batch_may_come_in_parts(spark, aliases, scratch_dir):
@@ -127,8 +209,7 @@ def test_a_batch_may_come_in_parts(spark, aliases, scratch_dir):
             spark, landing, schemas.CASE_FEED, options={"recursiveFileLookup": "true"}, max_files_per_trigger=1
         )
         ingest.upsert_case_silver(stream, aliases, lake, lake.checkpoint(run))
-    bronze = spark.read.schema(schemas.CASE_FEED).parquet(lake.case_bronze)
-    assert sorted(tuple(r) for r in bronze.drop("load_month").collect()) == sorted(FEED_ROWS)
+    assert _bronze(spark, lake) == sorted(FEED_ROWS)
     whole = silver.Lake(os.path.join(scratch_dir, "whole"))
     silver.load_case_batches(spark, spark.createDataFrame(FEED_ROWS, schemas.CASE_FEED), aliases, whole)
     assert _tables(spark, lake) == _tables(spark, whole)
@@ -162,11 +243,11 @@ def test_streaming_upsert_equals_batch_load(spark, aliases, scratch_dir):
     got = sorted(tuple(r) for r in silver.case_silver(spark, streamed).collect())
     want = sorted(tuple(r) for r in silver.case_silver(spark, batch).collect())
     assert got == want
-    got_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, streamed.case_rejects).collect())
-    want_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, batch.case_rejects).collect())
+    got_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, streamed.case_silver).collect())
+    want_rejects = sorted(tuple(r) for r in silver.rejects_table(spark, batch.case_silver).collect())
     assert got_rejects == want_rejects
-    got_audit = sorted(tuple(r) for r in silver.audit_table(spark, streamed.case_audit, streamed.case_silver).collect())
-    want_audit = sorted(tuple(r) for r in silver.audit_table(spark, batch.case_audit, batch.case_silver).collect())
+    got_audit = sorted(tuple(r) for r in silver.audit_table(spark, streamed.case_silver).collect())
+    want_audit = sorted(tuple(r) for r in silver.audit_table(spark, batch.case_silver).collect())
     assert got_audit == want_audit
 
 
@@ -189,7 +270,7 @@ def test_vaccination_load_checks_coverage_text(spark, aliases, scratch_dir):
     lake = silver.Lake(os.path.join(scratch_dir, "lake"))
     silver.load_vaccination_batches(spark, feed, aliases, lake)
     rejects = sorted((r["batch_id"], r["line_no"], r["reason"]) for r in
-                     silver.rejects_table(spark, lake.vaccination_rejects).collect())
+                     silver.rejects_table(spark, lake.vaccination_silver).collect())
     assert rejects == [(1, 3, "bad_number"), (2, 2, "bad_number")]
     rows = sorted((r["date"], r["total_vaccinations"], r["people_vaccinated_per_hundred"], r["batch_id"])
                   for r in silver.vaccination_silver(spark, lake).collect())
@@ -199,25 +280,23 @@ def test_vaccination_load_checks_coverage_text(spark, aliases, scratch_dir):
         (dt.date(2021, 3, 5), 1000, None, 2),
     ]
     audit = sorted((r["batch_id"], r["rows_in"], r["rows_rejected"], r["rows_kept"], r["status"])
-                   for r in silver.audit_table(spark, lake.vaccination_audit, lake.vaccination_silver).collect())
+                   for r in silver.audit_table(spark, lake.vaccination_silver).collect())
     assert audit == [(1, 3, 1, 1, "partial"), (2, 3, 1, 2, "partial")]
 
 
 def test_failed_load_is_audited_and_reraised(spark, feed, aliases, scratch_dir):
-    from pyspark.sql import functions as F
-
     lake = silver.Lake(os.path.join(scratch_dir, "lake"))
     # A made-up failure while the rows are cleaned.
     broken = aliases.withColumn("location", F.raise_error(F.lit("made-up failure")))
     with pytest.raises(Exception, match="made-up failure"):
         silver.load_case_batches(spark, feed, broken, lake)
     audit = sorted((r["batch_id"], r["rows_in"], r["rows_kept"], r["status"])
-                   for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect())
+                   for r in silver.audit_table(spark, lake.case_silver).collect())
     assert audit == [(1, 4, 0, "failed"), (2, 2, 0, "failed"), (3, 3, 0, "failed")]
 
     # The next successful load of the same batches replaces the failure rows.
     silver.load_case_batches(spark, feed, aliases, lake)
-    statuses = sorted(r["status"] for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect())
+    statuses = sorted(r["status"] for r in silver.audit_table(spark, lake.case_silver).collect())
     assert statuses == ["partial", "partial", "partial"]
 
 
@@ -228,9 +307,9 @@ def test_corrected_batch_replaces_its_rejects(spark, feed, aliases, scratch_dir)
     corrected = [r if not (r[2] == 3 and r[1] == 1) else r[:9] + ("11",) + r[10:] for r in FEED_ROWS if r[2] == 3]
     silver.load_case_batches(spark, spark.createDataFrame(corrected, schemas.CASE_FEED), aliases, lake)
     rejects = sorted((r["batch_id"], r["line_no"], r["reason"]) for r in
-                     silver.rejects_table(spark, lake.case_rejects).collect())
+                     silver.rejects_table(spark, lake.case_silver).collect())
     assert rejects == [(1, 3, "bad_location"), (1, 3, "bad_location"), (2, 2, "bad_date")]
-    audit = {r["batch_id"]: (r["rows_rejected"], r["status"]) for r in silver.audit_table(spark, lake.case_audit, lake.case_silver).collect()}
+    audit = {r["batch_id"]: (r["rows_rejected"], r["status"]) for r in silver.audit_table(spark, lake.case_silver).collect()}
     assert audit[3] == (0, "ok")
 
 
@@ -251,3 +330,18 @@ def test_corrected_batch_equals_a_fresh_build(spark, feed, aliases, scratch_dir)
     silver.load_case_batches(spark, spark.createDataFrame(others + corrected, schemas.CASE_FEED), aliases, fresh)
     assert _tables(spark, mended) == _tables(spark, fresh)
     assert [(r[3].day, r[5]) for r in _tables(spark, mended)["silver"]] == [(28, 10), (29, 1210), (31, 5)]
+
+
+def test_roll_back_of_the_last_delivery_by_default(spark, data_root, scratch_dir):
+    data_dir = os.path.join(data_root, "odd")
+    got = jobs.roll_back_delivery(spark, data_dir, lake_dir=scratch_dir).collect()
+    feed = tables.case_feed(spark, data_dir)
+    last = feed.agg(F.max(F.to_date("arrived_at"))).first()[0]
+    gone = feed.where(F.to_date("arrived_at") == last).select("batch_id").distinct()
+    aliases = tables.location_aliases(spark, data_dir)
+    before, after = (silver.latest_case_rows(rows, aliases) for rows in (feed, feed.join(gone, "batch_id", "left_anti")))
+    after = {(r["location"], r["date"]): r["batch_id"] for r in after.collect()}
+    lost = before.join(gone, "batch_id", "left_semi").collect()
+    assert lost and sorted((r["location"], r["date"], r["withdrawn_batch"], r["restored_batch"]) for r in got) == sorted(
+        (r["location"], r["date"], r["batch_id"], after.get((r["location"], r["date"]))) for r in lost
+    )

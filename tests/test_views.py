@@ -28,3 +28,27 @@ def test_publish_views_creates_every_view_with_its_rows(spark, data_root):
         assert published.columns == want.columns
         assert _rows(published) == _rows(want)
         assert counts[name] == len(_rows(want))
+
+
+def test_stored_panel_views_equal_the_analyses_and_the_scorecard_reads_them(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        scorecard = {r["country"]: r for r in jobs.cohort_scorecard(spark, data_dir).collect()}
+        later = spark.newSession()
+        for name in ("view_vaccination_status", "view_doses_vs_case_trend", "view_half_dosed_mortality", "view_peak_death_outcomes"):
+            want = getattr(jobs, name)(spark, data_dir)
+            stored = later.table(f"panels.{name}")
+            assert stored.columns == want.columns
+            assert _rows(stored) == _rows(want)
+        milestones = {r["location"]: r["date_50pct"] for r in jobs.coverage_milestones(spark, data_dir).collect()}
+        assert milestones == {country: r["date_50pct_people"] for country, r in scorecard.items()}
+        peaks = {r["country"]: r["peak_death_count"] for r in jobs.peak_death_outcomes(spark, data_dir).collect()}
+        assert peaks == {country: r["peak_death_count"] for country, r in scorecard.items()}
+
+
+def test_stored_panel_views_of_empty_panels(spark, data_root, scratch_dir):
+    for name in ("death_panel", "vaccination_panel"):
+        table = spark.read.parquet(os.path.join(data_root, "odd", f"{name}.parquet"))
+        table.where("date is null" if name == "death_panel" else "true").write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert jobs.cohort_scorecard(spark, scratch_dir).count() == 0
+    assert spark.table("panels.view_peak_death_outcomes").count() == 0
