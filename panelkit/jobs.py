@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelkit import defaults, schemas
 from panelkit.operators import quality
-from panelkit.plans import analyses, daily, dashboard, diagnostics, silver, stored_views, views
+from panelkit.plans import analyses, daily, dashboard, diagnostics, monitoring, silver, stored_views, views
 from panelkit.session import new_run_folder
 from panelkit.sources import bronze, landed, tables
 from panelkit.streaming import ingest
@@ -191,6 +191,26 @@ def fatality_by_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.fatality_by_coverage(tables.death_panel(spark, data_dir), tables.vaccination_panel(spark, data_dir))
 
 
+def regional_vaccination_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People vaccinated in each continent and the world by day, each country's last value counting."""
+    return monitoring.regional_vaccination_progress(*_panels(spark, data_dir))
+
+
+def reconcile_area_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published totals of the world and the continents beside the sum of their countries, by day."""
+    return monitoring.reconcile_area_totals(tables.death_panel(spark, data_dir))
+
+
+def case_waves(spark: SparkSession, data_dir: str, per_100k: int = 70, gap_days: int = 14) -> DataFrame:
+    """Every country's waves of infection: length, peak, deaths per case and coverage at the peak."""
+    return monitoring.case_waves(*_panels(spark, data_dir), per_100k, gap_days)
+
+
+def nowcast_cases(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """Expected final daily cases of the latest days, whose reports are still incomplete."""
+    return monitoring.nowcast_cases(tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), horizon)
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing report days in each location's case series."""
     return diagnostics.reporting_gaps(tables.death_panel(spark, data_dir))

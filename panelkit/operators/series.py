@@ -50,6 +50,16 @@ def daily_running_totals(
     )
 
 
+def step_changes(daily: DataFrame, by: Sequence[str], values: Sequence[str], order: str = "date") -> DataFrame:
+    """Replace each value by its change since the entity's last value that isn't NULL.
+
+    The running total of the changes of many entities is then the sum of each one's latest
+    value, whatever days they report on.  ``daily`` has one row per entity and day.
+    """
+    before = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return daily.withColumns({v: F.col(v) - F.coalesce(F.last(v, ignorenulls=True).over(before), F.lit(0)) for v in values})
+
+
 def cut_series(df: DataFrame, n: int, block_rows: int = 1_000_000) -> DataFrame:
     """Cut each location's rows into blocks of days for windows over ``n`` trailing rows.
 

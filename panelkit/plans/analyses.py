@@ -353,25 +353,32 @@ def coverage_milestones(
     return out.orderBy(F.asc_nulls_first(middle), F.asc("location"))
 
 
-def fatality_by_coverage(cases: DataFrame, vaccinations: DataFrame, steps: Iterable[int] = (0, 25, 50, 75)) -> DataFrame:
-    """Deaths per case of each continent's countries, by the share vaccinated at the time.
+def with_coverage(days: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Add ``coverage``, the share vaccinated last published for the location up to the row's ``date``.
 
-    A day's coverage is the last one published for its location up to that day.  Both
-    panels are first reduced to one row per location and day, so the calendar bounds
-    the rows of a window.  Days before any coverage form a group of their own.
+    The shares are first reduced to one row per location and day, so where ``days``
+    is reduced too, the calendar bounds the rows of a window.
     """
-    days = cases.where(F.col("continent").isNotNull()).groupBy("continent", "location", "date").agg(
-        F.count(F.lit(1)).alias("country_days"), F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths")
-    )
     share = F.col("people_vaccinated_per_hundred")
     published = vaccinations.where(share.isNotNull() & ~F.isnan(share) & F.col("location").isNotNull() & F.col("date").isNotNull())
     published = published.groupBy("location", "date").agg(F.max(share).alias("coverage"))
     so_far = Window.partitionBy("location").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    known = days.unionByName(published, allowMissingColumns=True).withColumn(
-        "coverage", F.last("coverage", ignorenulls=True).over(so_far)
+    known = days.withColumn("_wanted", F.lit(True)).unionByName(published, allowMissingColumns=True)
+    return known.withColumn("coverage", F.last("coverage", ignorenulls=True).over(so_far)).where("_wanted").drop("_wanted")
+
+
+def fatality_by_coverage(cases: DataFrame, vaccinations: DataFrame, steps: Iterable[int] = (0, 25, 50, 75)) -> DataFrame:
+    """Deaths per case of each continent's countries, by the share vaccinated at the time.
+
+    A day's coverage is the last one published for its location up to that day.
+    Days before any coverage form a group of their own.
+    """
+    days = cases.where(F.col("continent").isNotNull()).groupBy("continent", "location", "date").agg(
+        F.count(F.lit(1)).alias("country_days"), F.sum("new_cases").alias("cases"), F.sum("new_deaths").alias("deaths")
     )
+    known = with_coverage(days, vaccinations)
     reached = F.greatest(F.lit(None).cast("int"), *[F.when(F.col("coverage") >= step, F.lit(step)) for step in steps])
-    grouped = known.where(F.col("country_days").isNotNull()).groupBy("continent", reached.alias("coverage_from")).agg(
+    grouped = known.groupBy("continent", reached.alias("coverage_from")).agg(
         *[F.sum(c).alias(c) for c in ("country_days", "cases", "deaths")]
     )
     return grouped.withColumn("death_pct", pct("deaths", "cases"))
