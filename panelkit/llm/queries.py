@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm.decontamination import find_contamination
+from panelkit.llm.divergence import source_divergences
 from panelkit.llm.language import identify_languages, train_language_model
 from panelkit.llm.licenses import scan_licenses
 from panelkit.llm.lines import remove_repeated_lines
+from panelkit.llm.middles import move_middles, restored_text
 from panelkit.llm.passages import remove_repeated_passages
 from panelkit.llm.pieces import decode_pieces, encode_pieces, read_pieces
 from panelkit.llm.quality import find_outliers
@@ -108,3 +110,17 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = encode_pieces(_read(spark, data_dir, "documents"), pieces)
     decoded = decode_pieces(encoded, pieces)
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "score", "pieces", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, by pair and by most telling word."""
+    return source_divergences(_read(spark, data_dir, "documents"), least_docs=3, top_terms=200)
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the new text and of the text restored from it."""
+    moved = move_middles(_read(spark, data_dir, "documents"), seed=7, rate=100, suffix_first=50)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
