@@ -7,12 +7,12 @@ how well it was learned for that language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ from panelkit.llm.text import map_batches
 
 DIMS = 2048
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 # ASCII other than letters becomes a space.
 _LETTERS = bytes(c if 97 <= c <= 122 or c >= 128 else c + 32 if 65 <= c <= 90 else 32 for c in range(256))
 
@@ -79,20 +79,28 @@ def _sampled_features(columns: list[list]) -> Iterator[dict]:
     yield {"lang": langs, "x": [features(t).astype(np.float16).tobytes() for t in texts]}
 
 
-def train_language_model(labelled: DataFrame, max_rows: int = 6000) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of a sample of about ``max_rows`` rows, spread evenly over the languages.
+def draw_texts(labelled: DataFrame, max_rows: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``max_rows`` distinct texts, spread evenly over the languages.
 
-    The sample is drawn by a hash of the text over all rows. Rows without a
-    language or letters are left out. Without any row, every text is predicted ``und``.
+    They are drawn by a hash of the text over all rows, so copies of a text count once.
     """
     rows = labelled.filter("lang is not null and text is not null").select("lang", "text").filter(F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    counts = {r.lang: r.n for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not counts:
-        return LanguageModel([], np.zeros((0, 1)), np.zeros((DIMS + 1, 1)), np.zeros((0, 1)))
+        return rows
     each = max_rows / len(counts)
     share = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))])
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
-    sample = map_batches(drawn, _sampled_features, "lang string, x binary").collect()
+    return rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003).distinct()
+
+
+def train_language_model(labelled: DataFrame, max_rows: int = 6000) -> LanguageModel:
+    """Learn from ``text`` and ``lang`` of about ``max_rows`` texts (see ``draw_texts``).
+
+    Rows without a language or letters are left out. Without any row, every text is predicted ``und``.
+    """
+    sample = map_batches(draw_texts(labelled, max_rows), _sampled_features, "lang string, x binary").collect()
+    if not sample:
+        return LanguageModel([], np.zeros((0, 1)), np.zeros((DIMS + 1, 1)), np.zeros((0, 1)))
     sample.sort(key=lambda r: (r.lang, bytes(r.x)))
     languages = sorted({r.lang for r in sample})
     y = np.array([languages.index(r.lang) for r in sample])

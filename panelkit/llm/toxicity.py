@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-A lexicon learned from labelled texts marks insults by word stem. A small transducer reads
-each clause that holds a mark or a threat and tells apart what is said of
+A lexicon learned from labelled texts marks insults by word stem. Composed transducers (``grammar``) read
+each clause that holds a mark or a threat and tell apart what is said of
 someone, denied, or only reported; weights fitted to the labels turn the
 matched clauses into a score.
 """
@@ -21,7 +21,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.text import alnum, map_batches
+from panelkit.llm.grammar import AIMED, GRAMMAR, INSULT, KINDS, NEGATION, REACH, REPORT, TARGET, THREAT, THREATENS, WORD
+from panelkit.llm.text import alnum, cut, map_batches
 
 # English, German, French and Spanish function words of the grammar.
 THREATS = "kill hurt beat destroy shoot stab umbringen töten schlagen tuer frapper détruire matar golpear destruir".split()
@@ -30,10 +31,10 @@ TARGETS = (
 ).split()
 NEGATIONS = "not no never isn aren nicht kein keine nie ne pas jamais nunca ni".split()
 REPORTS = "said says called calls claimed wrote quoted sagte nannte schrieb dit disait appelé dijo llamó escribió".split()
-CLASSES = {w.encode(): c for c, words in zip("htnr", (THREATS, TARGETS, NEGATIONS, REPORTS), strict=True) for w in words}
-# State after each word class: a target, a negation and a report in the clause are remembered as bits 1, 2 and 4.
-MOVES = {"t": 1, "n": 2, "r": 4}
-KINDS = 16  # insult or threat, in each of the eight states
+CLASSES = {
+    w.encode(): c
+    for c, words in ((THREAT, THREATS), (TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words
+}
 _CLAUSE = re.compile(rb"[.!?;:\n]")
 STEMS = (4, 5)
 
@@ -74,38 +75,55 @@ class ToxicityModel:
         return out
 
     def _read(self, words: list[bytes], out: np.ndarray) -> None:
-        """Run the clause through the transducer; its last state decides the kind of all its marks."""
-        state, insults, threats = 0, 0.0, 0
+        """Read the clause by the grammar; each insult counts by its kind, and so does a threat aimed at someone."""
+        symbols, values, plain = [], [], 0
         for word in words:
             kind = CLASSES.get(word)
-            if kind == "h":
-                threats += 1
-            elif kind:
-                state |= MOVES[kind]
-            else:
-                insults += max((self.lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
-        out[state] += insults
-        if state & 1:  # a threat needs someone it is aimed at
-            out[8 + state] += threats
+            if kind is None:
+                value = max((self.lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
+                kind = INSULT if value else WORD
+            if kind in (INSULT, THREAT):
+                values.append(value if kind == INSULT else 1.0)
+            plain = plain + 1 if kind == WORD else 0
+            if plain <= REACH:  # further plain words in a row change no state
+                symbols.append(kind)
+        for kind, value in zip(GRAMMAR.best(symbols), values, strict=True):
+            if kind & AIMED or not kind & THREATENS:
+                out[kind] += value
 
     def score(self, text: bytes) -> float:
         value = float(np.minimum(self.clauses(text), 10) @ self.weights[:-1] + self.weights[-1])
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, value))))
 
 
-def learn_lexicon(texts: list[tuple[bytes, int]], least: int = 5, odds: float = 3.0) -> dict[bytes, float]:
-    """Stems in at least ``least`` toxic texts whose log-odds of being toxic are ``odds`` or more."""
-    seen = (Counter(), Counter())
-    for text, toxic in texts:
-        seen[toxic].update({s for w in set(alnum(text).split()) for s in stems(w)})
-    toxic_n = sum(t for _, t in texts)
-    clean_n = len(texts) - toxic_n
-    chosen = {}
-    for stem, n in seen[1].items():
-        value = math.log((n + 0.5) / (toxic_n + 1)) - math.log((seen[0][stem] + 0.5) / (clean_n + 1))
-        if n >= least and value >= odds and n >= 20 * seen[0][stem]:
-            chosen[stem] = value
-    return chosen
+def _count_stems(columns: list[list]) -> Iterator[dict]:
+    """How many toxic and clean texts of each half hold each stem; without a stem, how many there are."""
+    seen = Counter()
+    for text, toxic, half in zip(*columns, strict=True):
+        seen.update((stem, toxic, half) for stem in {None, *(s for w in set(alnum(text).split()) for s in stems(w))})
+    yield {"stem": [k[0] for k in seen], "toxic": [k[1] for k in seen], "half": [k[2] for k in seen], "n": list(seen.values())}
+
+
+def learn_lexicon(sample: DataFrame, least: int = 5, odds: float = 3.0) -> dict[bytes, float]:
+    """Stems in at least ``least`` toxic texts whose log-odds of being toxic are ``odds`` or more.
+
+    They are counted on the executors; only those that are far more common in toxic texts reach the driver.
+    """
+    counted = map_batches(sample, _count_stems, "stem binary, toxic int, half int, n bigint").groupBy("stem").agg(
+        *[F.coalesce(F.sum(F.when(F.col("toxic") == label, F.col("n"))), F.lit(0)).alias(name) for label, name in ((1, "bad"), (0, "good"))]
+    )
+    rows = counted.filter((F.col("stem").isNull()) | ((F.col("bad") >= least) & (F.col("bad") >= 20 * F.col("good")))).collect()
+    whole = next(((r.bad, r.good) for r in rows if r.stem is None), (0, 0))
+    values = {
+        bytes(r.stem): math.log((r.bad + 0.5) / (whole[0] + 1)) - math.log((r.good + 0.5) / (whole[1] + 1)) for r in rows if r.stem is not None
+    }
+    return {stem: value for stem, value in sorted(values.items()) if value >= odds}
+
+
+def _read_clauses(columns: list[list], lexicon: dict[bytes, float]) -> Iterator[dict]:
+    model = ToxicityModel(lexicon, np.zeros(KINDS + 1))
+    texts, toxic, _ = columns
+    yield {"x": [np.minimum(model.clauses(t), 10).tolist() for t in texts], "toxic": toxic}
 
 
 def _drawn(rows: DataFrame, key: str, max_rows: int) -> Column:
@@ -129,24 +147,16 @@ def train_toxicity_model(labelled: DataFrame, max_rows: int = 12000) -> Toxicity
     """Learn from ``text`` and ``toxic`` (0 or 1) of about ``max_rows`` distinct texts, half of them toxic if there are as many.
 
     The sample is drawn by a hash of the text over all rows; null texts and labels are
-    left out. Without toxic texts every score is low.
+    left out. The driver gets counts of its stems and clauses, never texts. Without toxic texts every score is low.
     """
     rows = labelled.filter("text is not null and toxic in (0, 1)").select("text", "toxic")
-    drawn = rows.filter(_drawn(rows, "text", max_rows)).groupBy("text").agg(F.max("toxic").alias("toxic"))
-    sample = sorted((r.text.encode("utf-8", "replace"), int(r.toxic)) for r in drawn.collect())
-    half = len(sample) // 2
+    drawn = rows.filter(_drawn(rows, "text", max_rows)).groupBy("text").agg(F.max("toxic").cast("int").alias("toxic"))
+    sample = cut(drawn.select(F.col("text").cast("binary").alias("text"), "toxic", F.pmod(F.xxhash64(F.lit("half"), "text"), F.lit(2)).cast("int").alias("half")))
     # Weights are fitted on texts that the lexicon hasn't seen.
-    by_hash = sorted(sample, key=lambda r: hash_of(r[0]))
-    model = ToxicityModel(learn_lexicon(by_hash[:half]), np.zeros(KINDS + 1))
-    x = np.array([np.append(np.minimum(model.clauses(t), 10), 1) for t, _ in by_hash[half:]]).reshape(-1, KINDS + 1)
-    weights = _fit(x, np.array([y for _, y in by_hash[half:]], float))
-    return ToxicityModel(learn_lexicon(by_hash), weights)
-
-
-def hash_of(text: bytes) -> int:
-    import xxhash
-
-    return xxhash.xxh64_intdigest(text)
+    read = partial(_read_clauses, lexicon=learn_lexicon(sample.filter("half = 0")))
+    clauses = sorted((tuple(r.x), r.toxic) for r in map_batches(sample.filter("half = 1"), read, "x array<double>, toxic int").collect())
+    x = np.array([(*kinds, 1) for kinds, _ in clauses]).reshape(-1, KINDS + 1)
+    return ToxicityModel(learn_lexicon(sample), _fit(x, np.array([toxic for _, toxic in clauses], float)))
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:

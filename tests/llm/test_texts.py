@@ -13,7 +13,7 @@ import pytest
 
 from panelkit.llm import pieces as p
 from panelkit.llm import warc
-from panelkit.llm.language import identify_languages, train_language_model
+from panelkit.llm.language import draw_texts, identify_languages, train_language_model
 from panelkit.llm.licenses import TEMPLATES, Templates, align
 from panelkit.llm.quality import find_outliers
 from panelkit.llm.text import alnum
@@ -43,6 +43,19 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(spark.createDataFrame(rows[:1], schema), empty).first().lang_pred == "und"
 
 
+def test_copies_of_a_text_count_once_in_the_training_sample(spark):
+    """A text repeated 20,000 times, among others: the driver gets about as many rows as asked for."""
+    copies = spark.range(20_000).selectExpr("'one text over and over' as text", "'en' as lang")
+    others = spark.range(2_000).selectExpr("concat('text number ', conv(id, 10, 36), ' of many') as text", "'en' as lang")
+    drawn = draw_texts(copies.union(others), max_rows=100)
+    assert 60 < drawn.count() < 140
+
+
+def test_only_letters_make_a_language(spark):
+    model = train_language_model(spark.createDataFrame([("some words here", "en"), ("und noch mehr", "de")] * 5, "text string, lang string"))
+    assert model.predict(["½ ² ③ _ 12", "é"])[0] == ["und", model.predict(["é"])[0][0]] and model.predict(["é"])[0] != ["und"]
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(2)
     rows = [(i, _prose("en", rng) + (f". You are {rng.choice(['zorgish', 'a blatherer'])}." if i % 4 == 0 else "."), int(i % 4 == 0)) for i in range(400)]
@@ -60,6 +73,22 @@ def test_long_clauses_are_read_whole():
         assert np.flatnonzero(model.clauses(text)).tolist() == [kind] and model.clauses(text)[kind] == value
 
 
+def test_word_order_decides_what_an_insult_counts():
+    """The same words in another order: denied or not, reported or not, aimed at someone or not."""
+    weights = np.array([1.0 * (1.5 if k & 1 else 1) * (0.3 if k & 2 else 1) * (0.5 if k & 4 else 1) for k in range(KINDS)] + [-3.0])
+    model = ToxicityModel({b"zorg": 3.0}, weights)
+
+    def kinds(text: bytes) -> list[int]:
+        return np.flatnonzero(model.clauses(text)).tolist()
+
+    assert (kinds(b"you are not zorg"), kinds(b"you are zorg, not me")) == ([3], [1])
+    assert (kinds(b"she said you are zorg"), kinds(b"you are zorg and she said nothing")) == ([5], [1])
+    assert (kinds(b"that zorg of you"), kinds(b"that zorg weather makes one sad about you")) == ([1], [0])
+    assert (kinds(b"i will kill you"), kinds(b"i will kill all these long boring hours with you")) == ([9], [])
+    assert model.score(b"you are zorg, not me") > model.score(b"me, you are not zorg")
+    assert model.score(b"you are zorg and she said nothing") > model.score(b"she said nothing and you are zorg")
+
+
 def test_labelled_texts_are_drawn_by_class(spark):
     documents = spark.createDataFrame([(i, f"text {i}", "x") for i in range(3000)], "doc_id bigint, text string, toxic string")
     labels = [(i, int(i % 10 == 0)) for i in range(3000)] + [(1, None), (2, 7), (None, 1), (9999, 1)]
