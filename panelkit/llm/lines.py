@@ -29,7 +29,8 @@ def _rank(suffixes: DataFrame, by: list[str]) -> DataFrame:
 def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame:
     """Delete later copies of every run of ``min_lines`` or more lines that occurs more than once.
 
-    The copy in the smallest ``doc_id``, and there the first, stays. Lines are compared whole; lines of white
+    Of every ``min_lines`` lines in a row the copy in the smallest ``doc_id``, and there the first, stays whole, also where a
+    later copy of other lines overlaps it: four equal lines become three. Lines are compared whole; lines of white
     space only are no part of a run and stay. Returns the columns of ``documents`` with the remaining lines as
     ``text``, and ``n_lines`` and ``n_removed``.
 
@@ -61,8 +62,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
         depth += step
 
     first = suffixes.groupBy("rank").agg(F.min(F.struct("doc_id", "key", "at")).alias("first"))
-    later = suffixes.join(first, "rank").filter(~F.struct("doc_id", "key", "at").eqNullSafe(F.col("first")))
-    covered = later.groupBy(F.col("key").alias("__key")).agg(F.array_distinct(F.flatten(F.collect_list("covers"))).alias("__covered"))
+    copies = suffixes.join(first, "rank").withColumn("kept", F.struct("doc_id", "key", "at").eqNullSafe(F.col("first")))
+    lines = {kept: F.flatten(F.collect_list(F.when(F.col("kept") == kept, F.col("covers")))) for kept in (True, False)}
+    covered = copies.groupBy(F.col("key").alias("__key")).agg(F.array_except(lines[False], lines[True]).alias("__covered"))
     left = F.expr("transform(array_except(sequence(0, size(__lines) - 1), __covered), i -> __lines[i])")
     text = F.array_join(F.when(F.col("__covered").isNull(), F.col("__lines")).otherwise(left), "\n")
     return rows.join(covered, "__key", "left").select(

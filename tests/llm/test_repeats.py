@@ -46,16 +46,29 @@ def test_passages_equal_brute_force(documents):
         assert (got[doc].n_words, got[doc].n_removed) == (len(w), len(gone))
 
 
-def test_lines_equal_brute_force(documents):
-    first, gone, texts = set(), {}, _texts()
+def _lines_to_delete(texts: list[str | None]) -> dict[int, set[int]]:
+    """Lines of three in a row that stand earlier too, unless the first copy of three others holds them."""
+    places: dict[tuple, list] = {}
     for doc, text in enumerate(texts):
         lines = (text or "").split("\n")
         full = [i for i, line in enumerate(lines) if re.search(r"[^\x20\x09-\x0D]", line)]
-        gone[doc] = set()
         for k in range(len(full) - 2):
-            run = tuple(lines[i] for i in full[k : k + 3])
-            gone[doc].update(full[k : k + 3] if run in first else [])
-            first.add(run)
+            places.setdefault(tuple(lines[i] for i in full[k : k + 3]), []).append({(doc, i) for i in full[k : k + 3]})
+    kept = set().union(*(runs[0] for runs in places.values() if len(runs) > 1))
+    later = set().union(*(run for runs in places.values() for run in runs[1:])) - kept
+    return {doc: {i for d, i in later if d == doc} for doc in range(len(texts))}
+
+
+def test_first_copies_of_lines_stay_whole(spark):
+    texts = ["a\na\na\na", "b\nc\nd", "b\nc\nd\ne", "c\nd\ne", "x\ny\nz\nx\ny\nz\nx"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    left = {r.doc_id: r.text for r in remove_repeated_lines(rows, min_lines=3).collect()}
+    assert left == {0: "a\na\na", 1: "b\nc\nd", 2: "c\nd\ne", 3: "", 4: "x\ny\nz\nx"}
+
+
+def test_lines_equal_brute_force(documents):
+    texts = _texts()
+    gone = _lines_to_delete(texts)
     left = remove_repeated_lines(documents, min_lines=3)
     assert left.columns == [*documents.columns, "n_lines", "n_removed"]
     for row in left.collect():
