@@ -16,27 +16,33 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.text import Vocabulary, alnum, map_batches, utf8, word_hashes
+from panelkit.llm.text import Vocabulary, alnum, cut, map_batches, utf8, word_hashes
 
-FOUND = "doc_id bigint, n_words bigint, spans array<struct<first:int,end:int>>, items array<string>"
+FOUND = "doc_id bigint, n_words bigint, spans array<struct<first:int,end:int>>, phrases array<bigint>"
+
+
+def _windows(columns: list[list], width: int) -> Iterator[dict]:
+    """The windows of ``width`` words of each test item, as word hashes; a shorter item is one window."""
+    items, windows = [], []
+    for item, text in zip(*columns, strict=True):
+        hashes = word_hashes(alnum(text))
+        found = {hashes[i : i + width].tobytes() for i in range(max(1, len(hashes) - width + 1) if len(hashes) else 0)}
+        items += [item] * len(found)
+        windows += found
+    yield {"item": items, "window": windows}
 
 
 class Phrases:
-    """Windows of ``width`` words of the test items (a shorter item is one window), as word numbers."""
+    """Distinct windows of the test items as word numbers, each with an id."""
 
-    def __init__(self, items: list[tuple[str | None, bytes]], width: int):
-        words = [word_hashes(alnum(text)) for _, text in items]
+    def __init__(self, ids: list[int], windows: list[bytes]):
+        words = [np.frombuffer(window, np.uint64) for window in windows]
         self.known = Vocabulary(np.concatenate([np.zeros(0, np.uint64), *words]))
-        windows: dict[tuple[int, ...], set[str]] = {}
-        for (item, _), hashes in zip(items, words, strict=True):
-            ids = self.numbers(hashes).tolist()
-            for i in range(max(1, len(ids) - width + 1) if ids else 0):
-                windows.setdefault(tuple(ids[i : i + width]), set()).update([item] if item is not None else [])
-        self.items = [sorted(names) for names in windows.values()]
-        self.lengths = np.array([len(w) for w in windows], np.int64)
-        self.symbols = np.zeros((len(windows), width), np.int64)  # right-aligned
-        for row, window in zip(self.symbols, windows, strict=True):
-            row[width - len(window) :] = window
+        self.ids = np.array(ids, np.int64)
+        self.lengths = np.array([len(w) for w in words], np.int64)
+        self.symbols = np.zeros((len(words), int(self.lengths.max(initial=0))), np.int64)  # right-aligned
+        inside = np.arange(self.symbols.shape[1]) >= self.symbols.shape[1] - self.lengths[:, None]
+        self.symbols[inside] = self.numbers(np.concatenate([np.zeros(0, np.uint64), *words]))
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """0 ends an index and 1 separates its texts, as unknown words do; known words start at 2."""
@@ -137,7 +143,7 @@ def _search_shard(ids: list, words: list[np.ndarray], phrases: Phrases) -> dict:
     text = np.concatenate([np.append(w, 1) for w in words])  # a separator after each document
     starts = np.cumsum(lengths + 1) - lengths - 1
     spans: list[list] = [[] for _ in ids]
-    items: list[set] = [set() for _ in ids]
+    known: list[set] = [set() for _ in ids]
     shortest = int(phrases.lengths.min()) if len(phrases.lengths) else 0
     # A word that no phrase has separates pieces; a piece shorter than every phrase can't hold one.
     breaks = np.flatnonzero(text == 1)
@@ -149,14 +155,14 @@ def _search_shard(ids: list, words: list[np.ndarray], phrases: Phrases) -> dict:
         first = places[at]
         doc = np.searchsorted(starts, first, "right") - 1
         for d, p in set(zip(doc.tolist(), phrase.tolist(), strict=True)):
-            items[d].update(phrases.items[p])
+            known[d].add(int(phrases.ids[p]))
         end = first + phrases.lengths[phrase]
         covered = np.cumsum(np.bincount(first, minlength=len(text) + 1) - np.bincount(end, minlength=len(text) + 1)) > 0
         edges = np.flatnonzero(np.diff(covered, prepend=False, append=False))
         for a, b in edges.reshape(-1, 2).tolist():
             d = int(np.searchsorted(starts, a, "right")) - 1
             spans[d].append({"first": a - int(starts[d]), "end": b - int(starts[d])})
-    return {"doc_id": ids, "n_words": lengths, "spans": spans, "items": [sorted(x) for x in items]}
+    return {"doc_id": ids, "n_words": lengths, "spans": spans, "phrases": [sorted(x) for x in known]}
 
 
 def find_contamination(
@@ -170,9 +176,9 @@ def find_contamination(
     of the items found) and ``contaminated`` (the hit words are at least
     ``share`` of the document).
 
-    The benchmark is read in blocks of about ``block_bytes`` of text, each of
+    The distinct phrases are dealt to blocks of about ``block_bytes`` (8 a word), each of
     which is sent to the tasks and searched for in all documents, so the data
-    sent at once is bounded whatever the benchmark's size.
+    sent at once is bounded whatever the benchmark's size, and however often an item is repeated.
 
     Null and empty texts have no words and are clean. An item without words is
     never found; one without an id marks words but isn't listed. Rows sharing a
@@ -180,20 +186,20 @@ def find_contamination(
     """
     spark = documents.sparkSession
     tests = benchmark.select(F.col("item_id").cast("string").alias("item"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))
-    size = tests.agg(F.sum(F.length("body"))).first()[0] or 0
-    blocks = max(1, math.ceil(size / block_bytes))
-    tests = tests.withColumn("block", F.pmod(F.xxhash64("body"), F.lit(blocks)))
+    windows = cut(map_batches(tests, partial(_windows, width=width), "item string, window binary").withColumn("phrase", F.xxhash64("window")).distinct())
+    distinct = windows.groupBy("phrase").agg(F.min("window").alias("window"))
+    blocks = max(1, math.ceil((distinct.agg(F.sum(F.length("window"))).first()[0] or 0) / block_bytes))
     texts = utf8(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), "doc_id", "text")
     parts = None
     for block in range(blocks):
-        rows = [(r.item, bytes(r.body)) for r in tests.filter(F.col("block") == block).collect()]
-        phrases = spark.sparkContext.broadcast(Phrases(rows, width))
+        rows = distinct.filter(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block).collect()
+        phrases = spark.sparkContext.broadcast(Phrases([r.phrase for r in rows], [bytes(r.window) for r in rows]))
         part = map_batches(texts, partial(find_phrases, phrases=phrases, shard_words=shard_words), FOUND)
         parts = part if parts is None else parts.union(part)
-    merged = parts.groupBy("doc_id").agg(
+    found = parts.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.array_distinct(F.flatten(F.collect_list("phrases"))).alias("phrases"),
     )
     spans = F.expr(
         """aggregate(spans, cast(array() as array<struct<first:int,end:int>>), (done, s) ->
@@ -204,8 +210,11 @@ def find_contamination(
                   else concat(done, array(s)) end)"""
     )
     hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.first)")
-    return (
-        merged.withColumn("spans", spans)
-        .withColumn("n_hit", hit)
-        .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share).cast("decimal(9,6)") * F.col("n_words")))
+    found = cut(found.withColumn("spans", spans).withColumn("n_hit", hit))
+    # The documents' phrases are named by their items only here, so that no list of items goes through the driver.
+    named = found.select(F.col("doc_id").alias("_doc"), F.explode("phrases").alias("phrase")).join(windows.filter("item is not null"), "phrase")
+    named = named.groupBy("_doc").agg(F.array_sort(F.collect_set("item")).alias("_items"))
+    return found.join(named, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
+        "doc_id", "n_words", "spans", F.coalesce("_items", F.array().cast("array<string>")).alias("items"), "n_hit",
+        ((F.col("n_hit") > 0) & (F.col("n_hit") >= F.lit(share).cast("decimal(9,6)") * F.col("n_words"))).alias("contaminated"),
     )

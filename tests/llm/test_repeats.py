@@ -114,7 +114,7 @@ def test_contamination_equals_brute_force(spark, documents):
         w = words(text)
         for i in range(max(1, len(w) - 5) if w else 0):
             windows.setdefault(tuple(w[i : i + 6]), set()).update([name] if name else [])
-    found = find_contamination(documents, spark.createDataFrame(items, "item_id string, text string"), 6, 0.05, 200, 150)
+    found = find_contamination(documents, spark.createDataFrame(items, "item_id string, text string"), 6, 0.05, 200, 3000)
     for row in found.collect():
         w, hit, names = words(texts[row.doc_id]), set(), set()
         for window, owners in windows.items():
