@@ -32,6 +32,7 @@ SPREAD = np.array([0.12, 0.1, 0.15, 0.12, 0.15])
 DIMS = len(SPREAD)
 PRIOR_ROWS = 50
 LEAST_SPREAD = 0.01  # keeps constant statistics usable
+MOST_SENT = 100_000  # groups whose models are broadcast, of about 300 bytes each; more are joined by a shuffle
 
 
 def text_counts(text: bytes) -> tuple[int, ...]:
@@ -140,11 +141,13 @@ def find_outliers(documents: DataFrame, core: float = 0.75, steps: int = 4, cuto
     medians = F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(DIMS)])
     start = F.array(*[F.lit(float(v)) for v in np.diag(1 / SPREAD**2).ravel()])
     models = cut(with_words.groupBy(*group).agg(medians.alias("centre")).withColumn("inverse", start))
+    # A group may hold a third of the documents, so these shouldn't meet in one task.
+    sent = F.broadcast if models.count() <= MOST_SENT else lambda groups: groups
     for _ in range(steps):
-        placed = with_words.join(models, group).select(*group, "x", _distance().alias("d"))
+        placed = with_words.join(sent(models), group).select(*group, "x", _distance().alias("d"))
         near = placed.groupBy(*group).agg(F.percentile_approx("d", core, 1000).alias("most"))
         sums = cut(
-            placed.join(near, group).filter("d <= most").groupBy(*group)
+            placed.join(sent(near), group).filter("d <= most").groupBy(*group)
             .agg(
                 F.count("*").alias("n"), F.array(*[F.sum(F.col("x")[i]) for i in range(DIMS)]).alias("sums"),
                 F.array(*[F.sum(F.col("x")[i] * F.col("x")[j]) for i in range(DIMS) for j in range(DIMS)]).alias("products"),
@@ -154,6 +157,6 @@ def find_outliers(documents: DataFrame, core: float = 0.75, steps: int = 4, cuto
         estimate = partial(_models, within=_within(sums), kept=_kept_variance(core))
         models = cut(map_batches(sums, estimate, "lang string, source string, centre array<double>, inverse array<double>"))
     distance = F.when(F.col("n_words") > 0, _distance())
-    return measured.join(models, group, "left").select(
+    return measured.join(sent(models), group, "left").select(
         "doc_id", *COUNTS, distance.alias("distance"), F.coalesce(distance > cutoff, F.lit(False)).alias("outlier")
     )
