@@ -26,7 +26,7 @@ from panelkit.llm.text import Rolling, Vocabulary, cut, map_batches, word_hashes
 
 KEY_BITS = 1 << 23
 PHRASE = 8  # words of the phrase that stands for a window
-RUNS = "key bigint, phrase bigint, run bigint, first int, windows int"
+RUNS = "key bigint, phrase bigint, run bigint, first int, windows int, n bigint"
 RESULT = "doc_id bigint, n_words bigint, n_removed bigint, kept string, removed array<struct<first:int,end:int>>"
 
 
@@ -52,7 +52,8 @@ def _runs(words: np.ndarray, width: int) -> dict[str, np.ndarray]:
     }
 
 
-def _find_runs(columns: list[list], width: int) -> Iterator[dict]:
+def _find_runs(columns: list[list], width: int, blocks: int) -> Iterator[dict]:
+    """The runs of a batch.  Of equal runs one stands for all in its block, so a very common one stays a few rows."""
     parts, keys = [], []
     for key, text in zip(*columns, strict=True):
         words = word_hashes(text)
@@ -60,7 +61,10 @@ def _find_runs(columns: list[list], width: int) -> Iterator[dict]:
             parts.append(_runs(words, width))
             keys.append(np.full(len(parts[-1]["run"]), key))
     if parts:
-        yield {"key": np.concatenate(keys)} | {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+        found = {"key": np.concatenate(keys)} | {c: np.concatenate([p[c] for p in parts]) for c in parts[0]}
+        in_block = found["run"].view(np.uint64) + (found["key"] % blocks).astype(np.uint64) * np.uint64(Rolling.BASE)
+        _, first, n = np.unique(in_block, return_index=True, return_counts=True)
+        yield {c: v[first] for c, v in found.items()} | {"n": n}
 
 
 def _key_bits(rows: DataFrame) -> np.ndarray:
@@ -153,8 +157,8 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, block_bytes:
     size = texts.agg(F.sum(F.length("__text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
 
-    runs = map_batches(texts.select("key", "__text"), partial(_find_runs, width=width), RUNS).persist(StorageLevel.DISK_ONLY)
-    counted = runs.groupBy("phrase", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "first", "windows")).alias("at"))
+    runs = map_batches(texts.select("key", "__text"), partial(_find_runs, width=width, blocks=blocks), RUNS).persist(StorageLevel.DISK_ONLY)
+    counted = runs.groupBy("phrase", "run").agg(F.sum("n").alias("n"), F.min(F.struct("key", "first", "windows")).alias("at"))
     kinds = counted.groupBy("phrase").agg(F.count("*").alias("kinds"), F.sum("n").alias("total"))
     recurring = cut(counted.join(kinds.filter("total > 1"), "phrase").select("run", "n", "at.*", "kinds"))
     whole = recurring.filter("kinds = 1").select("run", F.lit(0).alias("offset"), F.col("windows").alias("length"))
@@ -180,7 +184,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, block_bytes:
 
     # One example of each confirmed passage for each block that holds it.
     passages = cut(
-        runs.join(whole.union(partly), "run")
+        runs.drop("n").join(whole.union(partly), "run")
         .select(F.pmod("key", F.lit(blocks)).alias("block"), "run", "offset", "length", "key", (F.col("first") + F.col("offset")).alias("first"))
         .groupBy("block", "run", "offset", "length").agg(F.min(F.struct("key", "first")).alias("at"))
         .select("block", "at.*", (F.col("at.first") + F.col("length") + (width - 1)).alias("end"))
