@@ -216,6 +216,12 @@ def finish_load(spark: SparkSession, lines: DataFrame, schema: StructType, table
 _own_loads: dict[str, list[str]] = {}
 
 
+def _named_loads(loads: DataFrame) -> DataFrame:
+    """The loads that hold some batch's rows or some month's latest rows."""
+    finished = loads.where("status != 'failed'")
+    return newest_lines(finished).select("load").union(month_loads(finished).select("load")).distinct()
+
+
 def _remove_replaced(spark: SparkSession, table: str, load: str) -> None:
     """Remove those of this process's loads that the table no longer names.
 
@@ -225,9 +231,8 @@ def _remove_replaced(spark: SparkSession, table: str, load: str) -> None:
     own.append(load)
     if len(own) < 3:
         return
-    loads = read_loads(spark, table).where("status != 'failed'")
-    named = newest_lines(loads).select("load").union(month_loads(loads).select("load")).where(F.col("load") >= own[0])
-    kept = {r["load"] for r in named.distinct().collect()} | set(own[-2:])
+    named = _named_loads(read_loads(spark, table)).where(F.col("load") >= own[0])
+    kept = {r["load"] for r in named.collect()} | set(own[-2:])
     for old in [name for name in own if name not in kept]:
         for part in ("rows", "latest"):
             folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/{part}/load={old}")
@@ -235,6 +240,19 @@ def _remove_replaced(spark: SparkSession, table: str, load: str) -> None:
         own.remove(old)
 
 
+def unused_folders(spark: SparkSession, table: str) -> list[str]:
+    """Folders of a silver table that no reader needs any more: replaced loads, and loads that broke off.
+
+    Loads of earlier runs are never removed by the library.  Whoever keeps the storage can
+    remove these folders while no load runs and no older reader is left.
+    """
+    needed = {r["load"] for r in _named_loads(read_loads(spark, table)).collect()}
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/{{rows,latest}}/load=*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [status.getPath().toString() for status in found]
+    return sorted(folder for folder in folders if folder.rsplit("load=", 1)[1] not in needed)
+
+
 def month_loads(loads: DataFrame) -> DataFrame:
     """The load that holds each month's latest rows: ``month`` and ``load``."""
     return loads.select(F.explode("months").alias("month"), "load").groupBy("month").agg(F.max("load").alias("load"))

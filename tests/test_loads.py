@@ -174,6 +174,22 @@ def test_reloads_take_the_space_of_a_few(spark, feed, aliases, scratch_dir):
     assert len(glob.glob(f"{lake.case_silver}/rows/load=*")) == 3  # the first, and the last two of batch 3
 
 
+def test_unused_folders_can_be_removed(spark, feed, aliases, scratch_dir, monkeypatch):
+    """Loads of other runs, which this one doesn't remove by itself."""
+    lake = silver.Lake(scratch_dir)
+    monkeypatch.setattr(silver, "_remove_replaced", lambda *args: None)
+    silver.load_case_batches(spark, feed, aliases, lake)
+    assert silver.unused_folders(spark, lake.case_silver) == []
+    for _ in range(2):
+        silver.load_case_batches(spark, feed, aliases, lake)
+    want = _tables(spark, lake)
+    unused = silver.unused_folders(spark, lake.case_silver)
+    assert len(unused) == 4
+    for folder in unused:
+        os.rename(folder.removeprefix("file:"), os.path.join(scratch_dir, f"moved-{unused.index(folder)}"))
+    assert _tables(spark, lake) == want
+
+
 def test_withdrawn_batches_leave_silver_until_loaded_again(spark, feed, aliases, scratch_dir):
     lake = silver.Lake(os.path.join(scratch_dir, "lake"))
     silver.load_case_batches(spark, feed, aliases, lake)
