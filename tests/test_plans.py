@@ -33,7 +33,7 @@ def test_reject_filter_runs_after_the_spread(spark, data_root, capsys):
     feed = tables.case_feed(spark, data_dir, tasks=4)
     flagged = flag_case_rows(feed, tables.location_aliases(spark, data_dir), defaults.CASE_COUNT_COLUMNS)
     capsys.readouterr()
-    silver.rejected_rows(flagged, silver.batch_months(feed)).explain()
+    silver.rejected_rows(flagged).explain()
     plan = capsys.readouterr().out
     # The feed is dealt to four tasks, and the dealt rows are observed.
     assert "RoundRobinPartitioning" in plan and "CollectMetrics" in plan
