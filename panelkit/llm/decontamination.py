@@ -182,7 +182,8 @@ def find_contamination(
 
     Null and empty texts have no words and are clean. An item without words is
     never found; one without an id marks words but isn't listed. Rows sharing a
-    ``doc_id`` are one document. Other columns are ignored.
+    ``doc_id`` are one document. Other columns are ignored. Without documents there are no rows, without a benchmark
+    all are clean. Texts of any length are read whole.
     """
     spark = documents.sparkSession
     tests = benchmark.select(F.col("item_id").cast("string").alias("item"), F.coalesce("text", F.lit("")).cast("binary").alias("body"))

@@ -127,6 +127,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` compares the codeword's loss with those of the others. Null texts and texts without a letter
     are ``und`` with score 0 and ambiguous. Every row gets a row, repeated ones too; only the text is looked at.
+    An empty table gives no rows, and texts of any length are read whole.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")

@@ -161,6 +161,8 @@ def scan_licenses(documents: DataFrame, templates: Templates | None = None, leas
 
     Returns per row ``doc_id`` and ``licenses``, an array of ``license, coverage`` and the word range ``first``
     to ``end``, in text order. Null and empty texts have none; repeated rows stay; other columns are ignored.
+    An empty table gives no rows, and texts of any length are read whole. The default templates are short notices
+    and the opening terms; whole license texts can be given as ``Templates`` too.
     """
     sent = documents.sparkSession.sparkContext.broadcast(templates or Templates())
     rows = utf8(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), "doc_id", "text")

@@ -36,7 +36,7 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 3) -> DataFrame
 
     Null texts stay null with 0 lines; an empty text has one line. Repeated rows (equal ``doc_id`` and text) count as one
     document and are treated alike. A null ``doc_id`` comes first in order. Columns named ``n_lines`` or
-    ``n_removed`` are replaced.
+    ``n_removed`` are replaced. An empty table gives no rows, and texts of any length are read whole.
     """
     rows = documents.select(
         F.xxhash64("doc_id", "text").alias("__key"), F.split("text", "\n", -1).alias("__lines"),

@@ -150,6 +150,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 35, block_bytes:
 
     Null and empty texts have no words; a text shorter than ``width`` keeps all of them.
     Repeated rows are copies of each other. Other columns are ignored.
+    An empty table gives no rows, and texts of any length are read whole.
     """
     texts = documents.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("__text")

@@ -225,7 +225,7 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
     A text of fewer than ``shingle_words`` words is one shingle; null and empty texts have
     fingerprint 0 and link like any other. Repeated rows stay. A document with a null ``doc_id`` counts for no one
-    else's group. Other columns are ignored.
+    else's group. Other columns are ignored. An empty table gives no rows, and texts of any length are read whole.
     """
     texts = utf8(documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), "doc_id", "text")
     prints = cut(map_batches(texts, partial(_fingerprints, shingle_words=shingle_words), "doc_id bigint, fp bigint"))

@@ -183,7 +183,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text from 0 to 1: ``doc_id, score``.
 
     Null and empty texts match no clause and get the model's lowest score. Repeated rows stay; other
-    columns are ignored.
+    columns are ignored. An empty table gives no rows, and texts of any length are read whole.
     """
     sent = documents.sparkSession.sparkContext.broadcast((model.lexicon, model.weights))
     rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("__text"))

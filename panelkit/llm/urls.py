@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.llm.text import cut
+
 # Query parameters that say where a visitor came from, not which page it is.
 TRACKING = ("fbclid", "gclid", "ref", r"utm_\w*")
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -82,7 +84,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], listed:
     )
     columns = ["page_id", "url", "host", "path", "_rule.rule"]
     ruled = judged.where("_rule is not null").select(*columns, "_rule.verdict")
-    keys = listed.select(canonical_url("url").alias("_key")).where("_key is not null").distinct()
+    keys = cut(listed.select(canonical_url("url").alias("_key")).where("_key is not null").distinct())
     blocks, number = bloom_blocks(keys, "_key", most_blocks)
     open_ = judged.where("_rule is null").withColumn("_key", canonical_url("url")).withColumn("block", _block_of(F.col("_key"), number))
     probed = open_.join(F.broadcast(blocks), "block", "left")

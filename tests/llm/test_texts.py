@@ -14,7 +14,7 @@ import pytest
 from panelkit.llm import pieces as p
 from panelkit.llm import warc
 from panelkit.llm.language import draw_texts, identify_languages, train_language_model
-from panelkit.llm.licenses import TEMPLATES, Templates, align
+from panelkit.llm.licenses import TEMPLATES, Templates, align, scan_licenses
 from panelkit.llm.quality import find_outliers
 from panelkit.llm.text import alnum
 from panelkit.llm.toxicity import KINDS, ToxicityModel, draw_labelled, score_toxicity, train_toxicity_model
@@ -207,6 +207,16 @@ def vocabulary() -> p.Pieces:
     return p.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def test_empty_tables(spark, vocabulary, scratch_dir):
+    none = spark.createDataFrame([], "doc_id bigint, text string, lang string, source string, toxic int")
+    assert scan_licenses(none).count() == 0
+    assert find_outliers(none).count() == 0
+    assert score_toxicity(none, train_toxicity_model(none)).count() == 0
+    assert p.decode_pieces(p.encode_pieces(none, vocabulary), vocabulary).count() == 0
+    warc.write_archives(none.selectExpr("doc_id as page_id", "text as url", "text as html"), f"{scratch_dir}/warc")
+    assert warc.read_archives(spark, f"{scratch_dir}/warc").count() == 0
+
+
 def test_chunked_encoding_is_as_good_as_one_pass_and_decodes(spark, vocabulary):
     rng = random.Random(4)
     texts = [_prose("fr", rng, 30), "x" * 90, "a" + " " * 70 + "b", "𐍈é" * 30, "\n\tq  ", " lead", None, "", _prose("de", rng, 5)]
