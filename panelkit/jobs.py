@@ -154,7 +154,8 @@ def view_peak_death_outcomes(
 
 
 def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create or replace the four views; one row per view with its row count."""
+    """Create or replace the four views, here and for later sessions (database ``panels``); one row per view with its row count."""
+    stored_views.publish_panel_views(spark, data_dir)
     return views.publish_views(*_panels(spark, data_dir))
 
 

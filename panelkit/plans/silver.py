@@ -209,7 +209,6 @@ def finish_load(spark: SparkSession, lines: DataFrame, schema: StructType, table
     latest.write.mode("append").partitionBy("load", "month").parquet(f"{table}/latest")
     lines.repartition(1).write.mode("append").parquet(f"{table}/loads")
     lines.unpersist()
-    _remove_replaced(spark, table, load)
 
 
 # The loads that this process has written and not removed, by table.
@@ -223,16 +222,17 @@ def _named_loads(loads: DataFrame) -> DataFrame:
 
 
 def _remove_replaced(spark: SparkSession, table: str, load: str) -> None:
-    """Remove those of this process's loads that the table no longer names.
+    """Remove those of this process's loads that neither this load nor the one before it left in use.
 
-    The load before the last stays, for readers that began before the last was finished.
+    So readers that began before this load was finished still find their rows.
     """
     own = _own_loads.setdefault(table, [])
     own.append(load)
     if len(own) < 3:
         return
-    named = _named_loads(read_loads(spark, table)).where(F.col("load") >= own[0])
-    kept = {r["load"] for r in named.collect()} | set(own[-2:])
+    loads = read_loads(spark, table)
+    named = _named_loads(loads).union(_named_loads(loads.where(F.col("load") < load))).where(F.col("load") >= own[0])
+    kept = {r["load"] for r in named.distinct().collect()} | {load}
     for old in [name for name in own if name not in kept]:
         for part in ("rows", "latest"):
             folder = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/{part}/load={old}")
@@ -301,6 +301,7 @@ def _load_batches(spark: SparkSession, feed: DataFrame, flagged: DataFrame, sche
     except Exception:
         _record_failure(feed, table, load)
         raise
+    _remove_replaced(spark, table, load)
 
 
 def _record_failure(feed: DataFrame, table: str, load: str) -> None:
@@ -344,6 +345,7 @@ def withdraw_case_batches(spark: SparkSession, batches: DataFrame, lake: Lake) -
     lines = lines.join(batches.select("batch_id").distinct(), "batch_id", "left_semi").where("status != 'withdrawn'")
     lines = lines.withColumns({"status": F.lit("withdrawn"), "load": F.lit(load)})
     finish_load(spark, lines, schemas.CASE_CLEANED, table, load)
+    _remove_replaced(spark, table, load)
     now = read_latest(spark, table, schemas.CASE_SILVER).withColumnRenamed("batch_id", "restored_batch")
     lost = before.join(batches.select("batch_id").distinct(), "batch_id", "left_semi")
     return lost.select("location", "date", F.col("batch_id").alias("withdrawn_batch")).join(now, ["location", "date"], "left").select(

@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     # Case-insensitive name matching upper-cases every delivered name; the JDK
     # case mapping gives the same result for these names at a sixth of the cost.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Checkpoint files go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

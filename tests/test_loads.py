@@ -174,6 +174,19 @@ def test_reloads_take_the_space_of_a_few(spark, feed, aliases, scratch_dir):
     assert len(glob.glob(f"{lake.case_silver}/rows/load=*")) == 3  # the first, and the last two of batch 3
 
 
+def test_what_a_withdrawal_replaces_stays_for_its_report(spark, feed, aliases, scratch_dir):
+    """The withdrawn batch was loaded three loads ago, and its load holds nothing else."""
+    lake = silver.Lake(scratch_dir)
+    for batch in (2, 1, 3):
+        silver.load_case_batches(spark, feed.where(f"batch_id = {batch}"), aliases, lake)
+    gone = silver.withdraw_case_batches(spark, spark.createDataFrame([(2,)], "batch_id long"), lake)
+    assert [(r["date"].day, r["restored_batch"]) for r in gone.collect()] == [(29, 1)]
+    before = silver.case_silver(spark, lake)
+    want = sorted(tuple(r) for r in before.collect())
+    silver.load_case_batches(spark, feed, aliases, lake)
+    assert sorted(tuple(r) for r in before.collect()) == want
+
+
 def test_unused_folders_can_be_removed(spark, feed, aliases, scratch_dir, monkeypatch):
     """Loads of other runs, which this one doesn't remove by itself."""
     lake = silver.Lake(scratch_dir)

@@ -28,6 +28,7 @@ def test_publish_views_creates_every_view_with_its_rows(spark, data_root):
         assert published.columns == want.columns
         assert _rows(published) == _rows(want)
         assert counts[name] == len(_rows(want))
+        assert spark.newSession().table(f"panels.view_{name}").count() == counts[name]
 
 
 def test_stored_panel_views_equal_the_analyses_and_the_scorecard_reads_them(spark, data_root):
