@@ -9,6 +9,7 @@ feeds both the accepted (silver) and the rejected (quarantine) outputs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,9 @@ from panelkit.functions.parsing import (
     blank_to_null,
     clean_text,
     count_from_text,
-    count_is_bad,
     count_text,
-    count_text_is_bad,
     date_from_text,
     lookup_key,
-    parse_count,
     parse_report_date,
 )
 
@@ -90,14 +88,21 @@ def normalize_dates(df: DataFrame, column: str = "date") -> DataFrame:
     )
 
 
+def _unparsed(c: str) -> Column:
+    """True where the text of a column is present and not blank, but ``_n_<c>``, its value, is missing."""
+    return F.coalesce(F.col(c).isNotNull() & (F.col(f"_t_{c}") != "") & F.col(f"_n_{c}").isNull(), F.lit(False))
+
+
 def coerce_numerics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace count text columns by 64-bit integers and add ``bad_columns``.
 
     ``bad_columns`` counts the columns whose text is present, not blank and
     not an integer form; such values become NULL.  Negative values are kept.
     """
-    bad = sum((count_is_bad(c).cast("int") for c in columns), F.lit(0))
-    return df.withColumn("bad_columns", bad).withColumns({c: parse_count(c) for c in columns})
+    parsed = df.withColumns({f"_t_{c}": count_text(c) for c in columns}).withColumns({f"_n_{c}": count_from_text(f"_t_{c}") for c in columns})
+    bad = sum((_unparsed(c).cast("int") for c in columns), F.lit(0))
+    helpers = [f"{kind}{c}" for kind in ("_t_", "_n_") for c in columns]
+    return parsed.withColumn("bad_columns", bad).withColumns({c: F.col(f"_n_{c}") for c in columns}).drop(*helpers)
 
 
 def _first_failure(bad_location: Column, bad_date: Column, bad_number: Column) -> Column:
@@ -115,13 +120,12 @@ def _flag_rows(
     decimals: Sequence[str],
     continent: str | None,
 ) -> DataFrame:
-    """Every cleansing stage in two projections over one pass of the rows.
+    """Every cleansing stage in three projections over one pass of the rows.
 
-    The first projection trims each parsed text column once (the expensive
-    regular expressions); the second derives the canonical location, the
-    date, the counts and the rejection reason from the trimmed text.  Spark
-    keeps the two projections apart because the trimmed values are reused,
-    so no regular expression runs twice on a row.
+    The first projection trims each parsed text column, the second parses the
+    date and the counts, and the third derives the canonical location and the
+    rejection reason.  Spark keeps the projections apart because their values
+    are reused, so nothing is trimmed or parsed twice on a row.
     """
     trimmed = feed.withColumns(
         {
@@ -131,18 +135,15 @@ def _flag_rows(
             **{f"_t_{c}": clean_text(c) for c in decimals},
         }
     )
+    parsed = {f"_n_{c}": count_from_text(f"_t_{c}") for c in counts}
+    parsed |= {f"_n_{c}": F.when(F.col(f"_t_{c}").rlike(DECIMAL_PATTERN), F.col(f"_t_{c}").try_cast("double")) for c in decimals}
+    trimmed = trimmed.withColumns({"_n_date": date_from_text("_t_date"), **parsed})
     lookup = alias_lookup(aliases)
     joined = trimmed.join(lookup, F.upper(F.col("_t_location")) == F.col("_alias_key"), "left")
     matched = F.col("_alias_key").isNotNull()
-    report_date = date_from_text("_t_date")
-    bad_number = F.lit(False)
-    for c in counts:
-        bad_number = bad_number | count_text_is_bad(c, f"_t_{c}")
-    for c in decimals:
-        t = F.col(f"_t_{c}")
-        ok = t.rlike(DECIMAL_PATTERN) & t.try_cast("double").isNotNull()
-        bad_number = bad_number | F.coalesce(F.col(c).isNotNull() & (t != "") & ~ok, F.lit(False))
-    bad_columns = sum((count_text_is_bad(c, f"_t_{c}").cast("int") for c in counts), F.lit(0))
+    report_date = F.col("_n_date")
+    bad_number = reduce(Column.__or__, (_unparsed(c) for c in (*counts, *decimals)), F.lit(False))
+    bad_columns = sum((_unparsed(c).cast("int") for c in counts), F.lit(0))
     columns = {
         "reason": _first_failure(
             F.coalesce(F.col("_t_location") == "", F.lit(True)), report_date.isNull(), bad_number
@@ -155,15 +156,11 @@ def _flag_rows(
         "date_ok": report_date.isNotNull(),
         "matched": matched,
         "bad_columns": bad_columns,
-        **{c: count_from_text(f"_t_{c}") for c in counts},
-        **{
-            c: F.when(F.col(f"_t_{c}").rlike(DECIMAL_PATTERN), F.col(f"_t_{c}").try_cast("double"))
-            for c in decimals
-        },
+        **{c: F.col(f"_n_{c}") for c in (*counts, *decimals)},
     }
     if continent is not None:
         columns[continent] = blank_to_null(continent)
-    helpers = [c for c in joined.columns if c.startswith("_t_") or c.startswith("_alias_")]
+    helpers = [c for c in joined.columns if c.startswith(("_t_", "_n_", "_alias_"))]
     return joined.withColumns(columns).drop(*helpers)
 
 
