@@ -83,6 +83,15 @@ def cut_series(df: DataFrame, n: int, block_rows: int = 1_000_000) -> DataFrame:
     return df.join(blocks, held).withColumn("_own", day >= F.col("_first")).drop("_place", "_before", "_first", "_last")
 
 
+def spread_series(daily: DataFrame, rows: int, by: Sequence[str] = ("location",), task_rows: int = 250_000) -> DataFrame:
+    """Deal whole series to as many tasks as ``rows`` rows need at ``task_rows`` each.
+
+    For chains of windows and sorts over the same series, which hold several copies of a
+    task's rows: the memory of a task then stays the same however many series there are.
+    """
+    return daily.repartition(1 + rows // task_rows, *by)
+
+
 def first_crossing(
     df: DataFrame,
     condition: Column,

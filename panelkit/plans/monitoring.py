@@ -14,7 +14,7 @@ from panelkit import defaults
 from panelkit.functions.ratios import pct
 from panelkit.operators.panel import filter_countries
 from panelkit.operators.quality import flag_case_rows
-from panelkit.operators.series import step_changes
+from panelkit.operators.series import spread_series, step_changes
 from panelkit.plans.analyses import with_coverage
 from panelkit.plans.joined import as_count
 
@@ -69,12 +69,14 @@ def case_waves(cases: DataFrame, vaccinations: DataFrame, per_100k: int = 70, ga
     """Every country's waves of infection, from its first to its last day of high incidence.
 
     A reported day is high when the cases of the seven days up to it reach ``per_100k``
-    in 100,000 people; high days at most ``gap_days`` apart belong to one wave.
+    in 100,000 people; high days at most ``gap_days`` apart belong to one wave.  The case
+    rows are counted first, to deal the series to enough tasks.
     """
     countries = filter_countries(cases)
     days = countries.groupBy("location", "date").agg(
         F.max("new_cases").alias("cases"), F.max("new_deaths").alias("deaths"), F.max("population").alias("_population")
     )
+    days = spread_series(days, cases.count())
     place = Window.partitionBy("location")
     series = place.orderBy(F.unix_date("date"))
     exact = "decimal(20,0)"

@@ -7,7 +7,7 @@ import os
 
 from panelkit import defaults, jobs
 from panelkit.operators.quality import flag_case_rows
-from panelkit.plans import silver
+from panelkit.plans import monitoring, silver
 from panelkit.sources import tables
 
 
@@ -46,3 +46,14 @@ def test_peak_deaths_read_each_panel_once(spark, data_root, capsys):
     plan = _plan(jobs.peak_death_outcomes(spark, os.path.join(data_root, "sf0.001")), capsys)
     # Each operator is listed once in the tree and once with its details.
     assert sum(line.startswith("Location: ") for line in plan.splitlines()) == 2
+
+
+def test_more_series_give_the_wave_windows_more_tasks(spark, capsys):
+    days = spark.range(600_000).selectExpr(
+        "'Europe' AS continent", "concat('Place ', id % 600) AS location", "date_add(DATE'2020-01-01', cast(id / 600 AS int)) AS date",
+        "1000 AS population", "id AS new_cases", "id AS new_deaths",
+    )
+    coverage = days.selectExpr("location", "date", "1.5D AS people_vaccinated_per_hundred")
+    plan = _plan(monitoring.case_waves(days, coverage), capsys)
+    dealt = [line for line in plan.splitlines() if "hashpartitioning(location#" in line and "REPARTITION_BY_NUM" in line]
+    assert len(dealt) == 1 and ", 3)" in dealt[0]
