@@ -120,12 +120,13 @@ def _flag_rows(
     decimals: Sequence[str],
     continent: str | None,
 ) -> DataFrame:
-    """Every cleansing stage in three projections over one pass of the rows.
+    """Every cleansing stage in four projections over one pass of the rows.
 
     The first projection trims each parsed text column, the second parses the
-    date and the counts, and the third derives the canonical location and the
-    rejection reason.  Spark keeps the projections apart because their values
-    are reused, so nothing is trimmed or parsed twice on a row.
+    date and the counts, the third derives the rejection reason, and the fourth the
+    canonical location.  Spark keeps the projections apart because their values
+    are reused, so nothing is trimmed or parsed twice on a row.  Only the last one needs
+    the aliases: the rows go to that join without the texts that are parsed by then.
     """
     trimmed = feed.withColumns(
         {
@@ -138,25 +139,27 @@ def _flag_rows(
     parsed = {f"_n_{c}": count_from_text(f"_t_{c}") for c in counts}
     parsed |= {f"_n_{c}": F.when(F.col(f"_t_{c}").rlike(DECIMAL_PATTERN), F.col(f"_t_{c}").try_cast("double")) for c in decimals}
     trimmed = trimmed.withColumns({"_n_date": date_from_text("_t_date"), **parsed})
-    lookup = alias_lookup(aliases)
-    joined = trimmed.join(lookup, F.upper(F.col("_t_location")) == F.col("_alias_key"), "left")
-    matched = F.col("_alias_key").isNotNull()
     report_date = F.col("_n_date")
     bad_number = reduce(Column.__or__, (_unparsed(c) for c in (*counts, *decimals)), F.lit(False))
-    bad_columns = sum((_unparsed(c).cast("int") for c in counts), F.lit(0))
+    typed = trimmed.withColumns(
+        {
+            "reason": _first_failure(
+                F.coalesce(F.col("_t_location") == "", F.lit(True)), report_date.isNull(), bad_number
+            ),
+            "raw_location": F.col("location"),
+            "raw_date": F.col("date"),
+            "report_date": report_date,
+            "date_ok": report_date.isNotNull(),
+            "bad_columns": sum((_unparsed(c).cast("int") for c in counts), F.lit(0)),
+            **{c: F.col(f"_n_{c}") for c in (*counts, *decimals)},
+        }
+    )
+    joined = typed.join(alias_lookup(aliases), F.upper(F.col("_t_location")) == F.col("_alias_key"), "left")
+    matched = F.col("_alias_key").isNotNull()
     columns = {
-        "reason": _first_failure(
-            F.coalesce(F.col("_t_location") == "", F.lit(True)), report_date.isNull(), bad_number
-        ),
-        "raw_location": F.col("location"),
         "location": F.when(matched, F.col("_alias_location")).otherwise(F.col("_t_location")),
         "iso_code": F.coalesce(F.col("_alias_iso"), blank_to_null("iso_code")),
-        "raw_date": F.col("date"),
-        "report_date": report_date,
-        "date_ok": report_date.isNotNull(),
         "matched": matched,
-        "bad_columns": bad_columns,
-        **{c: F.col(f"_n_{c}") for c in (*counts, *decimals)},
     }
     if continent is not None:
         columns[continent] = blank_to_null(continent)

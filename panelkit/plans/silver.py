@@ -165,7 +165,8 @@ def current_rows(spark: SparkSession, table: str, schema: StructType, loads: Dat
     if rows is None:
         return spark.createDataFrame([], schema)
     current = newest_lines(loads.where("status != 'failed'")).where("status != 'withdrawn'")
-    return rows.join(current.select("batch_id", "load"), ["batch_id", "load"], "left_semi").select(*schema.names)
+    # A line per batch: small enough for every task, so the rows stay where they are.
+    return rows.join(F.broadcast(current.select("batch_id", "load")), ["batch_id", "load"], "left_semi").select(*schema.names)
 
 
 def add_cleaned_rows(flagged: DataFrame, schema: StructType, table: str, load: str) -> DataFrame:

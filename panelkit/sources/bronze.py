@@ -4,6 +4,8 @@ Every write is a load with a folder of its own.  A file counts once the table's
 of files names its load; the list is written last and as one file, so the rest of a
 write that broke off is never read, and its files are taken again whole.  The list
 also counts the rows of each batch, so a job finds new batches without reading any rows.
+Lists of files have a row per file, so joins send them to every task and leave the
+delivered rows where they are.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def add_files(rows: DataFrame, path: str, file: str, counted: Column | None = No
     spark = rows.sparkSession
     held = held_files(spark, path).select(F.col("file").alias(file)).distinct()
     load = uuid.uuid4().hex
-    fresh = rows.withColumn(file, F.col(file).cast("string")).join(held, file, "left_anti").withColumn("load", F.lit(load))
+    fresh = rows.withColumn(file, F.col(file).cast("string")).join(F.broadcast(held), file, "left_anti").withColumn("load", F.lit(load))
     fresh.write.mode("append").partitionBy("load").parquet(path)
     added = read_if_present(spark, f"{path}/load={load}", fresh.drop("load").schema)
     if added is not None:  # without new rows there is no such folder
@@ -50,7 +52,7 @@ def stored_rows(spark: SparkSession, path: str, schema: StructType, files: DataF
     rows = read_if_present(spark, path, StructType([*schema.fields]).add("load", "string"))
     if rows is None:
         return spark.createDataFrame([], schema)
-    return rows.join(listed, keys, "left_semi").select(*schema.names)
+    return rows.join(F.broadcast(listed), keys, "left_semi").select(*schema.names)
 
 
 def with_contents_key(rows: DataFrame, file: str) -> DataFrame:
@@ -58,4 +60,4 @@ def with_contents_key(rows: DataFrame, file: str) -> DataFrame:
     row = F.xxhash64(*rows.columns).cast("decimal(38,0)")
     other = F.bit_xor(F.xxhash64(F.lit(1), *rows.columns))
     files = rows.groupBy(F.col(file).alias("_file")).agg(F.concat_ws(":", F.count(F.lit(1)), F.sum(row), other).alias("delivery"))
-    return rows.join(files, rows[file].eqNullSafe(files["_file"])).drop("_file")
+    return rows.join(F.broadcast(files), rows[file].eqNullSafe(files["_file"])).drop("_file")

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 
-from panelkit import defaults, jobs
+import pytest
+
+from panelkit import defaults, jobs, schemas
 from panelkit.operators.quality import flag_case_rows
 from panelkit.plans import monitoring, silver
-from panelkit.sources import tables
+from panelkit.sources import bronze, tables
 
 
 def _plan(df, capsys) -> str:
@@ -57,3 +59,37 @@ def test_more_series_give_the_wave_windows_more_tasks(spark, capsys):
     plan = _plan(monitoring.case_waves(days, coverage), capsys)
     dealt = [line for line in plan.splitlines() if "hashpartitioning(location#" in line and "REPARTITION_BY_NUM" in line]
     assert len(dealt) == 1 and ", 3)" in dealt[0]
+
+
+@pytest.fixture()
+def no_automatic_broadcast(spark):
+    """Joins as they are planned for large tables."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_lists_of_files_and_loads_leave_the_rows_where_they_are(spark, data_root, scratch_dir, capsys, no_automatic_broadcast):
+    feed = tables.vaccination_feed(spark, os.path.join(data_root, "sf0.001"))
+    path = os.path.join(scratch_dir, "bronze")
+    bronze.add_files(feed, path, "source_file")
+    spark.createDataFrame([], schemas.CASE_CLEANED).write.parquet(os.path.join(scratch_dir, "silver", "rows"))
+    loads = spark.createDataFrame([(1, "a.csv", 1, 0, "ok", ["2021-01"], "1")], schemas.LOADS)
+    for rows in (
+        bronze.with_contents_key(feed, "source_file"),
+        bronze.stored_rows(spark, path, schemas.VACCINATION_FEED),
+        silver.current_rows(spark, os.path.join(scratch_dir, "silver"), schemas.CASE_CLEANED, loads),
+    ):
+        plan = _plan(rows, capsys)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_parsed_texts_stay_out_of_the_alias_join(spark, data_root, capsys, no_automatic_broadcast):
+    data_dir = os.path.join(data_root, "sf0.001")
+    flagged = flag_case_rows(tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), defaults.CASE_COUNT_COLUMNS)
+    plan = _plan(flagged.select("location", "report_date", "reason", *defaults.CASE_COUNT_COLUMNS), capsys)
+    dealt = [part.splitlines()[1] for part in plan.split("\n\n") if "Exchange\n" in part and "report_date" in part]
+    assert len(dealt) == 1 and "new_cases" in dealt[0]
+    assert "_t_date" not in dealt[0] and "_t_new_cases" not in dealt[0] and "_n_new_cases" not in dealt[0]
