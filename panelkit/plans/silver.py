@@ -3,7 +3,8 @@
 A silver table is a folder of three parts:
 
 - ``rows``: every delivered row, cleaned, under the load that brought it.  Rows that
-  cannot be loaded lie apart, with the first failing rule: they are the quarantine.
+  cannot be loaded lie apart, with the first failing rule and the delivered location and
+  date text: they are the quarantine.
 - ``latest``: per report month, the winning row of every (location, date): the greatest
   (batch_id, line_no).  A load rebuilds the months that its batches report on, or did
   in an earlier load, in a folder of its own and leaves the ones before it as they are.
@@ -172,10 +173,14 @@ def current_rows(spark: SparkSession, table: str, schema: StructType, loads: Dat
 def add_cleaned_rows(flagged: DataFrame, schema: StructType, table: str, load: str) -> DataFrame:
     """Write one load's cleaned rows and return its lines: counts and report months of every batch."""
     month = F.when(accepted(), F.date_format("report_date", "yyyy-MM")).otherwise(_QUARANTINE)
-    cleaned = flagged.withColumns({"date": F.col("report_date"), "month": month, "load": F.lit(load)}).select(*schema.names)
+    # Only the quarantine reports the delivered texts, so accepted rows move and are stored without them.
+    delivered = {c: F.when(~accepted(), F.col(c)) for c in ("raw_location", "raw_date")}
+    stored = StructType([f for f in schema if f.name != "load"])
+    cleaned = flagged.withColumns({"date": F.col("report_date"), "month": month, **delivered}).select(*stored.names)
     # Rebalancing gives each task few months and splits a large month over many tasks.
-    cleaned.hint("rebalance", "month").write.mode("append").partitionBy("load", "month").parquet(f"{table}/rows")
-    added = read_if_present(cleaned.sparkSession, f"{table}/rows/load={load}", StructType([f for f in schema if f.name != "load"]))
+    dealt = cleaned.hint("rebalance", "month").withColumn("load", F.lit(load))
+    dealt.write.mode("append").partitionBy("load", "month").parquet(f"{table}/rows")
+    added = read_if_present(cleaned.sparkSession, f"{table}/rows/load={load}", stored)
     if added is None:  # a load without rows makes no folder
         return cleaned.sparkSession.createDataFrame([], schemas.LOADS)
     rejected = F.count("reason")

@@ -79,6 +79,21 @@ def test_one_load_cleans_quarantines_and_audits(spark, feed, aliases, scratch_di
     ]
 
 
+def test_only_quarantined_rows_keep_the_delivered_texts(spark, feed, scratch_dir):
+    """Also for a row without location or date, and with an alias that names no location."""
+    lake = silver.Lake(os.path.join(scratch_dir, "lake"))
+    odd = [_row("d/2021-02-02.csv", 1, 4, T(2021, 2, 2, 2), None, None), _row("d/2021-02-02.csv", 2, 4, T(2021, 2, 2, 2), "Atlantis", "2021-02-01")]
+    aliases = spark.createDataFrame([*ALIASES, ("atlantis", None, None)], schemas.LOCATION_ALIASES)
+    silver.load_case_batches(spark, feed.unionByName(spark.createDataFrame(odd, schemas.CASE_FEED)), aliases, lake)
+    rejects = silver.rejects_table(spark, lake.case_silver).where("batch_id > 1").orderBy("batch_id")
+    assert [(r["location"], r["date"], r["reason"]) for r in rejects.collect()] == [
+        ("France", "30/01/2021", "bad_date"), ("France", "1/31/2021", "bad_number"), (None, None, "bad_location"),
+    ]
+    accepted = spark.read.schema(schemas.CASE_CLEANED).parquet(f"{lake.case_silver}/rows").where("reason IS NULL")
+    assert accepted.count() == 6
+    assert accepted.where("raw_location IS NOT NULL OR raw_date IS NOT NULL").isEmpty()
+
+
 def test_split_loads_and_reruns_equal_one_load(spark, feed, aliases, scratch_dir):
     whole = silver.Lake(os.path.join(scratch_dir, "whole"))
     silver.load_case_batches(spark, feed, aliases, whole)
