@@ -194,6 +194,18 @@ def add_cleaned_rows(flagged: DataFrame, schema: StructType, table: str, load: s
     )
 
 
+def latest_by_month(rows: DataFrame, months: list[str]) -> DataFrame:
+    """The latest of the cleaned ``rows`` of ``months``, dealt by month, and a row without a location for every month.
+
+    The month follows from the date, so the rows are compared without it.
+    """
+    # Of equal deliveries the largest counts win, so text comes last.
+    columns = sorted((c for c in rows.columns if c not in (*_WORKING_COLUMNS, "month")), key=lambda c: rows.schema[c].dataType == StringType())
+    latest = deduplicate_latest(rows.select(*columns), ["location", "date"]).withColumn("month", F.date_format("date", "yyyy-MM"))
+    marks = rows.sparkSession.createDataFrame([(month,) for month in [*months, _QUARANTINE]], "month string")
+    return latest.unionByName(marks, allowMissingColumns=True).hint("rebalance", "month")
+
+
 def finish_load(spark: SparkSession, lines: DataFrame, schema: StructType, table: str, load: str) -> None:
     """Rebuild the months that the batches of ``lines`` report on, now or in an earlier load, then add the lines.
 
@@ -207,11 +219,7 @@ def finish_load(spark: SparkSession, lines: DataFrame, schema: StructType, table
     lines = lines.join(before, "batch_id", "left").withColumn("months", months).select(*schemas.LOADS.names).persist()
     touched = [r["month"] for r in lines.select(F.explode("months").alias("month")).distinct().collect()]
     rows = current_rows(spark, table, schema, loads.unionByName(lines)).where(F.col("month").isin(touched))
-    # Of equal deliveries the largest counts win, so text comes last.
-    columns = sorted((c for c in schema.names if c not in _WORKING_COLUMNS), key=lambda c: schema[c].dataType == StringType())
-    latest = deduplicate_latest(rows.select(*columns), ["location", "date"]).select(*columns)
-    marks = spark.createDataFrame([(month,) for month in [*touched, _QUARANTINE]], "month string")
-    latest = latest.unionByName(marks, allowMissingColumns=True).withColumn("load", F.lit(load)).hint("rebalance", "month")
+    latest = latest_by_month(rows, touched).withColumn("load", F.lit(load))
     latest.write.mode("append").partitionBy("load", "month").parquet(f"{table}/latest")
     lines.repartition(1).write.mode("append").parquet(f"{table}/loads")
     lines.unpersist()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelkit import defaults, jobs, schemas
 from panelkit.operators.quality import flag_case_rows
@@ -93,3 +94,14 @@ def test_parsed_texts_stay_out_of_the_alias_join(spark, data_root, capsys, no_au
     dealt = [part.splitlines()[1] for part in plan.split("\n\n") if "Exchange\n" in part and "report_date" in part]
     assert len(dealt) == 1 and "new_cases" in dealt[0]
     assert "_t_date" not in dealt[0] and "_t_new_cases" not in dealt[0] and "_n_new_cases" not in dealt[0]
+
+
+def test_rows_are_compared_by_day_without_their_month(spark, data_root, capsys):
+    data_dir = os.path.join(data_root, "sf0.001")
+    flagged = flag_case_rows(tables.case_feed(spark, data_dir), tables.location_aliases(spark, data_dir), defaults.CASE_COUNT_COLUMNS)
+    rows = silver.case_candidates(flagged).where(silver.accepted()).withColumn("month", F.date_format("date", "yyyy-MM"))
+    latest = silver.latest_by_month(rows, ["2021-01"])
+    dealt = [part.splitlines()[1] for part in _plan(latest, capsys).split("\n\n") if "Exchange\n" in part and "hashpartitioning(location" in part]
+    assert len(dealt) == 1 and "date#" in dealt[0] and "month" not in dealt[0]
+    assert latest.where("location IS NOT NULL AND NOT month <=> date_format(date, 'yyyy-MM')").isEmpty()
+    assert sorted(r["month"] for r in latest.where("location IS NULL").collect()) == ["2021-01", "quarantine"]
